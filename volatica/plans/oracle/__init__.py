@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``<job>.sql`` file reads the landed tables as views named like the tables
+and returns the job's rows. Tests run the job on Spark and the SQL on DuckDB
+and compare within the job's numeric tolerance.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

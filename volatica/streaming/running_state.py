@@ -1,0 +1,50 @@
+"""Per-symbol running-moments step for ``applyInPandasWithState``.
+
+Kept free of other package imports so that it can be shipped to Python
+workers by value, without installing the package on every executor.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+OUTPUT_SCHEMA = "id string, seq long, n long, price_sum double, price_sum_sq double, m2 double"
+STATE_SCHEMA = "n long, price_sum double, price_sum_sq double, mean double, m2 double"
+
+
+def advance(key, batches, state):
+    """Running moments of one symbol's ticks in this micro-batch, continuing its saved state.
+
+    The symbol's rows of one micro-batch are taken in ``seq`` order. The m2
+    update is Welford's, ``m2_k = m2_{k-1} + (x_k - mean_{k-1}) (x_k - mean_k)``,
+    whose terms are never negative; NumPy keeps NaN and infinities as IEEE
+    arithmetic does (a NaN price makes the sums and m2 NaN).
+    """
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    x = pdf["price"].to_numpy(dtype=np.float64)
+    if state.exists:
+        n0, s0, ss0, mean0, m20 = state.get
+    else:
+        n0, s0, ss0, mean0, m20 = 0, 0.0, 0.0, np.nan, 0.0
+    with np.errstate(invalid="ignore", over="ignore"):
+        n = n0 + np.arange(1, len(x) + 1, dtype=np.int64)
+        s = s0 + np.cumsum(x)
+        ss = ss0 + np.cumsum(x * x)
+        mean = s / n
+        prev_mean = np.concatenate(([mean0], mean[:-1]))
+        term = (x - prev_mean) * (x - mean)
+        if n0 == 0:
+            term[0] = 0.0 if np.isfinite(x[0]) else np.nan
+        m2 = m20 + np.cumsum(term)
+    state.update((int(n[-1]), float(s[-1]), float(ss[-1]), float(mean[-1]), float(m2[-1])))
+    yield pd.DataFrame(
+        {
+            "id": key[0],
+            "seq": pdf["seq"].to_numpy(dtype=np.int64),
+            "n": n,
+            "price_sum": s,
+            "price_sum_sq": ss,
+            "m2": m2,
+        }
+    )
