@@ -11,31 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII white space as trimmed around a price: space, tab, LF, VT, FF, CR.
-_WS = r"[ \t\n\x0B\f\r]*"
-# A decimal price: optional sign, ASCII digits, optional fraction, optional exponent.
-PRICE_NUMBER = rf"^{_WS}([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?){_WS}$"
-# Non-finite spellings accepted in any letter case: NaN, and Inf or Infinity with a sign.
-PRICE_NAN = rf"(?i)^{_WS}nan{_WS}$"
-PRICE_INF = rf"(?i)^{_WS}([+-]?)inf(inity)?{_WS}$"
+# ASCII white space trimmed around a price: space, tab, LF, VT, FF, CR.
+ASCII_WHITESPACE = " \t\n\x0b\f\r"
+# Accepted price spellings once trimmed: an optional sign, ASCII digits, an
+# optional fraction and exponent; or, in any letter case, NaN, or Inf or
+# Infinity with an optional sign.
+PRICE_TEXT = r"^(?:[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(?:inity)?))$"
 
 
 def price_from_text(value: Column) -> Column:
     """Nearest double to a price written as text, or null when it is not a price.
 
     NaN, infinities and -0.0 are kept. Anything else (blanks, commas, currency
-    signs, full-width digits, words, null) gives null.
+    signs, full-width digits, words, null) gives null. One pattern match
+    validates the text; Spark's cast then reads every accepted spelling.
     """
-    number = F.regexp_extract(value, PRICE_NUMBER, 1)
-    inf_sign = F.regexp_extract(value, PRICE_INF, 1)
-    return (
-        F.when(value.rlike(PRICE_NUMBER), number.try_cast("double"))
-        .when(value.rlike(PRICE_NAN), F.lit(float("nan")))
-        .when(
-            value.rlike(PRICE_INF),
-            F.when(inf_sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-        )
-    )
+    core = F.trim(value, F.lit(ASCII_WHITESPACE))
+    return F.when(core.rlike(PRICE_TEXT), core.try_cast("double"))
 
 
 def _node(doc: Column, path: str) -> Column:
