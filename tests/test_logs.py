@@ -8,7 +8,7 @@ from tests.helpers import log_df
 from volatica.operators import changelog, moments
 from volatica.session import new_run_dir
 from volatica.sources import logs
-from volatica.sources.log_sink import append_log, read_written_log
+from volatica.sources.log_sink import read_written_log, write_log_batch
 
 
 def test_tick_payloads(spark):
@@ -72,8 +72,8 @@ def test_moments_changelog_round_trip_and_idempotent_append(spark):
     log = log_df(spark, [(i, "A", repr(p)) for i, p in enumerate(prices)] + [(10, "B", "2.5")])
     running = moments.running_moments(logs.tick_records(log, "fail", dedupe=False))
     target = f"{new_run_dir(spark, 'test-changelog')}/moments_log"
-    append_log(changelog.moments_changelog(running), target)
-    append_log(changelog.moments_changelog(running), target)  # a re-run adds nothing
+    write_log_batch(changelog.moments_changelog(running), target, "run1")
+    write_log_batch(changelog.moments_changelog(running), target, "run1")  # a re-run adds nothing
     written = read_written_log(spark, target)
     assert written.count() == 5
     back = {(r["id"], r["n"]): r for r in logs.moments_records(written, "drop").collect()}

@@ -8,7 +8,7 @@ from volatica import schemas
 from volatica.operators import ingest, serving
 from volatica.session import new_run_dir
 from volatica.sources.keyed_table import KeyedTable
-from volatica.sources.log_sink import append_log, max_seq
+from volatica.sources.log_sink import max_seq, write_log_batch
 
 
 def rows(df):
@@ -82,10 +82,12 @@ def test_catalog_and_history_to_ticks(spark):
     assert coverage == {"A": (2, 4), "B": (2, 0), "C": (0, 0)}
 
     target = f"{new_run_dir(spark, 'test-ingest')}/tick_log"
-    append_log(ticks_df := ingest.ingest_ticks(catalog, history), target)
+    write_log_batch(ingest.ingest_ticks(catalog, history), target, "first")
+    write_log_batch(ingest.ingest_ticks(catalog, history), target, "first")  # the same input again adds nothing
+    assert spark.read.parquet(target).count() == 4
     first_top = max_seq(spark, target)
-    append_log(ingest.ingest_ticks(catalog, history, seq_base=first_top + 1), target)
+    write_log_batch(ingest.ingest_ticks(catalog, history, seq_base=first_top + 1), target, "second")
     written = spark.read.parquet(target)
     assert written.count() == 8
     assert written.filter(f"seq > {first_top}").count() == 4
-    assert ticks_df.count() == 4
+    assert max_seq(spark, target, exclude_batch="second") == first_top

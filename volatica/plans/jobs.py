@@ -15,7 +15,7 @@ from volatica.operators import analytics, changelog, ingest, moments, quality, s
 from volatica.session import new_run_dir
 from volatica.sources import logs
 from volatica.sources.keyed_table import KeyedTable
-from volatica.sources.log_sink import append_log, max_seq, read_written_log
+from volatica.sources.log_sink import input_fingerprint, max_seq, read_written_log, write_log_batch
 from volatica.sources.tables import read_table, stream_path, table_path
 from volatica.streaming import event_time, moments_stream, volatility_stream
 from volatica.streaming.runner import StreamConfig
@@ -66,12 +66,12 @@ def ingest_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ingest_into(spark: SparkSession, root: str, target: str) -> DataFrame:
-    top = max_seq(spark, target)
-    records = ingest.ingest_ticks(
-        read_table(spark, root, "coin_listing"), read_table(spark, root, "price_history"), seq_base=0 if top is None else top + 1
-    )
-    append_log(records, target, dedupe_on=("key", "seq"))
-    return spark.read.parquet(target)
+    """Ingest into the tick log at ``target`` as the batch of this input; returns the batch's records."""
+    catalog, history = read_table(spark, root, "coin_listing"), read_table(spark, root, "price_history")
+    batch = input_fingerprint(catalog, history)
+    top = max_seq(spark, target, exclude_batch=batch)
+    records = ingest.ingest_ticks(catalog, history, seq_base=0 if top is None else top + 1)
+    return spark.read.parquet(write_log_batch(records, target, batch))
 
 
 def history_volatility_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -139,17 +139,19 @@ def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def moments_log_write(spark: SparkSession, root: str) -> DataFrame:
     """Publish every per-tick moments update as a JSON changelog; returns the written records."""
     target = f"{new_run_dir(spark, 'moments_log_write')}/moments_log"
-    running = moments.running_moments(_ticks(spark, root, dedupe=False))
-    append_log(changelog.moments_changelog(running), target)
+    log = read_table(spark, root, "tick_log")
+    running = moments.running_moments(logs.tick_records(log, on_error="quarantine", dedupe=False))
+    write_log_batch(changelog.moments_changelog(running), target, input_fingerprint(log))
     return read_written_log(spark, target).select("key", "seq", "value")
 
 
 def volatility_log_write(spark: SparkSession, root: str) -> DataFrame:
     """Publish each per-tick volatility result as JSON; returns the written records."""
     target = f"{new_run_dir(spark, 'volatility_log_write')}/volatility_log"
-    running = moments.running_volatility(_ticks(spark, root, dedupe=False))
+    log = read_table(spark, root, "tick_log")
+    running = moments.running_volatility(logs.tick_records(log, on_error="quarantine", dedupe=False))
     records = moments.volatility_record(running, RECORD_CLOCK)
-    append_log(changelog.volatility_changelog(records), target)
+    write_log_batch(changelog.volatility_changelog(records), target, input_fingerprint(log))
     return read_written_log(spark, target).select("key", "seq", "value")
 
 

@@ -1,13 +1,19 @@
 """Writers of changelogs as Parquet logs ``(seq, log_partition, key, value, ts)``.
 
-Records are laid out by ``(key, seq)`` with range partitioning, which keeps each
-key's records in ``seq`` order across the written files without sending a hot
-key to one task. Appends are idempotent: records whose ``(key, seq)`` are
-already in the log are not written again.
+A log folder holds one sub-folder per written batch, ``batch=<id>``. A batch is
+written whole with overwrite, so re-running a batch replaces its own records
+and adds none. Streaming jobs use the micro-batch id; batch jobs use a
+fingerprint of their input files, so the same input always lands in the same
+folder while new input lands in a new one.
+
+Within a batch, each file is sorted by ``(key, seq)`` with a local sort; the
+writer adds no shuffle, and a hot key is never gathered into one task.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +23,29 @@ from volatica import schemas
 LOG_PARTITIONS = 3
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def input_fingerprint(*inputs: DataFrame) -> str:
+    """A short id of the files behind ``inputs``: their paths, sizes and modification times."""
+    digest = hashlib.sha1()
+    for df in inputs:
+        spark = df.sparkSession
+        for f in sorted(df.inputFiles()):
+            fs, hpath = _fs(spark, f)
+            status = fs.getFileStatus(hpath)
+            digest.update(f"{f}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:16]
+
+
 def as_log_records(records: DataFrame, ts=None) -> DataFrame:
     """``(key, seq, value, ...)`` to the log shape; extra columns are kept after the log columns."""
     extra = [c for c in records.columns if c not in ("key", "seq", "value", "ts", "log_partition")]
@@ -37,28 +59,24 @@ def as_log_records(records: DataFrame, ts=None) -> DataFrame:
     )
 
 
-def append_log(records: DataFrame, path: str, dedupe_on: tuple[str, ...] = ("key", "seq")) -> None:
-    """Append ``records`` to the Parquet log at ``path`` in per-key ``seq`` order.
-
-    Records whose ``dedupe_on`` values are already present are skipped, so a
-    re-run of the same input adds nothing.
-    """
-    spark = records.sparkSession
-    rows = as_log_records(records)
-    if _exists(spark, path):
-        present = spark.read.parquet(path).select(*dedupe_on)
-        rows = rows.join(present, list(dedupe_on), "left_anti").select(*rows.columns)
-    rows.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq").write.mode("append").parquet(path)
+def write_log_batch(records: DataFrame, path: str, batch: str | int) -> str:
+    """Write ``records`` as batch ``batch`` of the log at ``path``, replacing an earlier write of it."""
+    folder = f"{path.rstrip('/')}/batch={batch}"
+    as_log_records(records).sortWithinPartitions("key", "seq").write.mode("overwrite").parquet(folder)
+    return folder
 
 
-def max_seq(spark: SparkSession, path: str) -> int | None:
-    """Highest offset in the log at ``path``; None when the log does not exist or is empty."""
+def max_seq(spark: SparkSession, path: str, exclude_batch: str | int | None = None) -> int | None:
+    """Highest offset in the log at ``path``, leaving out one batch; None when there is none."""
     if not _exists(spark, path):
         return None
-    row = spark.read.parquet(path).agg(F.max("seq").alias("m")).first()
+    log = spark.read.parquet(path)
+    if exclude_batch is not None and "batch" in log.columns:
+        log = log.filter(F.col("batch").cast("string") != F.lit(str(exclude_batch)))
+    row = log.agg(F.max("seq").alias("m")).first()
     return None if row["m"] is None else int(row["m"])
 
 
 def read_written_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a log written by ``append_log`` with its declared columns."""
+    """Read a log written by ``write_log_batch`` with its declared columns."""
     return spark.read.schema(schemas.LOG).parquet(path)

@@ -25,6 +25,7 @@ from volatica.functions.stats import power_sum_volatility
 from volatica.operators.changelog import volatility_changelog
 from volatica.operators.serving import SERVING_COLUMNS, as_serving_rows
 from volatica.sources.keyed_table import KeyedTable
+from volatica.sources.log_sink import write_log_batch
 from volatica.sources.logs import moments_records, moments_rejects, volatility_records
 from volatica.sources.tables import read_log_stream
 from volatica.streaming.moments_stream import quarantine_ticks, tick_stream
@@ -98,7 +99,7 @@ def volatility_job(spark: SparkSession, cfg: StreamConfig, target: str, serving_
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        volatility_changelog(batch).write.mode("overwrite").parquet(f"{target}/volatility_log/batch={int(batch_id)}")
+        write_log_batch(volatility_changelog(batch), f"{target}/volatility_log", int(batch_id))
         rows = batch.select("id", "created", F.col("volatility").cast("float").alias("volatility"), "seq")
         serving.write_batch(rows, batch_id)
         batch.unpersist()
