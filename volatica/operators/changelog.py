@@ -43,7 +43,9 @@ def volatility_from_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def stale_snapshots(moments: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
     """Snapshots re-sent out of order: ``(id, seq, n, prior_max_n)`` where ``n`` is below the
-    largest ``n`` of the same symbol at a lower ``seq``. Equal counts are not stale."""
+    largest ``n`` of the same symbol at a lower ``seq``. Equal counts are not stale.
+
+    Landed copies of a snapshot may be passed in; they count once."""
     with_prior = running_max_before(moments.select("id", "seq", "n"), "id", "seq", "n", chunk_span)
     return with_prior.filter(F.col("n") < F.col("prior_max")).select(
         "id", "seq", "n", F.col("prior_max").alias("prior_max_n")

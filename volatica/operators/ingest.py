@@ -43,32 +43,40 @@ def close_ticks(scan: DataFrame) -> DataFrame:
     return bars.filter(F.col("price").isNotNull())
 
 
+# Offsets give each response a block of this many bars; a daily history this
+# long would span over two thousand years.
+BARS_PER_RESPONSE = 1 << 20
+_MAX_OFFSET = (1 << 63) - 1
+
+
 def ingest_ticks(catalog: DataFrame, history: DataFrame, seq_base: int = 0, currency: str = USD) -> DataFrame:
     """Tick log records from the catalog and histories: ``(key, history_id, bar_index, value, seq)``.
 
     ``value`` is the close as the shortest text that reads back as the same
-    double. ``seq = seq_base + history_id * stride + bar_index`` with ``stride``
-    one more than the longest bar list: unique, rising with ``bar_index`` within
-    a response, and the same on a re-run of the same input. A later run passes a
-    ``seq_base`` above the log's highest offset, so its records come after.
+    double. ``seq = seq_base + history_id * BARS_PER_RESPONSE + bar_index``:
+    unique, rising with ``bar_index`` within a response, and the same on a
+    re-run of the same input. A later run passes a ``seq_base`` above the log's
+    highest offset, so its records come after. A history id or bar position
+    outside the offset range fails the job rather than reusing an offset.
     """
-    scan = daily_history_scan(history, symbol_universe(catalog), currency)
-    bounds = scan.agg(
-        F.max(F.size("bars")).alias("longest"), F.max("history_id").alias("top_id"), F.min("history_id").alias("low_id")
-    ).first()
-    stride = max(int(bounds["longest"] or 0), 0) + 1
-    top_id = int(bounds["top_id"] or 0)
-    if bounds["low_id"] is not None and int(bounds["low_id"]) < 0:
-        raise ValueError("history_id must not be negative to derive log offsets")
-    if seq_base + (top_id + 1) * stride >= 2**63:
-        raise OverflowError("log offsets would exceed 64 bits; lower seq_base or compact history ids")
-    ticks = close_ticks(scan)
+    # Largest history id whose block of offsets still fits above seq_base.
+    max_history_id = (_MAX_OFFSET - seq_base) // BARS_PER_RESPONSE - 1
+    if seq_base < 0 or max_history_id < 0:
+        raise OverflowError("seq_base leaves no room for history offsets")
+    ticks = close_ticks(daily_history_scan(history, symbol_universe(catalog), currency))
+    in_range = (F.col("history_id") >= 0) & (F.col("history_id") <= F.lit(max_history_id)) & (
+        F.col("bar_index") < BARS_PER_RESPONSE
+    )
+    seq = F.lit(seq_base).cast("long") + F.col("history_id") * F.lit(BARS_PER_RESPONSE) + F.col("bar_index")
+    checked = F.when(in_range, seq).otherwise(
+        F.raise_error(F.concat(F.lit("history id or bar position out of offset range: "), F.col("history_id").cast("string")))
+    )
     return ticks.select(
         F.col("id").alias("key"),
         "history_id",
         "bar_index",
         double_text(F.col("price")).alias("value"),
-        (F.lit(seq_base) + F.col("history_id") * F.lit(stride) + F.col("bar_index")).cast("long").alias("seq"),
+        checked.cast("long").alias("seq"),
     )
 
 

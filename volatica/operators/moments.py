@@ -197,10 +197,10 @@ def running_max_before(
     """Adds ``prior_max``: the largest ``value`` among rows of the same key with a lower ``order``.
 
     Split into ``order`` chunks like ``running_moments`` so a hot key never
-    lands in a single task. Rows are assumed unique in ``(key, order)``.
+    lands in a single task. Copies of a row (same ``key`` and ``order``) count
+    once; they are dropped on the chunk partitioning.
     """
-    keyed = df.filter(F.col(key).isNotNull() & F.col(order).isNotNull())
-    t = keyed.withColumn("_chunk", _chunk_of(order, chunk_span)).repartition(key, "_chunk")
+    t = _chunked(df, key, order, chunk_span)
     local_w = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = t.withColumn("_local_max", F.max(value).over(local_w))
     chunk_max = t.groupBy(key, "_chunk").agg(F.max(value).alias("_cmax"))

@@ -28,8 +28,8 @@ def _ticks(spark: SparkSession, root: str, **kw) -> DataFrame:
     return logs.tick_records(read_table(spark, root, "tick_log"), on_error="quarantine", **kw)
 
 
-def _moments(spark: SparkSession, root: str) -> DataFrame:
-    return logs.moments_records(read_table(spark, root, "moments_log"), on_error="quarantine")
+def _moments(spark: SparkSession, root: str, **kw) -> DataFrame:
+    return logs.moments_records(read_table(spark, root, "moments_log"), on_error="quarantine", **kw)
 
 
 def _volatility_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +229,7 @@ def volatility_from_moments_log(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Moments snapshots re-sent out of order."""
-    return changelog.stale_snapshots(_moments(spark, root))
+    return changelog.stale_snapshots(_moments(spark, root, dedupe=False))
 
 
 def moments_state_merge(spark: SparkSession, root: str) -> DataFrame:
