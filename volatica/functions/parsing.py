@@ -8,7 +8,7 @@ records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space trimmed around a price: space, tab, LF, VT, FF, CR.
@@ -19,15 +19,32 @@ ASCII_WHITESPACE = " \t\n\x0b\f\r"
 PRICE_TEXT = r"^(?:[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(?:inity)?))$"
 
 
+def _price_core(value: Column) -> Column:
+    return F.trim(value, F.lit(ASCII_WHITESPACE))
+
+
+def is_price_text(value: Column) -> Column:
+    """True when the text is a price; null for null text."""
+    return _price_core(value).rlike(PRICE_TEXT)
+
+
+def price_of_valid_text(value: Column) -> Column:
+    """The double of a text already known to pass ``is_price_text``.
+
+    Spark's cast reads every accepted spelling (NaN, Inf, Infinity in any case,
+    signs, exponents) as the nearest double. Filtering on ``is_price_text``
+    and then projecting this keeps the pattern match out of the projection.
+    """
+    return _price_core(value).try_cast("double")
+
+
 def price_from_text(value: Column) -> Column:
     """Nearest double to a price written as text, or null when it is not a price.
 
     NaN, infinities and -0.0 are kept. Anything else (blanks, commas, currency
-    signs, full-width digits, words, null) gives null. One pattern match
-    validates the text; Spark's cast then reads every accepted spelling.
+    signs, full-width digits, words, null) gives null.
     """
-    core = F.trim(value, F.lit(ASCII_WHITESPACE))
-    return F.when(core.rlike(PRICE_TEXT), core.try_cast("double"))
+    return F.when(is_price_text(value), price_of_valid_text(value))
 
 
 def _node(doc: Column, path: str) -> Column:
@@ -44,15 +61,24 @@ def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
-def moments_payload(value: Column) -> Column:
-    """Struct ``(ok, n, price_sum, price_sum_sq)`` read from ``{"count", "sum", "sumOfSquares"}``.
+def with_json_doc(df: DataFrame, value: str = "value", alias: str = "_doc") -> DataFrame:
+    """Add the parsed JSON document of ``value`` as a variant column (null when not JSON).
+
+    The parse is produced by a one-element ``explode`` so that it runs once per
+    row: every field lookup then reads the column, and a filter on those fields
+    cannot be pushed below the generator and re-parse the text.
+    """
+    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(value)))).alias(alias))
+
+
+def moments_fields(doc: Column) -> Column:
+    """Struct ``(ok, n, price_sum, price_sum_sq)`` from a parsed ``{"count", "sum", "sumOfSquares"}``.
 
-    ``ok`` is true when the text is a JSON object whose ``count`` is an integer
-    JSON number of at least 1 and whose ``sum`` and ``sumOfSquares`` are
-    non-null JSON numbers. Field order, white space and extra fields are free;
-    numbers written as JSON strings are not numbers.
+    ``ok`` is true when the document is a JSON object whose ``count`` is an
+    integer JSON number of at least 1 and whose ``sum`` and ``sumOfSquares``
+    are non-null JSON numbers. Field order, white space and extra fields are
+    free; numbers written as JSON strings are not numbers.
     """
-    doc = F.try_parse_json(value)
     n = F.try_variant_get(doc, "$.count", "bigint")
     ok = (
         (_kind(_node(doc, "$.count")) == "BIGINT")
@@ -68,14 +94,13 @@ def moments_payload(value: Column) -> Column:
     )
 
 
-def volatility_payload(value: Column) -> Column:
-    """Struct ``(ok, id, volatility, created)`` read from ``{"volatility", "id", "created"}``.
+def volatility_fields(doc: Column) -> Column:
+    """Struct ``(ok, id, volatility, created)`` from a parsed ``{"volatility", "id", "created"}``.
 
-    ``ok`` is true when the text is a JSON object with ``id`` a JSON string,
-    ``volatility`` a non-null JSON number, and a ``created`` field that is a
-    JSON string or JSON null. Other fields are ignored.
+    ``ok`` is true when the document is a JSON object with ``id`` a JSON
+    string, ``volatility`` a non-null JSON number, and a ``created`` field that
+    is a JSON string or JSON null. Other fields are ignored.
     """
-    doc = F.try_parse_json(value)
     created = _node(doc, "$.created")
     ok = (
         (_kind(_node(doc, "$.id")) == "STRING")

@@ -7,16 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volatica.functions.parsing import moments_payload, price_from_text, volatility_payload
+from volatica.functions.parsing import is_price_text, moments_fields, volatility_fields, with_json_doc
 
 
-def _record_ok(log_name: str):
+def _with_ok(log: DataFrame, log_name: str) -> DataFrame:
+    """``(seq, key, _ok)``: whether the log's reader accepts each row."""
     if log_name == "tick_log":
-        return F.col("key").isNotNull() & price_from_text(F.col("value")).isNotNull()
+        ok = F.col("key").isNotNull() & F.coalesce(is_price_text(F.col("value")), F.lit(False))
+        return log.select("seq", "key", ok.alias("_ok"))
+    docs = with_json_doc(log.select("seq", "key", "value"))
     if log_name == "moments_log":
-        return F.col("key").isNotNull() & moments_payload(F.col("value"))["ok"]
+        return docs.select("seq", "key", (F.col("key").isNotNull() & moments_fields(F.col("_doc"))["ok"]).alias("_ok"))
     if log_name == "volatility_log":
-        return volatility_payload(F.col("value"))["ok"]
+        return docs.select("seq", "key", volatility_fields(F.col("_doc"))["ok"].alias("_ok"))
     raise ValueError(f"unknown log {log_name!r}")
 
 
@@ -26,10 +29,8 @@ def log_quality(log: DataFrame, log_name: str) -> DataFrame:
     Records are distinct ``seq`` values. Validation runs per row before the
     shuffle; each record then carries two flags into the de-duplication.
     """
-    flagged = log.select(
-        "seq",
-        F.col("key").isNull().alias("_null_key"),
-        (~_record_ok(log_name)).alias("_bad"),
+    flagged = _with_ok(log, log_name).select(
+        "seq", F.col("key").isNull().alias("_null_key"), (~F.col("_ok")).alias("_bad")
     )
     records = flagged.groupBy("seq").agg(
         F.count(F.lit(1)).alias("_copies"), F.max("_null_key").alias("_null_key"), F.max("_bad").alias("_bad")

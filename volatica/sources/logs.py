@@ -18,7 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volatica.functions.parsing import moments_payload, price_from_text, volatility_payload
+from volatica.functions.parsing import (
+    is_price_text,
+    moments_fields,
+    price_of_valid_text,
+    volatility_fields,
+    with_json_doc,
+)
 
 MODES = ("fail", "quarantine", "drop")
 
@@ -50,7 +56,7 @@ def _guard(ok: Column, reason: Column, on_error: str, log_name: str) -> Column:
 
 def _tick_reason(log: DataFrame) -> Column:
     return F.when(F.col("key").isNull(), F.lit("null_key")).when(
-        price_from_text(F.col("value")).isNull(), F.lit("bad_price")
+        ~F.coalesce(is_price_text(F.col("value")), F.lit(False)), F.lit("bad_price")
     )
 
 
@@ -62,9 +68,9 @@ def tick_records(log: DataFrame, on_error: str = "fail", with_ts: bool = False,
     can remove them on a partitioning it needs anyway.
     """
     _check_mode(on_error)
-    price = price_from_text(F.col("value"))
-    ok = F.col("key").isNotNull() & price.isNotNull()
-    cols = [F.col("key").alias("id"), F.col("seq"), price.alias("price")]
+    ok = F.col("key").isNotNull() & F.coalesce(is_price_text(F.col("value")), F.lit(False))
+    # Rows past the filter are valid, so the projection only casts the text.
+    cols = [F.col("key").alias("id"), F.col("seq"), price_of_valid_text(F.col("value")).alias("price")]
     if with_ts:
         cols.append(F.col("ts"))
     out = log.filter(F.col("seq").isNotNull()).filter(_guard(ok, _tick_reason(log), on_error, "tick")).select(*cols)
@@ -90,7 +96,8 @@ def tick_quarantine(log: DataFrame) -> DataFrame:
 
 
 def _moments_parsed(log: DataFrame) -> DataFrame:
-    return log.select("seq", "key", "value", "ts", moments_payload(F.col("value")).alias("_m"))
+    docs = with_json_doc(log.select("seq", "key", "value", "ts"))
+    return docs.select("seq", "key", "value", "ts", moments_fields(F.col("_doc")).alias("_m"))
 
 
 def _moments_reason() -> Column:
@@ -137,7 +144,8 @@ def moments_quarantine(log: DataFrame) -> DataFrame:
 
 
 def _volatility_parsed(log: DataFrame) -> DataFrame:
-    return log.select("seq", "key", "value", "ts", volatility_payload(F.col("value")).alias("_v"))
+    docs = with_json_doc(log.select("seq", "key", "value", "ts"))
+    return docs.select("seq", "key", "value", "ts", volatility_fields(F.col("_doc")).alias("_v"))
 
 
 def volatility_records(log: DataFrame, on_error: str = "fail", dedupe: bool = True) -> DataFrame:
