@@ -32,8 +32,13 @@ def _moments(spark: SparkSession, root: str, **kw) -> DataFrame:
     return logs.moments_records(read_table(spark, root, "moments_log"), on_error="quarantine", **kw)
 
 
-def _volatility_rows(spark: SparkSession, root: str) -> DataFrame:
-    return logs.volatility_records(read_table(spark, root, "volatility_log"), on_error="quarantine")
+def _volatility_rows(spark: SparkSession, root: str, **kw) -> DataFrame:
+    return logs.volatility_records(read_table(spark, root, "volatility_log"), on_error="quarantine", **kw)
+
+
+# Jobs that keep the newest record per key (max_by on seq) or count distinct
+# symbols read the logs with dedupe=False: landed copies cannot change their
+# result, so the full shuffle that removes copies is skipped.
 
 
 def _stream_cfg(spark: SparkSession, root: str, table: str, run: str) -> StreamConfig:
@@ -205,7 +210,7 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_symbol_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of distinct symbols ticking per UTC day."""
-    return analytics.approx_daily_symbol_count(_ticks(spark, root, with_ts=True))
+    return analytics.approx_daily_symbol_count(_ticks(spark, root, with_ts=True, dedupe=False))
 
 
 # --------------------------------------------------------------- changelog
@@ -219,7 +224,7 @@ def latest_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_moments(spark: SparkSession, root: str) -> DataFrame:
     """Newest readable moments snapshot per symbol."""
-    return changelog.latest_moments(_moments(spark, root))
+    return changelog.latest_moments(_moments(spark, root, dedupe=False))
 
 
 def volatility_from_moments_log(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +270,7 @@ def _write_serving(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
 
 def serving_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the newest published volatility per key into the serving table; returns the new state."""
-    updates = serving.newest_updates(_volatility_rows(spark, root))
+    updates = serving.newest_updates(_volatility_rows(spark, root, dedupe=False))
     return _write_serving(spark, "serving_upsert", serving.upsert(read_table(spark, root, "serving_coins"), updates))
 
 
@@ -279,7 +284,7 @@ def serving_refresh_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def serving_mirror_diff(spark: SparkSession, root: str) -> DataFrame:
     """Ids where the serving table and the mirror built from the volatility log disagree."""
-    mirror = serving.mirror_rows(_volatility_rows(spark, root))
+    mirror = serving.mirror_rows(_volatility_rows(spark, root, dedupe=False))
     return serving.mirror_diff(read_table(spark, root, "serving_coins"), mirror)
 
 
