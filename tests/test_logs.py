@@ -2,7 +2,6 @@
 
 import math
 
-import pytest
 
 from tests.helpers import log_df
 from volatica.operators import changelog, moments

@@ -9,7 +9,6 @@ under ``spark.checkpoint.dir`` and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from volatica.operators import analytics, changelog, ingest, moments, quality, serving
 from volatica.session import new_run_dir
