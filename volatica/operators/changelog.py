@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volatica.functions.formatting import json_number, json_string
+from volatica.functions.formatting import double_text, json_number, json_string
 from volatica.functions.stats import power_sum_volatility
 from volatica.operators.moments import DEFAULT_CHUNK_SPAN, running_max_before
 
@@ -78,6 +78,11 @@ def volatility_json(vol: Column, id_: Column, created: Column) -> Column:
     )
 
 
+def tick_changelog(ticks: DataFrame) -> DataFrame:
+    """Tick log records of typed ticks ``(id, seq, price)``: ``(key, seq, value)``, the price as JVM-style text."""
+    return ticks.select(F.col("id").alias("key"), "seq", double_text(F.col("price")).alias("value"))
+
+
 def moments_changelog(running: DataFrame) -> DataFrame:
     """Changelog records of running moments: ``(key, seq, value)`` with ``seq = n``.
 

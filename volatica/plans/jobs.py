@@ -140,6 +140,15 @@ def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- log writers
 
 
+def tick_log_write(spark: SparkSession, root: str) -> DataFrame:
+    """Republish the valid ticks of the tick log as a clean tick log keyed by symbol; returns the written records."""
+    target = f"{new_run_dir(spark, 'tick_log_write')}/tick_log"
+    log = read_table(spark, root, "tick_log")
+    ticks = logs.tick_records(log, on_error="quarantine")
+    write_log_batch(changelog.tick_changelog(ticks), target, input_fingerprint(log))
+    return read_written_log(spark, target).select("key", "seq", "value")
+
+
 def moments_log_write(spark: SparkSession, root: str) -> DataFrame:
     """Publish every per-tick moments update as a JSON changelog; returns the written records."""
     target = f"{new_run_dir(spark, 'moments_log_write')}/moments_log"
