@@ -104,3 +104,14 @@ def test_latest_by_key_and_stale_snapshots(spark):
     assert stale == [(3, 2, 3)]
     newest = {r["id"]: r["n"] for r in changelog.latest_moments(snaps).collect()}
     assert newest == {"A": 3, "a": 1}
+
+
+def test_input_fingerprint_names_the_input(spark, tables_dir):
+    from volatica.sources.log_sink import input_fingerprint
+    from volatica.sources.tables import read_table
+
+    small = read_table(spark, tables_dir("sf0.001"), "tick_log")
+    other = read_table(spark, tables_dir("sf0.01"), "tick_log")
+    assert input_fingerprint(small) == input_fingerprint(read_table(spark, tables_dir("sf0.001"), "tick_log"))
+    assert input_fingerprint(small) != input_fingerprint(other)
+    assert input_fingerprint(small) != input_fingerprint(small, other)

@@ -13,6 +13,7 @@ writer adds no shuffle, and a hot key is never gathered into one task.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(*inputs: DataFrame) -> str:
-    """A short id of the files behind ``inputs``: their paths, sizes and modification times."""
+    """A short id of the files behind ``inputs``: their paths, sizes and modification times.
+
+    Statuses come from one listing per folder, not one call per file, so the
+    cost on the driver grows with the number of folders.
+    """
     digest = hashlib.sha1()
     for df in inputs:
         spark = df.sparkSession
-        for f in sorted(df.inputFiles()):
-            fs, hpath = _fs(spark, f)
-            status = fs.getFileStatus(hpath)
-            digest.update(f"{f}|{status.getLen()}|{status.getModificationTime()}\n".encode())
+        files = {urlparse(f).path: f for f in df.inputFiles()}
+        folders = sorted({f.rsplit("/", 1)[0] for f in files.values()})
+        for folder in folders:
+            fs, hpath = _fs(spark, folder)
+            for status in sorted(fs.listStatus(hpath), key=lambda st: st.getPath().toString()):
+                name = urlparse(status.getPath().toString()).path
+                if name in files:
+                    digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
     return digest.hexdigest()[:16]
 
 
