@@ -43,6 +43,20 @@ def test_keyed_table_replay_and_versions(spark):
     assert rows(again.read()) == rows(table.read())
 
 
+def test_keyed_table_compaction_keeps_reads_the_same(spark):
+    path = f"{new_run_dir(spark, 'test-compact')}/state"
+    empty = spark.createDataFrame([], "id string, n long")
+    table = KeyedTable(spark, path, "id", ["id", "n"], compact_every=2).create(empty)
+    for b in range(5):
+        table.write_batch(spark.createDataFrame([("A", b), (f"K{b}", b)], "id string, n long"), b)
+    assert {r["id"]: r["n"] for r in table.read().collect()} == {"A": 4, "K0": 0, "K1": 1, "K2": 2, "K3": 3, "K4": 4}
+    before3 = {r["id"]: r["n"] for r in table.read(before=3).collect()}
+    assert before3 == {"A": 2, "K0": 0, "K1": 1, "K2": 2}
+    assert table._committed("bases", "base") == [-1, 1, 3]
+    table.write_batch(spark.createDataFrame([("A", 9)], "id string, n long"), 3)  # replay of batch 3
+    assert {r["id"]: r["n"] for r in table.read(before=4).collect()}["A"] == 9
+
+
 def test_mirror_diff(spark):
     table = spark.createDataFrame([("A", "1", 1.0), ("B", None, float("nan")), ("C", "1", 1.0)], schemas.SERVING)
     mirror = spark.createDataFrame([("A", "1", 1.0), ("B", None, float("nan")), ("C", "2", 1.0), ("D", "1", 1.0)], schemas.SERVING)

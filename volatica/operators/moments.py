@@ -139,6 +139,49 @@ def running_moments(
     )
 
 
+def continue_running_moments(
+    ticks: DataFrame,
+    prior: DataFrame,
+    key: str = "id",
+    order: str = "seq",
+    price: str = "price",
+    chunk_span: int = DEFAULT_CHUNK_SPAN,
+) -> DataFrame:
+    """Running moments of new ticks, continuing each key's saved state.
+
+    ``prior`` holds one row per key ``(id, n, price_sum, price_sum_sq, m2)``;
+    a key without one starts from zero. Every new tick comes after the saved
+    state; among themselves new ticks are taken in ``order``. Returns
+    ``(id, seq, n, price_sum, price_sum_sq, m2)`` per new tick.
+    """
+    new = running_moments(ticks, key, order, price, chunk_span)
+    saved = prior.select(
+        F.col(key),
+        F.col("n").alias("_sn"),
+        F.col("price_sum").alias("_ss"),
+        F.col("price_sum_sq").alias("_sss"),
+        F.col("m2").alias("_sm2"),
+    )
+    j = new.join(saved, key, "left")
+    sn = F.coalesce(F.col("_sn"), F.lit(0))
+    m2 = merged_m2(
+        sn,
+        F.try_divide(F.col("_ss"), F.col("_sn")),
+        F.col("_sm2"),
+        F.col("n"),
+        F.try_divide(F.col("price_sum"), F.col("n")),
+        F.col("m2"),
+    )
+    return j.select(
+        key,
+        order,
+        (sn + F.col("n")).alias("n"),
+        (F.coalesce(F.col("_ss"), F.lit(0.0)) + F.col("price_sum")).alias("price_sum"),
+        (F.coalesce(F.col("_sss"), F.lit(0.0)) + F.col("price_sum_sq")).alias("price_sum_sq"),
+        m2.alias("m2"),
+    )
+
+
 def _chunk_prefix(t: DataFrame, key: str, price: str) -> DataFrame:
     """Per ``(key, chunk)``: totals of all earlier chunks of the key, m2 merged stably."""
     p = F.col(price)
