@@ -57,6 +57,16 @@ def test_keyed_table_compaction_keeps_reads_the_same(spark):
     assert {r["id"]: r["n"] for r in table.read(before=4).collect()}["A"] == 9
 
 
+def test_compacted_versions_still_decide(spark):
+    path = f"{new_run_dir(spark, 'test-compact-version')}/mirror"
+    empty = spark.createDataFrame([], schemas.SERVING)
+    table = KeyedTable(spark, path, "id", serving.SERVING_COLUMNS, version="seq", compact_every=1).create(empty)
+    cols = "id string, created string, volatility float, seq long"
+    table.write_batch(spark.createDataFrame([("A", "new", 2.0, 100)], cols), 0)
+    table.write_batch(spark.createDataFrame([("A", "old", 1.0, 50)], cols), 1)  # an older record arriving late
+    assert rows(table.read()) == {"A": ("new", 2.0)}
+
+
 def test_mirror_diff(spark):
     table = spark.createDataFrame([("A", "1", 1.0), ("B", None, float("nan")), ("C", "1", 1.0)], schemas.SERVING)
     mirror = spark.createDataFrame([("A", "1", 1.0), ("B", None, float("nan")), ("C", "2", 1.0), ("D", "1", 1.0)], schemas.SERVING)

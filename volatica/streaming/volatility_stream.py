@@ -24,7 +24,7 @@ from volatica import schemas
 from volatica.functions.stats import power_sum_volatility
 from volatica.operators.changelog import volatility_changelog
 from volatica.operators.serving import SERVING_COLUMNS, as_serving_rows
-from volatica.sources.keyed_table import KeyedTable
+from volatica.sources.keyed_table import STREAM_COMPACT_EVERY, KeyedTable
 from volatica.sources.log_sink import write_log_batch
 from volatica.sources.logs import moments_records, moments_rejects, volatility_records
 from volatica.sources.tables import read_log_stream
@@ -60,7 +60,9 @@ def live_volatility(snapshots: DataFrame) -> DataFrame:
 def stream_volatility(spark: SparkSession, cfg: StreamConfig, table_path: str) -> KeyedTable:
     """Run the live volatility table into a keyed table ``(id, n, volatility, created)`` versioned by ``seq``."""
     empty = spark.createDataFrame([], "id string, n long, volatility double, created string, seq long")
-    table = KeyedTable(spark, table_path, "id", VOLATILITY_COLUMNS, version="seq").create(empty)
+    table = KeyedTable(
+        spark, table_path, "id", VOLATILITY_COLUMNS, version="seq", compact_every=STREAM_COMPACT_EVERY
+    ).create(empty)
     vol = live_volatility(_snapshot_stream(spark, cfg))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +86,9 @@ def moments_quarantine_stream(log: DataFrame) -> DataFrame:
 
 def serving_table(spark: SparkSession, path: str, base: DataFrame, version: str | None = None) -> KeyedTable:
     """The serving table at ``path``, created from ``base`` on first use."""
-    return KeyedTable(spark, path, "id", SERVING_COLUMNS, version=version).create(as_serving_rows(base))
+    return KeyedTable(
+        spark, path, "id", SERVING_COLUMNS, version=version, compact_every=STREAM_COMPACT_EVERY
+    ).create(as_serving_rows(base))
 
 
 def volatility_job(spark: SparkSession, cfg: StreamConfig, target: str, serving_base: DataFrame) -> DataFrame:
@@ -114,7 +118,9 @@ def serving_mirror(spark: SparkSession, cfg: StreamConfig, table_path: str) -> D
     Returns the mirror ``(id, created, volatility)``.
     """
     empty = spark.createDataFrame([], schemas.SERVING)
-    mirror = KeyedTable(spark, table_path, "id", SERVING_COLUMNS, version="seq").create(empty)
+    mirror = KeyedTable(
+        spark, table_path, "id", SERVING_COLUMNS, version="seq", compact_every=STREAM_COMPACT_EVERY
+    ).create(empty)
     log = read_log_stream(spark, cfg.source, cfg.source_format, cfg.source_options)
     records = volatility_records(log, on_error="drop", dedupe=False)
 
