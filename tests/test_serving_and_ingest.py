@@ -37,7 +37,7 @@ def test_keyed_table_replay_and_versions(spark):
     b1 = spark.createDataFrame([("A", "3", 6.0, 7), ("C", "3", 7.0, 8)], "id string, created string, volatility float, seq long")
     table.write_batch(b0, 0)
     table.write_batch(b1, 1)
-    table.write_batch(b1, 1)  # a replayed batch rewrites the same rows
+    table.write_batch(b1, 1)  # a replayed batch adds nothing
     assert rows(table.read()) == {"A": ("2", 5.0), "B": ("1", 2.0), "C": ("3", 7.0)}
     again = table.snapshot_to(f"{path}-v2")
     assert rows(again.read()) == rows(table.read())
@@ -54,7 +54,7 @@ def test_keyed_table_compaction_keeps_reads_the_same(spark):
     assert before3 == {"A": 2, "K0": 0, "K1": 1, "K2": 2}
     assert table._committed("bases", "base") == [-1, 1, 3]
     table.write_batch(spark.createDataFrame([("A", 9)], "id string, n long"), 3)  # replay of batch 3
-    assert {r["id"]: r["n"] for r in table.read(before=4).collect()}["A"] == 9
+    assert {r["id"]: r["n"] for r in table.read(before=4).collect()}["A"] == 3  # the first write stands
 
 
 def test_compacted_versions_still_decide(spark):
@@ -65,6 +65,8 @@ def test_compacted_versions_still_decide(spark):
     table.write_batch(spark.createDataFrame([("A", "new", 2.0, 100)], cols), 0)
     table.write_batch(spark.createDataFrame([("A", "old", 1.0, 50)], cols), 1)  # an older record arriving late
     assert rows(table.read()) == {"A": ("new", 2.0)}
+    table.write_batch(spark.createDataFrame([("A", "again", 2.0, 100)], cols), 2)  # the same record re-sent
+    assert rows(table.read()) == {"A": ("new", 2.0)}
 
 
 def test_mirror_diff(spark):

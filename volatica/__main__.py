@@ -24,13 +24,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m volatica", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--tables", required=True, help="folder with <table>.parquet datasets")
-    parser.add_argument("--out", required=True, help="folder to write the job's rows to")
+    parser.add_argument("--out", required=True, help="new folder to write the job's rows to")
     parser.add_argument("--master", default=None)
     parser.add_argument("--work", default=None, help="spark.checkpoint.dir for written tables and checkpoints")
     args = parser.parse_args(argv)
     conf = {"spark.checkpoint.dir": args.work} if args.work else {}
     spark = build_session(f"volatica-{args.job}", master=args.master, conf=conf)
-    getattr(jobs, args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+    getattr(jobs, args.job)(spark, args.tables).write.parquet(args.out)
     spark.stop()
 
 

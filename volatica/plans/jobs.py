@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volatica.operators import analytics, changelog, ingest, moments, quality, serving
 from volatica.session import new_run_dir
 from volatica.sources import logs
+from volatica.sources.commit import write_once
 from volatica.sources.keyed_table import KeyedTable
 from volatica.sources.log_sink import input_fingerprint, max_seq, read_written_log, write_log_batch
 from volatica.sources.tables import read_table, stream_path, table_path
@@ -83,8 +84,7 @@ def history_volatility_batch(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "history_volatility_batch")
     _ingest_into(spark, root, f"{run}/tick_log")
     ticks = logs.tick_records(read_written_log(spark, f"{run}/tick_log"), on_error="fail")
-    moments.volatility(ticks).write.parquet(f"{run}/volatility")
-    return spark.read.parquet(f"{run}/volatility").select("id", "n", "volatility")
+    return spark.read.parquet(write_once(moments.volatility(ticks), f"{run}/volatility")).select("id", "n", "volatility")
 
 
 def history_volatility_by_currency(spark: SparkSession, root: str) -> DataFrame:
@@ -249,8 +249,8 @@ def moments_state_merge(spark: SparkSession, root: str) -> DataFrame:
     """Add each symbol's ticks to its newest logged snapshot and write the merged state as a new base."""
     target = f"{new_run_dir(spark, 'moments_state_merge')}/moments_base"
     merged = moments.merge_moments(latest_moments(spark, root), _ticks(spark, root))
-    merged.write.parquet(target)
-    return spark.read.parquet(target).select("id", "n", "price_sum", "price_sum_sq", "volatility")
+    written = write_once(merged, target)
+    return spark.read.parquet(written).select("id", "n", "price_sum", "price_sum_sq", "volatility")
 
 
 # ----------------------------------------------------------------- serving

@@ -1,10 +1,11 @@
 """Writers of changelogs as Parquet logs ``(seq, log_partition, key, value, ts)``.
 
-A log folder holds one sub-folder per written batch, ``batch=<id>``. A batch is
-written whole with overwrite, so re-running a batch replaces its own records
-and adds none. Streaming jobs use the micro-batch id; batch jobs use a
+A log folder holds one write-once sub-folder per batch, ``batch=<id>``
+(see ``volatica.sources.commit``): a batch that is already written is not
+written again, so replaying a micro-batch or re-running a job on the same
+input adds no records. Streaming jobs use the micro-batch id; batch jobs use a
 fingerprint of their input files, so the same input always lands in the same
-folder while new input lands in a new one.
+batch while new input lands in a new one.
 
 Within a batch, each file is sorted by ``(key, seq)`` with a local sort; the
 writer adds no shuffle, and a hot key is never gathered into one task.
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volatica import schemas
+from volatica.sources.commit import committed_children, read_committed, write_once
 
 # Partitions of the published logs, as the key-hashed log they model.
 LOG_PARTITIONS = 3
@@ -30,11 +32,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def input_fingerprint(*inputs: DataFrame) -> str:
     """A short id of the files behind ``inputs``: their paths, sizes and modification times.
 
@@ -52,7 +49,7 @@ def input_fingerprint(*inputs: DataFrame) -> str:
                 name = urlparse(status.getPath().toString()).path
                 if name in files:
                     digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\n".encode())
-    return digest.hexdigest()[:16]
+    return "in" + digest.hexdigest()[:16]
 
 
 def as_log_records(records: DataFrame, ts=None) -> DataFrame:
@@ -69,23 +66,30 @@ def as_log_records(records: DataFrame, ts=None) -> DataFrame:
 
 
 def write_log_batch(records: DataFrame, path: str, batch: str | int) -> str:
-    """Write ``records`` as batch ``batch`` of the log at ``path``, replacing an earlier write of it."""
+    """Write ``records`` as batch ``batch`` of the log at ``path`` unless that batch is written already."""
     folder = f"{path.rstrip('/')}/batch={batch}"
-    as_log_records(records).sortWithinPartitions("key", "seq").write.mode("overwrite").parquet(folder)
-    return folder
+    return write_once(as_log_records(records).sortWithinPartitions("key", "seq"), folder)
+
+
+def read_log_batches(spark: SparkSession, path: str, exclude_batch: str | int | None = None) -> DataFrame | None:
+    """The committed batches of a log written by ``write_log_batch``, with a ``batch`` column."""
+    found = committed_children(spark, path, "batch")
+    ids = [i for i in found if exclude_batch is None or i != str(exclude_batch)]
+    return read_committed(spark, path, "batch", ids=ids) if ids else None
 
 
 def max_seq(spark: SparkSession, path: str, exclude_batch: str | int | None = None) -> int | None:
     """Highest offset in the log at ``path``, leaving out one batch; None when there is none."""
-    if not _exists(spark, path):
+    log = read_log_batches(spark, path, exclude_batch)
+    if log is None:
         return None
-    log = spark.read.parquet(path)
-    if exclude_batch is not None and "batch" in log.columns:
-        log = log.filter(F.col("batch").cast("string") != F.lit(str(exclude_batch)))
     row = log.agg(F.max("seq").alias("m")).first()
     return None if row["m"] is None else int(row["m"])
 
 
 def read_written_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a log written by ``write_log_batch`` with its declared columns."""
-    return spark.read.schema(schemas.LOG).parquet(path)
+    """Read a log written by ``write_log_batch``: its declared columns and ``batch``."""
+    log = read_log_batches(spark, path)
+    if log is None:
+        return spark.createDataFrame([], schemas.LOG).withColumn("batch", F.lit(None).cast("string"))
+    return log.select(*[F.col(f.name).cast(f.dataType) for f in schemas.LOG.fields], F.col("batch").cast("string"))

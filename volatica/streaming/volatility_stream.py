@@ -29,7 +29,7 @@ from volatica.sources.log_sink import write_log_batch
 from volatica.sources.logs import moments_records, moments_rejects, volatility_records
 from volatica.sources.tables import read_log_stream
 from volatica.streaming.moments_stream import quarantine_ticks, tick_stream
-from volatica.streaming.runner import StreamConfig, run_query
+from volatica.streaming.runner import StreamConfig, each_batch, run_query
 
 VOLATILITY_COLUMNS = ["id", "n", "volatility", "created", "seq"]
 
@@ -68,7 +68,7 @@ def stream_volatility(spark: SparkSession, cfg: StreamConfig, table_path: str) -
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
 
-    run_query(vol.writeStream.outputMode("update").foreachBatch(upsert), cfg, "volatility")
+    run_query(vol.writeStream.outputMode("update").foreachBatch(each_batch(upsert)), cfg, "volatility")
     return table
 
 
@@ -102,13 +102,11 @@ def volatility_job(spark: SparkSession, cfg: StreamConfig, target: str, serving_
     vol = live_volatility(_snapshot_stream(spark, cfg))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         write_log_batch(volatility_changelog(batch), f"{target}/volatility_log", int(batch_id))
         rows = batch.select("id", "created", F.col("volatility").cast("float").alias("volatility"), "seq")
         serving.write_batch(rows, batch_id)
-        batch.unpersist()
 
-    run_query(vol.writeStream.outputMode("update").foreachBatch(publish), cfg.child("volatility"), "volatility")
+    run_query(vol.writeStream.outputMode("update").foreachBatch(each_batch(publish)), cfg.child("volatility"), "volatility")
     return serving.read()
 
 
@@ -134,7 +132,7 @@ def serving_mirror(spark: SparkSession, cfg: StreamConfig, table_path: str) -> D
         )
         mirror.write_batch(rows, batch_id)
 
-    run_query(records.writeStream.foreachBatch(upsert), cfg, "mirror")
+    run_query(records.writeStream.foreachBatch(each_batch(upsert)), cfg, "mirror")
     return mirror.read()
 
 
@@ -156,5 +154,5 @@ def end_to_end_stream(spark: SparkSession, cfg: StreamConfig, target: str, servi
     def upsert(batch: DataFrame, batch_id: int) -> None:
         serving.write_batch(as_serving_rows(batch), batch_id)
 
-    run_query(vol.writeStream.outputMode("update").foreachBatch(upsert), cfg.child("serving"), "serving")
+    run_query(vol.writeStream.outputMode("update").foreachBatch(each_batch(upsert)), cfg.child("serving"), "serving")
     return serving.read()
