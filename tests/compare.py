@@ -1,4 +1,4 @@
-"""Comparison of a job's rows with reference SQL run on DuckDB over the same tables."""
+"""Comparison of a job's rows with expected-result SQL run on DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,10 +1,10 @@
-"""Jobs against reference SQL run on DuckDB over the same landed tables."""
+"""Jobs against expected-result SQL run on DuckDB over the same landed tables."""
 
 import pytest
 
 from tests.compare import assert_same_rows, duck_rows
 from volatica.plans import jobs
-from volatica.plans.reference_sql import JOB_SQL
+from volatica.plans.expected_sql import JOB_SQL
 
 # Key columns of each job's rows.
 KEYS = {
@@ -51,13 +51,13 @@ KEYS = {
 LOOSE = {"volatility_power_sums": 1e-6, "moments_state_merge": 1e-6}
 
 
-def test_every_reference_query_has_keys():
+def test_every_expected_query_has_keys():
     assert set(JOB_SQL) == set(KEYS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOB_SQL))
-def test_job_matches_reference_sql(spark, tables_dir, folder, name):
+def test_job_matches_expected_sql(spark, tables_dir, folder, name):
     root = tables_dir(folder)
     got = getattr(jobs, name)(spark, root).toPandas()
     want = duck_rows(root, JOB_SQL[name])

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL against the batch jobs they must agree with."""
+"""Jobs without expected-result SQL against the batch jobs they must agree with."""
 
 import math
 

@@ -1 +1 @@
-"""Runnable jobs over a folder of landed tables, and reference SQL for testing them."""
+"""Runnable jobs over a folder of landed tables, and SQL stating their expected rows for tests."""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what jobs return, for testing them.
+"""Expected-result SQL (DuckDB dialect) stating what jobs return, for testing them.
 
 Each constant reads the landed tables as views named like the tables and
 returns the rows of the job of the same name in ``JOB_SQL``. Jobs whose output
@@ -281,7 +281,7 @@ volatility_log_ok AS (
 UNION ALL {_log_quality("moments_log")}
 UNION ALL {_log_quality("volatility_log")}"""
 
-# Job name -> reference SQL.
+# Job name -> expected-result SQL.
 JOB_SQL = {
     "symbol_universe": SYMBOL_UNIVERSE,
     "daily_history_scan": DAILY_HISTORY_SCAN,
