@@ -11,6 +11,7 @@ from volatica.sources.log_sink import read_written_log, write_log_batch
 
 
 def test_tick_payloads(spark):
+    # Prices and deliberately corrupted texts, made up for the test.
     values = ["22847.18", "1.0E-5", "-2", "NaN", "Infinity", "-Infinity", "nan", "inf", "+3.1", " 12.5 ", "-0.0", "1e3",
               "abc", "1,5", "", "   ", None, "$12.50", "１２.５", "n/a", "--3", "12.5.3", "1.", ".5"]
     log = log_df(spark, [(i, "A", v) for i, v in enumerate(values)] + [(99, None, "1.0")])
@@ -25,6 +26,7 @@ def test_tick_payloads(spark):
     assert bad == {**{i: "bad_price" for i in range(12, len(values))}, 99: "null_key"}
 
 
+# Moments payloads, well-formed and deliberately corrupted, made up for the test.
 MOMENTS = [
     ('{"count":2,"sum":3.0,"sumOfSquares":5.0}', (2, 3.0, 5.0)),
     ('{ "sumOfSquares": 5, "count": 2, "sum": 3, "note": "x" }', (2, 3.0, 5.0)),
@@ -53,6 +55,7 @@ def test_moments_payloads(spark):
 
 
 def test_volatility_payloads(spark):
+    # Result payloads, well-formed and deliberately corrupted, made up for the test.
     rows = [
         (0, "A", '{"volatility":0.5,"id":"A","created":"1704067200000"}'),
         (1, "B", '{"volatility":-1e-9,"id":"b","created":null}'),
@@ -93,6 +96,7 @@ def test_volatility_changelog_text(spark):
 
 
 def test_latest_by_key_and_stale_snapshots(spark):
+    # Snapshots re-sent out of order and a corrupted one, made up for the test.
     rows = [(1, "A", '{"count":1,"sum":1,"sumOfSquares":1}'), (2, "A", '{"count":3,"sum":6,"sumOfSquares":14}'),
             (3, "A", '{"count":2,"sum":3,"sumOfSquares":5}'), (4, "A", "{bad"), (5, None, "x"),
             (6, "a", '{"count":1,"sum":1,"sumOfSquares":1}'), (7, "A", '{"count":3,"sum":6,"sumOfSquares":14}')]

@@ -82,7 +82,7 @@ def test_power_sums_keep_the_literal_formula(spark):
 
 
 def test_copies_count_once_and_running_equals_final(spark):
-    # Each record landed twice; odd rows mixed in.
+    # Each record landed twice; odd rows mixed in. All made up for the test.
     records = []
     for i, p in enumerate([3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0]):
         records += [(i * 3, "B" if i % 2 else "A", repr(p))] * 2
@@ -98,6 +98,7 @@ def test_copies_count_once_and_running_equals_final(spark):
 
 
 def test_fail_mode_raises_on_a_bad_record(spark):
+    # A corrupted price, made up for the test.
     log = log_df(spark, [(0, "A", "1.5"), (1, "A", "1,5")])
     with pytest.raises(Exception, match="bad tick record"):
         tick_records(log, "fail").collect()
