@@ -26,12 +26,15 @@ def duck_rows(tables_dir: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    # Built from rows, not fetchdf, so that NULL and NaN stay apart.
+    return pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
 
 
 def _norm(v):
     """Comparable form: NaN as a marker, instants as UTC ISO text, nested values recursively."""
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"

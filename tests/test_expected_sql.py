@@ -1,5 +1,6 @@
 """Jobs against expected-result SQL run on DuckDB over the same landed tables."""
 
+import pandas as pd
 import pytest
 
 from tests.compare import assert_same_rows, duck_rows
@@ -42,6 +43,7 @@ KEYS = {
     "serving_upsert": ["id"],
     "serving_mirror_diff": ["id"],
     "serving_scan": ["id"],
+    "serving_staleness": ["id"],
     "serving_key_count": ["probe_id"],
     "log_quality_report": ["log"],
 }
@@ -59,7 +61,9 @@ def test_every_expected_query_has_keys():
 @pytest.mark.parametrize("name", sorted(JOB_SQL))
 def test_job_matches_expected_sql(spark, tables_dir, folder, name):
     root = tables_dir(folder)
-    got = getattr(jobs, name)(spark, root).toPandas()
+    df = getattr(jobs, name)(spark, root)
+    # Built from rows, not toPandas, so that a null integer stays null rather than NaN.
+    got = pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns, dtype=object)
     want = duck_rows(root, JOB_SQL[name])
     tol = LOOSE.get(name, 1e-9)
     assert_same_rows(got, want, KEYS[name], rel=tol, abs_=tol)

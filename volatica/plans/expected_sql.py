@@ -252,6 +252,22 @@ FROM serving_coins s FULL OUTER JOIN mirror m ON s.id = m.id
 WHERE s.id IS NULL OR m.id IS NULL
   OR s.created IS DISTINCT FROM m.created OR s.volatility IS DISTINCT FROM m.volatility"""
 
+SERVING_STALENESS = f"""WITH {TICK_RECORDS},
+rows AS (
+  SELECT id, created,
+    CASE WHEN regexp_full_match(created, '[0-9]{{1,18}}') THEN make_timestamp(CAST(created AS BIGINT) * 1000) END AS created_at
+  FROM serving_coins
+),
+per_id AS (
+  SELECT r.id, max(t.ts) AS last_tick_at,
+    CASE WHEN any_value(r.created_at) IS NULL THEN NULL ELSE count(*) FILTER (WHERE t.ts > r.created_at) END AS ticks_since
+  FROM rows r JOIN ticks t ON t.id = r.id GROUP BY r.id
+)
+SELECT r.id, r.created, p.last_tick_at,
+  CASE WHEN r.created_at IS NULL THEN NULL ELSE coalesce(p.ticks_since, 0) END AS ticks_since,
+  CASE WHEN r.created_at IS NULL THEN NULL ELSE coalesce(p.ticks_since, 0) > 0 END AS stale
+FROM rows r LEFT JOIN per_id p USING (id)"""
+
 SERVING_SCAN = "SELECT id, created, volatility FROM serving_coins"
 
 SERVING_KEY_COUNT = """
@@ -317,6 +333,7 @@ JOB_SQL = {
     "serving_upsert": SERVING_UPSERT,
     "serving_mirror_diff": SERVING_MIRROR_DIFF,
     "serving_scan": SERVING_SCAN,
+    "serving_staleness": SERVING_STALENESS,
     "serving_key_count": SERVING_KEY_COUNT,
     "log_quality_report": LOG_QUALITY_REPORT,
 }

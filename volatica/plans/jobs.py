@@ -290,6 +290,11 @@ def serving_refresh_batch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def serving_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Per serving row, its symbol's newest tick time and the ticks timed after the row was written."""
+    return serving.staleness(read_table(spark, root, "serving_coins"), _ticks(spark, root, with_ts=True))
+
+
 def serving_mirror_diff(spark: SparkSession, root: str) -> DataFrame:
     """Ids where the serving table and the mirror built from the volatility log disagree."""
     mirror = serving.mirror_rows(_volatility_rows(spark, root, dedupe=False))
