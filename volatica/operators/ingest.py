@@ -69,7 +69,9 @@ def ingest_ticks(catalog: DataFrame, history: DataFrame, seq_base: int = 0, curr
     )
     seq = F.lit(seq_base).cast("long") + F.col("history_id") * F.lit(BARS_PER_RESPONSE) + F.col("bar_index")
     checked = F.when(in_range, seq).otherwise(
-        F.raise_error(F.concat(F.lit("history id or bar position out of offset range: "), F.col("history_id").cast("string")))
+        F.raise_error(
+            F.concat(F.lit("history id or bar position out of offset range: "), F.col("history_id").cast("string"))
+        )
     )
     return ticks.select(
         F.col("id").alias("key"),
@@ -85,9 +87,10 @@ def history_closes(history: DataFrame) -> DataFrame:
     bars = history.select(
         F.col("symbol").alias("id"), "currency", "history_id", F.explode("bars").alias("bar")
     )
-    return bars.select("id", "currency", "history_id", F.col("bar.time").alias("time"), F.col("bar.close").alias("price")).filter(
-        F.col("price").isNotNull()
+    closes = bars.select(
+        "id", "currency", "history_id", F.col("bar.time").alias("time"), F.col("bar.close").alias("price")
     )
+    return closes.filter(F.col("price").isNotNull())
 
 
 def history_volatility_by_currency(history: DataFrame) -> DataFrame:

@@ -255,12 +255,14 @@ WHERE s.id IS NULL OR m.id IS NULL
 SERVING_STALENESS = f"""WITH {TICK_RECORDS},
 rows AS (
   SELECT id, created,
-    CASE WHEN regexp_full_match(created, '[0-9]{{1,18}}') THEN make_timestamp(CAST(created AS BIGINT) * 1000) END AS created_at
+    CASE WHEN regexp_full_match(created, '[0-9]{{1,18}}')
+      THEN make_timestamp(CAST(created AS BIGINT) * 1000) END AS created_at
   FROM serving_coins
 ),
 per_id AS (
   SELECT r.id, max(t.ts) AS last_tick_at,
-    CASE WHEN any_value(r.created_at) IS NULL THEN NULL ELSE count(*) FILTER (WHERE t.ts > r.created_at) END AS ticks_since
+    CASE WHEN any_value(r.created_at) IS NULL THEN NULL
+      ELSE count(*) FILTER (WHERE t.ts > r.created_at) END AS ticks_since
   FROM rows r JOIN ticks t ON t.id = r.id GROUP BY r.id
 )
 SELECT r.id, r.created, p.last_tick_at,

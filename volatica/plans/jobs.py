@@ -84,7 +84,8 @@ def history_volatility_batch(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "history_volatility_batch")
     _ingest_into(spark, root, f"{run}/tick_log")
     ticks = logs.tick_records(read_written_log(spark, f"{run}/tick_log"), on_error="fail")
-    return spark.read.parquet(write_once(moments.volatility(ticks), f"{run}/volatility")).select("id", "n", "volatility")
+    written = write_once(moments.volatility(ticks), f"{run}/volatility")
+    return spark.read.parquet(written).select("id", "n", "volatility")
 
 
 def history_volatility_by_currency(spark: SparkSession, root: str) -> DataFrame:
@@ -351,7 +352,8 @@ def stream_running_volatility(spark: SparkSession, root: str) -> DataFrame:
 def stream_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Live volatility table from the moments changelog stream."""
     run = new_run_dir(spark, "stream_volatility")
-    table = volatility_stream.stream_volatility(spark, _stream_cfg(spark, root, "moments_log", run), f"{run}/volatility")
+    cfg = _stream_cfg(spark, root, "moments_log", run)
+    table = volatility_stream.stream_volatility(spark, cfg, f"{run}/volatility")
     return table.read().select("id", "n", "volatility", "created")
 
 
@@ -359,7 +361,8 @@ def stream_moments_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Moments changelog published per micro-batch from the tick log stream."""
     run = new_run_dir(spark, "stream_moments_changelog")
     cfg = _stream_cfg(spark, root, "tick_log", run)
-    return moments_stream.stream_moments_changelog(spark, cfg, f"{run}/changelog").select("key", "seq", "value", "batch")
+    published = moments_stream.stream_moments_changelog(spark, cfg, f"{run}/changelog")
+    return published.select("key", "seq", "value", "batch")
 
 
 def stream_event_time_volatility(spark: SparkSession, root: str) -> DataFrame:

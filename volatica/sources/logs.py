@@ -46,7 +46,9 @@ def _guard(ok: Column, reason: Column, on_error: str, log_name: str) -> Column:
     """Filter condition that keeps good rows and, in 'fail' mode, raises on a bad one."""
     if on_error == "fail":
         return F.when(ok, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit(f"bad {log_name} record at seq "), F.col("seq").cast("string"), F.lit(": "), reason))
+            F.raise_error(
+                F.concat(F.lit(f"bad {log_name} record at seq "), F.col("seq").cast("string"), F.lit(": "), reason)
+            )
         )
     return ok
 

@@ -106,7 +106,8 @@ def volatility_job(spark: SparkSession, cfg: StreamConfig, target: str, serving_
         rows = batch.select("id", "created", F.col("volatility").cast("float").alias("volatility"), "seq")
         serving.write_batch(rows, batch_id)
 
-    run_query(vol.writeStream.outputMode("update").foreachBatch(each_batch(publish)), cfg.child("volatility"), "volatility")
+    writer = vol.writeStream.outputMode("update").foreachBatch(each_batch(publish))
+    run_query(writer, cfg.child("volatility"), "volatility")
     return serving.read()
 
 
