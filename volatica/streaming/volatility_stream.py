@@ -26,7 +26,7 @@ from volatica.operators.changelog import volatility_changelog
 from volatica.operators.serving import SERVING_COLUMNS, as_serving_rows
 from volatica.sources.keyed_table import STREAM_COMPACT_EVERY, KeyedTable
 from volatica.sources.log_sink import write_log_batch
-from volatica.sources.logs import moments_records, moments_rejects, volatility_records
+from volatica.sources.logs import moments_records, moments_rejects, volatility_records, volatility_rejects
 from volatica.sources.tables import read_log_stream
 from volatica.streaming.moments_stream import quarantine_ticks, tick_stream
 from volatica.streaming.runner import StreamConfig, each_batch, run_query
@@ -84,6 +84,13 @@ def moments_quarantine_stream(log: DataFrame) -> DataFrame:
     return moments_rejects(log).dropDuplicates(["seq"])
 
 
+def quarantine_results(spark: SparkSession, cfg: StreamConfig, output_path: str) -> None:
+    """Stream unreadable volatility records ``(seq, key, value, reason)`` to Parquet at ``output_path``."""
+    log = read_log_stream(spark, cfg.source, cfg.source_format, cfg.source_options)
+    bad = volatility_rejects(log).dropDuplicates(["seq"])
+    run_query(bad.writeStream.outputMode("append").format("parquet").option("path", output_path), cfg, "quarantine")
+
+
 def serving_table(spark: SparkSession, path: str, base: DataFrame, version: str | None = None) -> KeyedTable:
     """The serving table at ``path``, created from ``base`` on first use."""
     return KeyedTable(
@@ -114,8 +121,10 @@ def volatility_job(spark: SparkSession, cfg: StreamConfig, target: str, serving_
 def serving_mirror(spark: SparkSession, cfg: StreamConfig, table_path: str) -> DataFrame:
     """Copy valid volatility records into a mirror table keyed by payload id; highest ``seq`` wins.
 
-    Returns the mirror ``(id, created, volatility)``.
+    Unreadable records go to ``<table_path>_quarantine``. Returns the mirror
+    ``(id, created, volatility)``.
     """
+    quarantine_results(spark, cfg.child("quarantine"), f"{table_path}_quarantine")
     empty = spark.createDataFrame([], schemas.SERVING)
     mirror = KeyedTable(
         spark, table_path, "id", SERVING_COLUMNS, version="seq", compact_every=STREAM_COMPACT_EVERY
@@ -133,7 +142,7 @@ def serving_mirror(spark: SparkSession, cfg: StreamConfig, table_path: str) -> D
         )
         mirror.write_batch(rows, batch_id)
 
-    run_query(records.writeStream.foreachBatch(each_batch(upsert)), cfg, "mirror")
+    run_query(records.writeStream.foreachBatch(each_batch(upsert)), cfg.child("mirror"), "mirror")
     return mirror.read()
 
 
