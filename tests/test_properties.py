@@ -63,3 +63,25 @@ def test_running_moments_match_brute_force_for_any_chunk_width(spark, data, span
         assert r["price_sum"] == pytest.approx(s, rel=1e-9)
         assert r["price_sum_sq"] == pytest.approx(ss, rel=1e-9)
         assert r["m2"] == pytest.approx(m2, rel=1e-9, abs=1e-12 * ss)
+
+
+def test_a_hot_symbol_is_split_across_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from volatica.operators.moments import _chunked
+
+    # A made-up log where one symbol holds 90% of the ticks.
+    rows = [(i, "QRX" if i % 10 else f"S{i}", "1.0") for i in range(2000)]
+    ticks = tick_records(log_df(spark, rows), "fail", dedupe=False)
+    chunked = _chunked(ticks, "id", "seq", 100).withColumn("_task", F.spark_partition_id())
+    biggest_group = chunked.groupBy("id", "_chunk").count().agg(F.max("count")).first()[0]
+    assert biggest_group <= 100
+    # Small data would be coalesced into one task; look at the placement without that.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = [r["_task"] for r in chunked.filter(F.col("id") == "QRX").select("_task").distinct().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) > 1
+    got = moments.running_moments(ticks, chunk_span=100).filter("id = 'QRX'").agg(F.max("n")).first()[0]
+    assert got == 1800
