@@ -48,18 +48,26 @@ def write_once(df: DataFrame, folder: str) -> str:
     return target
 
 
-def committed_children(spark: SparkSession, root: str, prefix: str) -> dict[str, str]:
-    """``{id: committed attempt path}`` of the folders ``<root>/<prefix>=<id>``."""
+def child_ids(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Ids of the folders ``<root>/<prefix>=<id>``, committed or not, from one listing."""
     fs, hpath, _ = _fs(spark, root)
     if not fs.exists(hpath):
-        return {}
+        return []
+    return [
+        st.getPath().getName().split("=", 1)[1]
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith(f"{prefix}=")
+    ]
+
+
+def committed_children(spark: SparkSession, root: str, prefix: str, ids=None) -> dict[str, str]:
+    """``{id: committed attempt path}`` of the folders ``<root>/<prefix>=<id>`` (all ids, or ``ids``)."""
     out = {}
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{prefix}="):
-            attempt = committed_attempt(spark, f"{root.rstrip('/')}/{name}")
+    for i in child_ids(spark, root, prefix):
+        if ids is None or i in ids:
+            attempt = committed_attempt(spark, f"{root.rstrip('/')}/{prefix}={i}")
             if attempt:
-                out[name.split("=", 1)[1]] = attempt
+                out[i] = attempt
     return out
 
 
@@ -68,8 +76,8 @@ def read_committed(spark: SparkSession, root: str, prefix: str, ids=None, schema
 
     The ``prefix`` column holds each row's id. Returns None when nothing is committed.
     """
-    found = committed_children(spark, root, prefix)
-    wanted = [found[i] for i in sorted(found) if ids is None or i in ids]
+    found = committed_children(spark, root, prefix, ids)
+    wanted = [found[i] for i in sorted(found)]
     if not wanted:
         return None
     reader = spark.read.option("basePath", root)
