@@ -20,12 +20,14 @@ def top_volatile(vol: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "n", "volatility")
 
 
-def approx_price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_price_quantiles(ticks: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 95th percentile of each symbol's prices: ``(id, n, p50, p95)``.
 
     NaN prices are left out. Each value is one of the symbol's prices whose rank
-    lies within ``n / accuracy`` of the exact rank; sketches merge across
-    partitions, so a hot symbol is summarised before the shuffle.
+    lies within ``n / accuracy`` of the exact rank (0.1% by default, a tenth of
+    the 1% a report needs, with sketches a tenth the size of Spark's default);
+    sketches merge across partitions, so a hot symbol is summarised before the
+    shuffle.
     """
     clean = ticks.filter(~F.isnan("price"))
     q = clean.groupBy("id").agg(
