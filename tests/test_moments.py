@@ -127,3 +127,16 @@ def test_merge_moments_adds_new_ticks_to_saved_sums(spark):
     assert (got["A"]["n"], got["A"]["price_sum"], got["A"]["price_sum_sq"], got["A"]["volatility"]) == (3, 6.0, 14.0, 2.0)
     assert (got["B"]["n"], got["B"]["volatility"]) == (1, 0.0)
     assert (got["C"]["n"], got["C"]["volatility"]) == (1, 0.0)
+
+
+def test_sample_series_power_sums_and_serving_float(spark):
+    import numpy as np
+
+    t = ticks(spark, SAMPLE)
+    literal = by_id(moments.volatility_power_sums(t))["A"]["volatility"]
+    exact = exact_m2(SAMPLE)
+    s2 = sum(x * x for x in SAMPLE)
+    # The literal formula stays within 4 n u S2 of the exact value (u = 2^-53).
+    assert abs(literal - exact) <= 4 * len(SAMPLE) * 2.0**-53 * s2
+    stable = by_id(moments.volatility(t))["A"]["volatility"]
+    assert float(np.float32(stable)) == 122565896.0
