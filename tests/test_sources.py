@@ -50,3 +50,12 @@ def test_command_line_writes_a_job(spark, tables_dir):
            "--master", "local[2]", "--work", work]
     subprocess.run(cmd, cwd=repo, check=True, capture_output=True, timeout=600)
     assert spark.read.parquet(out).count() > 0
+
+
+def test_work_root_comes_from_the_session(spark):
+    from volatica.session import work_root
+
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert work_root(spark) == configured.rstrip("/")
+    first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
+    assert first != second and first.startswith(work_root(spark))
