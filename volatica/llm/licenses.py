@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from volatica.llm.common import let
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words: every ASCII character but small letters and digits, in a lower-cased text.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that are reported at every place: their words and label.
 PHRASES = ((("cc", "by"), "cc-by"), (("general", "public", "license"), "gpl"), (("all", "rights", "reserved"), "reserved"))
 #: One of these is in every text that a rule can match.
@@ -145,6 +146,10 @@ def unsuppressed(found: Column) -> Column:
     return let(found, lambda all_: F.filter(all_, lambda x: ~F.exists(all_, lambda y: covers(y, x))))
 
 
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, BETWEEN), "")
+
+
 def phrase_places(text: Column) -> Column:
     """``array<struct<at, label>>``: word positions, from 0, where the words of a phrase stand in a row."""
 
@@ -166,7 +171,7 @@ def phrase_places(text: Column) -> Column:
         for word in phrase:
             every = every & F.contains(text, F.lit(word))
         possible = possible | every
-    return F.when(possible, let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), labelled)).otherwise(F.array().cast("array<struct<at:bigint,label:string>>"))
+    return F.when(possible, let(words_of(text), labelled)).otherwise(F.array().cast("array<struct<at:bigint,label:string>>"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -187,7 +192,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<label:string,priority:int,sure:double,start:int,stop:int>>")
     found = F.when(gated, let(notices, lambda x: unsuppressed(detections(x, rules)))).otherwise(none)
     rows = docs.select("doc_id", text.alias("text"))
-    rows = rows.select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"), phrase_places(F.col("text")).alias("places"), found.alias("detections"))
+    rows = rows.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"), phrase_places(F.col("text")).alias("places"), found.alias("detections"))
     named = lambda array: F.array_distinct(F.transform(array, lambda x: x["label"]))
     at = lambda: F.transform("places", lambda x: x["at"])
     joined = lambda array: F.array_join(F.array_sort(array), ",")

@@ -1,9 +1,9 @@
 """Line de-duplication with a fixed-depth tree of line templates.
 
-A line's fields that hold a digit become ``<*>``. The tree sends a line down by its number of words, then by
-its first words, to a leaf. In a leaf, lines that agree with its most frequent line in most places are one
-template, the differing words being variable fields. Templates that recur in many documents (notices, menus,
-shared passages) are dropped from all of them.
+The tree sends a line down by its number of words, then by its first words, in which every word that holds a
+digit counts as the field ``<*>``. Lines that reach the same leaf are one template: what differs between them,
+further on or in fields, is variable. Templates that recur in many documents (notices, menus, shared passages)
+are dropped from all of them.
 """
 
 from __future__ import annotations
@@ -13,58 +13,49 @@ from pyspark.sql import functions as F
 
 from volatica.llm.common import let, materialize
 
-FIELD = "<*>"
+DEPTH = 8
+#: A word with a digit, looked for at the starts of words only.
+FIELD_WORD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
 
-def generalised(line: Column) -> Column:
-    """The line without outer blanks, with single blanks, and with ``<*>`` for each word that holds a digit."""
-    return F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"[^ ]*[0-9][^ ]*", F.lit(FIELD))
+def template(line: Column, depth: int = DEPTH) -> Column:
+    """Hash of the leaf that a line reaches: its number of blank-separated words and the first ``depth`` of them."""
+    first = F.substring_index(line, " ", depth)
+    fields = F.when(first.rlike("[0-9]"), F.regexp_replace(first, FIELD_WORD, "<*>")).otherwise(first)
+    return F.xxhash64(words(line), fields)
 
 
-def leaf(line: Column, depth: int) -> Column:
-    """Hash of the tree path of a generalised line: its number of words and its first ``depth`` words."""
-    return F.xxhash64(F.size(F.split(line, " ")), F.substring_index(line, " ", depth))
+def words(line: Column) -> Column:
+    """Number of blank-separated words of a trimmed line."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 4, depth: int = 3, similarity: float = 0.7) -> DataFrame:
-    """``doc_id, lines``: hashes of the generalised lines of each document whose template recurs.
+def recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 4, depth: int = DEPTH) -> DataFrame:
+    """``doc_id, templates``: the templates of each document that at least ``min_docs`` documents have.
 
-    A template recurs if at least ``min_docs`` documents have it. Lines of fewer than ``min_words`` words
-    belong to no template: they recur by chance.
+    Lines of fewer than ``min_words`` words belong to no template: they recur by chance.
     """
-    lines = F.transform(F.split("text", "\n"), generalised)
-    lines = F.array_distinct(F.filter(lines, lambda x: F.size(F.split(x, " ")) >= min_words))
-    hashed = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), leaf(x, depth).alias("leaf")))
-    rows = materialize(docs.where("text is not null").select("doc_id", F.explode(hashed).alias("l")).select("doc_id", "l.*"), "template_lines")
-    counts = rows.groupBy("leaf", "line").agg(F.count("*").alias("n"))
-    exact = materialize(counts.where(F.col("n") >= min_docs).select("line"), "template_exact")
-    # What is left of each leaf may still be one template with fields that differ every time.
-    rest = counts.where(F.col("n") < min_docs).groupBy("leaf").agg(F.sum("n").alias("n"), F.max_by("line", F.struct("n", "line")).alias("seed"))
-    loose = materialize(rest.where(F.col("n") >= min_docs).select("leaf", "seed"), "template_leaves")
-    texts = docs.where("text is not null").select("doc_id", F.explode(lines).alias("text")).withColumn("leaf", leaf(F.col("text"), depth))
-    texts = materialize(texts.join(loose, "leaf").withColumn("line", F.xxhash64("text")), "template_texts")
-    seeds = texts.where("line = seed").groupBy("leaf").agg(F.first("text").alias("seed_text"))
-    same = F.size(F.filter(F.zip_with(F.split("text", " "), F.split("seed_text", " "), lambda x, y: x == y), lambda x: x))
-    alike = texts.join(seeds, "leaf").where(same >= similarity * F.size(F.split("text", " "))).select("doc_id", "leaf", "line")
-    often = alike.groupBy("leaf").agg(F.count_distinct("doc_id").alias("n")).where(F.col("n") >= min_docs).select("leaf")
-    found = rows.join(exact, "line", "left_semi").select("doc_id", "line").unionByName(alike.join(often, "leaf", "left_semi").select("doc_id", "line"))
-    return found.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    lines = F.filter(F.transform(F.split("text", "\n"), F.trim), lambda x: words(x) >= min_words)
+    templates = F.array_distinct(F.transform(lines, lambda x: template(x, depth)))
+    rows = materialize(docs.where("text is not null").select("doc_id", F.explode(templates).alias("template")), "line_templates")
+    often = rows.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
+    return rows.join(often, "template", "left_semi").groupBy("doc_id").agg(F.collect_set("template").alias("templates"))
 
 
-def without_recurring_lines(docs: DataFrame, min_docs: int = 5, most: float = 0.5, **tree) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 4, most: float = 0.5, depth: int = DEPTH) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; ``n_chars``, if there, follows.
 
     A document that would lose more than the share ``most`` of its characters stays whole: it is a copy of
     other documents rather than a page with notices, and is left to de-duplication of whole documents.
     Null and empty texts stay as they are. ``docs`` may have any other columns.
     """
-    found = recurring_lines(docs.select("doc_id", "text"), min_docs, **tree).select(F.col("doc_id").alias("_template_doc"), F.col("lines").alias("_template_lines"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_template_lines", F.xxhash64(generalised(x)))), "\n")
+    found = recurring_lines(docs.select("doc_id", "text"), min_docs, min_words, depth).select(F.col("doc_id").alias("_template_doc"), F.col("templates").alias("_templates"))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~(let(F.trim(x), lambda t: (words(t) >= min_words) & F.array_contains("_templates", template(t, depth))))), "\n")
     joined = docs.join(found, F.col("doc_id") == F.col("_template_doc"), "left")
-    text = F.when(F.col("_template_lines").isNull(), F.col("text")).otherwise(
+    text = F.when(F.col("_templates").isNull(), F.col("text")).otherwise(
         let(kept, lambda x: F.when(F.char_length(x) >= (1 - most) * F.char_length("text"), x).otherwise(F.col("text")))
     )
     joined = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_template_lines").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
+        joined = joined.withColumn("n_chars", F.when(F.col("_templates").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
     return joined.select(*docs.columns)

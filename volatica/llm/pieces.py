@@ -12,7 +12,9 @@ import heapq
 import os
 import re
 import zlib
+from array import array
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
@@ -26,10 +28,12 @@ class MergeEncoder:
     """Segments words and remembers them.
 
     No piece goes on over a blank after a letter, so words are independent. The hash is keyed by seed, variant
-    and word; a document's variant depends on its key, so a word has several segmentations in a corpus.
+    and word. Short words, the frequent ones, have a segmentation for each variant; longer ones have one for
+    each seed, which keeps the memory of words useful.
     """
 
-    REMEMBERED = 300_000
+    REMEMBERED = 600_000
+    VARIED = 6
 
     def __init__(self, model: bytes, seed: int, dropout: float):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -39,7 +43,8 @@ class MergeEncoder:
         self.ids = {self.model.id_to_piece(i): i for i in normal}
         self.scores = {self.model.id_to_piece(i): self.model.get_score(i) for i in normal}
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.words: dict[tuple[int, str], list[int]] = {}
+        self.words: dict[str, array] = {}
+        self.short: dict[int, dict[str, array]] = {}
 
     def segment(self, word: str, variant: int) -> list[int]:
         """Ids of one word that starts with its blanks, written as ``BLANK``; unknown characters become bytes."""
@@ -69,18 +74,21 @@ class MergeEncoder:
         ids = self.ids
         return [x for p in parts if p is not None for x in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode("utf-8", "replace")])]
 
-    def encode(self, text: str, variant: int = 0) -> list[int]:
+    def encode(self, text: str, variant: int = 0) -> array:
         if not text:
-            return []
+            return array("i")
         words = text.split(" ") if "  " not in text and BLANK not in text and text[0] != " " and text[-1] != " " else re.findall(r" +[^ ]*", " " + text)
-        out: list[int] = []
+        out = array("i")
         known = self.words
+        short = self.short.setdefault(variant, {})
         for word in words:
-            ids = known.get((variant, word))
+            ids = short.get(word) or known.get(word)
             if ids is None:
-                if len(known) >= self.REMEMBERED:
-                    known.clear()
-                ids = known[variant, word] = self._word(word, variant)
+                varied = len(word) <= self.VARIED
+                own = short if varied else known
+                if len(own) >= self.REMEMBERED:
+                    own.clear()
+                ids = own[word] = array("i", self._word(word, variant if varied else 0))
             out += ids
         return out
 
@@ -122,7 +130,8 @@ def encode(text: Column, key: Column, model: bytes, seed: int = 0, dropout: floa
     @arrow_udf("array<int>")
     def pieces(texts: pa.Array, chosen: pa.Array) -> pa.Array:
         encoder = _encoder(model, seed, dropout)
-        return pa.array([None if x is None else encoder.encode(x, v) for x, v in zip(texts.to_pylist(), chosen.to_pylist(), strict=True)], pa.list_(pa.int32()))
+        found = [None if x is None else np.frombuffer(encoder.encode(x, v), np.int32) for x, v in zip(texts.to_pylist(), chosen.to_pylist(), strict=True)]
+        return pa.array(found, pa.list_(pa.int32()))
 
     return pieces(text, F.pmod(F.xxhash64(key), F.lit(variants)).cast("int"))
 

@@ -27,15 +27,20 @@ class Rule:
     fails: str
 
 
+def characters(kind: str) -> str:
+    """SQL for how many characters of the text belong to a class of a regular expression."""
+    return f"(char_length(text) - char_length(regexp_replace(text, r'{kind}+', '')))"
+
+
 #: A document fails where symbols, capitals, marks or repeated lines take the place of prose.
 RULES = (
     Rule("long_words", "word_chars > 20 * n_words"),
     Rule("symbols", "10 * n_symbols > n_words"),
-    Rule("repeated_lines", "n_dup_lines >= 3 and 10 * n_dup_lines > 3 * regexp_count(text, '(?m)^.*[^ \\\\t\\\\r\\\\n].*$')"),
-    Rule("capitals", "10 * regexp_count(text, '\\\\p{Lu}') > 3 * word_chars"),
-    Rule("exclamations", "10 * regexp_count(text, '!') > n_words"),
-    Rule("few_letters", "10 * regexp_count(text, '\\\\p{L}') < 6 * word_chars"),
-    Rule("unfinished_lines", "regexp_count(text, '(?m)(\\\\.\\\\.\\\\.|…)$') * 10 > 3 * (1 + regexp_count(text, '\\\\n'))"),
+    Rule("repeated_lines", "n_dup_lines >= 3 and 10 * n_dup_lines > 3 * size(split(text, '\\n'))"),
+    Rule("capitals", f"10 * {characters('[A-ZÀ-ÖØ-Þ]')} > 3 * word_chars"),
+    Rule("exclamations", f"10 * {characters('[!]')} > n_words"),
+    Rule("few_letters", f"10 * {characters('[^\\s0-9#*$%&|<>!?.,;:(){}=_/+-]')} < 6 * word_chars"),
+    Rule("unfinished_lines", "10 * (size(split(text, r'(?:[.][.][.]|…)(?:\\n|$)')) - 1) > 3 * size(split(text, '\\n'))"),
 )
 
 
@@ -69,7 +74,7 @@ def measured(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFr
     )
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(NOT_BLANK))
     repeated = let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
-    symbols = F.regexp_count("text", F.lit(r"[#*$%&|<>]"))
+    symbols = F.char_length("text") - F.char_length(F.regexp_replace("text", r"[#*$%&|<>]+", ""))
     return source.select("doc_id", "text", counts.alias("c"), symbols.cast("long").alias("n_symbols"), repeated.cast("long").alias("n_dup_lines")).select(
         "doc_id", "text", "c.n_words", "c.word_chars", "n_symbols", "n_dup_lines", "c.n_repeat_words"
     )
