@@ -10,18 +10,18 @@ import pytest
 from tests.helpers import log_df
 from volatica.session import new_run_dir
 from volatica.sources import logs
-from volatica.sources.tables import KAFKA_MAX_PARTITIONS, _kafka_as_log, stream_path, table_path
+from volatica.sources.tables import _kafka_as_log, stream_path, table_path
 
 
 def test_kafka_records_map_to_log_rows(spark):
     t = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
     kafka = spark.createDataFrame(
-        [(b"QRX", b"1.5", "ticks", 2, 7, t), (None, b"2.5", "ticks", 0, 7, t)],
+        [(b"QRX", b"1.5", "ticks", 5000, 8, t), (None, b"2.5", "ticks", 0, 7, t)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
     )
     rows = sorted(_kafka_as_log(kafka).collect(), key=lambda r: r["seq"])
-    assert [r["seq"] for r in rows] == [7 * KAFKA_MAX_PARTITIONS, 7 * KAFKA_MAX_PARTITIONS + 2]
-    assert (rows[1]["key"], rows[1]["value"], rows[1]["log_partition"]) == ("QRX", "1.5", 2)
+    assert [r["seq"] for r in rows] == [7, 8]
+    assert (rows[1]["key"], rows[1]["value"], rows[1]["log_partition"]) == ("QRX", "1.5", 5000)
 
 
 def test_stream_path_of_a_single_file_is_a_one_file_glob(spark, tables_dir):

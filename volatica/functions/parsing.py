@@ -16,7 +16,7 @@ ASCII_WHITESPACE = " \t\n\x0b\f\r"
 # Accepted price spellings once trimmed: an optional sign, ASCII digits, an
 # optional fraction and exponent; or, in any letter case, NaN, or Inf or
 # Infinity with an optional sign.
-PRICE_TEXT = r"^(?:[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(?:inity)?))$"
+PRICE_TEXT = r"^(?:[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(?:inity)?))\z"
 
 
 def _price_core(value: Column) -> Column:
@@ -67,8 +67,15 @@ def with_json_doc(df: DataFrame, value: str = "value", alias: str = "_doc") -> D
     The parse is produced by a one-element ``explode`` so that it runs once per
     row: every field lookup then reads the column, and a filter on those fields
     cannot be pushed below the generator and re-parse the text.
+
+    The parser stops at the end of the first JSON value. Text after it shows when the whole is read as an
+    array's element and as an object's field: no trailing text passes both.
     """
-    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(value)))).alias(alias))
+    text = F.col(value)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"d":'), text, F.lit("}"))
+    ).isNotNull()
+    return df.select("*", F.explode(F.array(F.when(whole, F.try_parse_json(text)))).alias(alias))
 
 
 def moments_fields(doc: Column) -> Column:

@@ -95,10 +95,14 @@ def moments_changelog(running: DataFrame) -> DataFrame:
     )
 
 
-def volatility_changelog(records: DataFrame) -> DataFrame:
-    """Changelog records of volatility results ``(id, n, volatility, created)``: ``(key, seq, value)``."""
+def volatility_changelog(records: DataFrame, seq: str = "n") -> DataFrame:
+    """Changelog records of volatility results ``(id, volatility, created)``: ``(key, seq, value)``.
+
+    ``seq`` names the column that orders a key's records: ``n`` for results of every tick, the snapshot's own
+    ``seq`` where older snapshots may be sent again.
+    """
     return records.select(
         F.col("id").alias("key"),
-        F.col("n").alias("seq"),
+        F.col(seq).alias("seq"),
         volatility_json(F.col("volatility"), F.col("id"), F.col("created")).alias("value"),
     )

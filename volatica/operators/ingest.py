@@ -8,7 +8,7 @@ are significant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volatica.functions.formatting import double_text
@@ -43,49 +43,37 @@ def close_ticks(scan: DataFrame) -> DataFrame:
     return bars.filter(F.col("price").isNotNull())
 
 
-# Offsets give each response a block of this many bars; a daily history this
-# long would span over two thousand years.
-BARS_PER_RESPONSE = 1 << 20
-_MAX_OFFSET = (1 << 63) - 1
-
-
 def ingest_ticks(catalog: DataFrame, history: DataFrame, seq_base: int = 0, currency: str = USD) -> DataFrame:
     """Tick log records from the catalog and histories: ``(key, history_id, bar_index, value, seq)``.
 
     ``value`` is the close as the shortest text that reads back as the same
-    double. ``seq = seq_base + history_id * BARS_PER_RESPONSE + bar_index``:
-    unique, rising with ``bar_index`` within a response, and the same on a
-    re-run of the same input. A later run passes a ``seq_base`` above the log's
-    highest offset, so its records come after. A history id or bar position
-    outside the offset range fails the job rather than reusing an offset.
+    double. ``seq`` is ``seq_base`` plus the bars of the symbol's responses with
+    a smaller ``history_id`` plus ``bar_index``: unique per key, rising within a
+    response, and the same on a re-run of the same input. A later run passes a
+    ``seq_base`` above the log's highest offset, so its records come after.
     """
-    # Largest history id whose block of offsets still fits above seq_base.
-    max_history_id = (_MAX_OFFSET - seq_base) // BARS_PER_RESPONSE - 1
-    if seq_base < 0 or max_history_id < 0:
-        raise OverflowError("seq_base leaves no room for history offsets")
-    ticks = close_ticks(daily_history_scan(history, symbol_universe(catalog), currency))
-    in_range = (F.col("history_id") >= 0) & (F.col("history_id") <= F.lit(max_history_id)) & (
-        F.col("bar_index") < BARS_PER_RESPONSE
-    )
-    seq = F.lit(seq_base).cast("long") + F.col("history_id") * F.lit(BARS_PER_RESPONSE) + F.col("bar_index")
-    checked = F.when(in_range, seq).otherwise(
-        F.raise_error(
-            F.concat(F.lit("history id or bar position out of offset range: "), F.col("history_id").cast("string"))
-        )
-    )
-    return ticks.select(
+    scan = daily_history_scan(history, symbol_universe(catalog), currency)
+    # Only sizes are windowed, never the bars themselves.
+    sizes = scan.select("id", "history_id", F.greatest(F.coalesce(F.size("bars.close"), F.lit(0)), F.lit(0)).alias("size"))
+    earlier = Window.partitionBy("id").orderBy("history_id").rowsBetween(Window.unboundedPreceding, -1)
+    first = sizes.select("history_id", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first"))
+    return close_ticks(scan).join(first, "history_id").select(
         F.col("id").alias("key"),
         "history_id",
         "bar_index",
         double_text(F.col("price")).alias("value"),
-        checked.cast("long").alias("seq"),
+        (F.lit(seq_base).cast("long") + F.col("first") + F.col("bar_index")).alias("seq"),
     )
 
 
 def history_closes(history: DataFrame) -> DataFrame:
     """Every bar with a non-null close of every response: ``(id, currency, history_id, time, price)``."""
+    # Naming the two fields keeps the others out of the scan.
     bars = history.select(
-        F.col("symbol").alias("id"), "currency", "history_id", F.explode("bars").alias("bar")
+        F.col("symbol").alias("id"),
+        "currency",
+        "history_id",
+        F.explode(F.arrays_zip("bars.time", "bars.close")).alias("bar"),
     )
     closes = bars.select(
         "id", "currency", "history_id", F.col("bar.time").alias("time"), F.col("bar.close").alias("price")
@@ -109,7 +97,7 @@ def catalog_coverage(catalog: DataFrame, history: DataFrame, currency: str = USD
 
     Symbols without history get zeros.
     """
-    closes = F.coalesce(F.size(F.filter("bars", lambda b: b["close"].isNotNull())), F.lit(0))
+    closes = F.coalesce(F.size(F.filter("bars.close", lambda x: x.isNotNull())), F.lit(0))
     closes = F.when(F.col("bars").isNull(), F.lit(0)).otherwise(closes)
     per_symbol = (
         history.filter(F.col("currency") == F.lit(currency))

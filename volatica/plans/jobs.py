@@ -207,6 +207,21 @@ def daily_tick_moments(spark: SparkSession, root: str) -> DataFrame:
     return moments.daily_moments(_ticks(spark, root, with_ts=True))
 
 
+def tick_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open, high, low and close of each symbol's ticks."""
+    return analytics.daily_bars(_ticks(spark, root, with_ts=True))
+
+
+def dominant_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Single ticks that make up more than half of their symbol's volatility, such as mistyped prices."""
+    return analytics.dominant_ticks(_ticks(spark, root))
+
+
+def daily_return_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility of daily returns and market beta of each catalog symbol."""
+    return analytics.daily_return_risk(daily_history_scan(spark, root))
+
+
 def top_volatile_symbols(spark: SparkSession, root: str) -> DataFrame:
     """The 100 most volatile symbols."""
     return analytics.top_volatile(volatility(spark, root), 100)

@@ -66,9 +66,13 @@ def as_log_records(records: DataFrame, ts=None) -> DataFrame:
 
 
 def write_log_batch(records: DataFrame, path: str, batch: str | int) -> str:
-    """Write ``records`` as batch ``batch`` of the log at ``path`` unless that batch is written already."""
+    """Write ``records`` as batch ``batch`` of the log at ``path`` unless that batch is written already.
+
+    Files read in name order give each key's records in rising ``seq``; ranges also split a hot key.
+    """
     folder = f"{path.rstrip('/')}/batch={batch}"
-    return write_once(as_log_records(records).sortWithinPartitions("key", "seq"), folder)
+    ordered = as_log_records(records).repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+    return write_once(ordered, folder)
 
 
 def read_log_batches(spark: SparkSession, path: str, exclude_batch: str | int | None = None) -> DataFrame | None:

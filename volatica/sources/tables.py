@@ -68,15 +68,11 @@ def read_log_stream(spark: SparkSession, path: str, fmt: str = "parquet", option
     return reader.format(fmt).load(path)
 
 
-# Kafka offsets are numbered per partition; folding the partition into the low
-# bits keeps ``seq`` unique across the topic and rising within each partition,
-# hence within each key. Topics up to this many partitions are supported.
-KAFKA_MAX_PARTITIONS = 4096
-
-
+# Kafka offsets are numbered per partition. A key stays in its partition, so they
+# are unique and rising within each key, as ``seq`` has to be.
 def _kafka_as_log(df: DataFrame) -> DataFrame:
     return df.select(
-        (F.col("offset") * KAFKA_MAX_PARTITIONS + F.col("partition")).alias("seq"),
+        F.col("offset").alias("seq"),
         F.col("partition").alias("log_partition"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),

@@ -81,13 +81,13 @@ def quarantine_moments(spark: SparkSession, cfg: StreamConfig, output_path: str)
 
 def moments_quarantine_stream(log: DataFrame) -> DataFrame:
     """Unreadable moments records of a stream, one row per record."""
-    return moments_rejects(log).dropDuplicates(["seq"])
+    return moments_rejects(log).dropDuplicates()
 
 
 def quarantine_results(spark: SparkSession, cfg: StreamConfig, output_path: str) -> None:
     """Stream unreadable volatility records ``(seq, key, value, reason)`` to Parquet at ``output_path``."""
     log = read_log_stream(spark, cfg.source, cfg.source_format, cfg.source_options)
-    bad = volatility_rejects(log).dropDuplicates(["seq"])
+    bad = volatility_rejects(log).dropDuplicates()
     run_query(bad.writeStream.outputMode("append").format("parquet").option("path", output_path), cfg, "quarantine")
 
 
@@ -104,12 +104,12 @@ def volatility_job(spark: SparkSession, cfg: StreamConfig, target: str, serving_
     Writes ``target/quarantine``, ``target/volatility_log`` and ``target/serving``.
     Returns the serving table ``(id, created, volatility)``.
     """
-    quarantine_moments(spark, cfg.child("quarantine"), f"{target}/quarantine")
+    quarantine_moments(spark, cfg.child("quarantine").beside(), f"{target}/quarantine")
     serving = serving_table(spark, f"{target}/serving", serving_base, version="seq")
     vol = live_volatility(_snapshot_stream(spark, cfg))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_log_batch(volatility_changelog(batch), f"{target}/volatility_log", int(batch_id))
+        write_log_batch(volatility_changelog(batch, seq="seq"), f"{target}/volatility_log", int(batch_id))
         rows = batch.select("id", "created", F.col("volatility").cast("float").alias("volatility"), "seq")
         serving.write_batch(rows, batch_id)
 
@@ -124,7 +124,7 @@ def serving_mirror(spark: SparkSession, cfg: StreamConfig, table_path: str) -> D
     Unreadable records go to ``<table_path>_quarantine``. Returns the mirror
     ``(id, created, volatility)``.
     """
-    quarantine_results(spark, cfg.child("quarantine"), f"{table_path}_quarantine")
+    quarantine_results(spark, cfg.child("quarantine").beside(), f"{table_path}_quarantine")
     empty = spark.createDataFrame([], schemas.SERVING)
     mirror = KeyedTable(
         spark, table_path, "id", SERVING_COLUMNS, version="seq", compact_every=STREAM_COMPACT_EVERY
@@ -151,7 +151,7 @@ def end_to_end_stream(spark: SparkSession, cfg: StreamConfig, target: str, servi
 
     Writes ``target/quarantine`` and ``target/serving``; returns the serving table.
     """
-    quarantine_ticks(spark, cfg.child("quarantine"), f"{target}/quarantine")
+    quarantine_ticks(spark, cfg.child("quarantine").beside(), f"{target}/quarantine")
     serving = serving_table(spark, f"{target}/serving", serving_base)
     p = F.col("price")
     vol = (
