@@ -1,18 +1,15 @@
 """Encoding with a SentencePiece BPE vocabulary under seeded merge dropout, and decoding.
 
-Plain BPE always merges the best-scored pair of neighbours. Here an agenda holds the candidate merges in that
-order, and a keyed hash skips some of them. Another seed gives another segmentation of the same text, the same
-seed always the same one, and all of them decode to the text.
+Plain BPE keeps an agenda of candidate merges and always takes the best-scored one. Here a hash keyed by seed and
+variant says of each kind of merge whether the agenda skips it. Another key gives another segmentation of the
+same text, the same key always the same one, and all of them decode to the text.
 """
 
 from __future__ import annotations
 
 import functools
-import heapq
 import os
-import re
 import zlib
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,91 +19,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 BLANK = "▁"
+#: In a vocabulary file each piece is a message in field 1; this sets its type to "control", which no merge makes.
+PIECE, CONTROL = 0x0A, b"\x18\x03"
 
 
-class MergeEncoder:
-    """Segments words and remembers them.
+def _number(data: bytes, at: int) -> tuple[int, int]:
+    """A variable-length number at ``at``, and where it ends."""
+    value = shift = 0
+    while True:
+        value |= (data[at] & 127) << shift
+        at, shift = at + 1, shift + 7
+        if data[at - 1] < 128:
+            return value, at
+
+
+def _written(value: int) -> bytes:
+    out = bytearray()
+    while value > 127:
+        out.append(value & 127 | 128)
+        value >>= 7
+    return bytes([*out, value])
+
+
+def without_merges(model: bytes, key: str, dropout: float) -> bytes:
+    """The vocabulary with the merges taken out that the keyed hash skips; ids stay as they are.
 
-    No piece goes on over a blank after a letter, so words are independent. The hash is keyed by seed, variant
-    and word. Short words, the frequent ones, have a segmentation for each variant; longer ones have one for
-    each seed, which keeps the memory of words useful.
+    Single characters, bytes and special pieces always stay, so every text can still be written.
     """
+    out, at, start = bytearray(), 0, zlib.crc32(key.encode())
+    while at < len(model) and model[at] == PIECE:
+        size, body = _number(model, at + 1)
+        message = model[body : body + size]
+        length, text = _number(message, 1)
+        piece, rest = message[text : text + length], message[text + length :]
+        normal = len(rest) == 5  # a score and no type
+        if normal and len(piece.decode()) > 1 and zlib.crc32(piece, start) < dropout * 2**32:
+            message += CONTROL
+        out += bytes([PIECE]) + _written(len(message)) + message
+        at = body + size
+    return bytes(out) + model[at:]
 
-    REMEMBERED = 600_000
-    VARIED = 6
-
-    def __init__(self, model: bytes, seed: int, dropout: float):
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.seed, self.limit = seed, int(dropout * 2**32)
-        n = self.model.get_piece_size()
-        normal = [i for i in range(n) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) or self.model.is_unused(i))]
-        self.ids = {self.model.id_to_piece(i): i for i in normal}
-        self.scores = {self.model.id_to_piece(i): self.model.get_score(i) for i in normal}
-        self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.words: dict[str, array] = {}
-        self.short: dict[int, dict[str, array]] = {}
-
-    def segment(self, word: str, variant: int) -> list[int]:
-        """Ids of one word that starts with its blanks, written as ``BLANK``; unknown characters become bytes."""
-        parts: list[str | None] = list(word)
-        before, after = list(range(-1, len(parts) - 1)), [*range(1, len(parts)), -1]
-        agenda: list[tuple[float, int, int, str]] = []
-        scores, key = self.scores, zlib.crc32(f"{self.seed}/{variant}/{word}".encode("utf-8", "replace"))
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right >= 0 and (score := scores.get(piece := parts[left] + parts[right])) is not None:
-                heapq.heappush(agenda, (-score, left, right, piece))
-
-        for i in range(len(parts) - 1):
-            propose(i, i + 1)
-        while agenda:
-            _, left, right, piece = heapq.heappop(agenda)
-            if parts[left] is None or parts[right] is None or after[left] != right or parts[left] + parts[right] != piece:
-                continue
-            if self.limit and zlib.crc32(b"%d/%d/%d" % (left, right, len(piece)), key) < self.limit:
-                continue
-            parts[left], parts[right] = piece, None
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-            propose(before[left], left)
-            propose(left, after[left])
-        ids = self.ids
-        return [x for p in parts if p is not None for x in ([ids[p]] if p in ids else [self.bytes[b] for b in p.encode("utf-8", "replace")])]
-
-    def encode(self, text: str, variant: int = 0) -> array:
-        if not text:
-            return array("i")
-        words = text.split(" ") if "  " not in text and BLANK not in text and text[0] != " " and text[-1] != " " else re.findall(r" +[^ ]*", " " + text)
-        out = array("i")
-        known = self.words
-        short = self.short.setdefault(variant, {})
-        for word in words:
-            ids = short.get(word) or known.get(word)
-            if ids is None:
-                varied = len(word) <= self.VARIED
-                own = short if varied else known
-                if len(own) >= self.REMEMBERED:
-                    own.clear()
-                ids = own[word] = array("i", self._word(word, variant if varied else 0))
-            out += ids
-        return out
-
-    def _word(self, word: str, variant: int) -> list[int]:
-        blanks = len(word) - len(word.lstrip(" "))
-        rest = word[blanks:]
-        head = BLANK * (blanks or 1)
-        if BLANK not in rest:
-            return self.segment(head + rest, variant)
+
+class MergeEncoder:
+    """Encodes whole texts with the merges that one key leaves."""
+
+    def __init__(self, model: bytes, key: str, dropout: float):
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=without_merges(model, key, dropout))
+        self.mark = [self.model.piece_to_id(f"<0x{b:02X}>") for b in BLANK.encode()]
+
+    def encode(self, text: str) -> list[int]:
         # The blank's own mark inside a text is written as bytes, else it would decode as a blank.
-        first, *others = rest.split(BLANK)
-        mark = [self.bytes[b] for b in BLANK.encode()]
-        return self.segment(head + first, variant) + [x for o in others for x in mark + (self.segment(o, variant) if o else [])]
+        first, *others = text.split(BLANK)
+        ids = self.model.encode(first)
+        for part in others:
+            # A line end before the part keeps the leading blank, which encoding adds, apart from it.
+            ids += self.mark + self.model.encode("\n" + part)[2:]
+        return ids
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(model: bytes, seed: int, dropout: float) -> MergeEncoder:
-    return MergeEncoder(model, seed, dropout)
+@functools.lru_cache(maxsize=16)
+def _encoder(model: bytes, key: str, dropout: float) -> MergeEncoder:
+    return MergeEncoder(model, key, dropout)
 
 
 @functools.lru_cache(maxsize=2)
@@ -120,17 +93,17 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode(text: Column, key: Column, model: bytes, seed: int = 0, dropout: float = 0.1, variants: int = 8) -> Column:
+def encode(text: Column, key: Column, model: bytes, seed: int = 0, dropout: float = 0.1, variants: int = 4) -> Column:
     """``array<int>`` of piece ids of each whole text; null stays null, an empty text has no ids.
 
     ``key`` (such as the document id) chooses one of ``variants`` segmentations; equal inputs always give
-    equal ids. ``dropout`` is the share of candidate merges that are skipped; 0 gives the plain encoding.
+    equal ids. ``dropout`` is the share of merges that are skipped; 0 gives the plain encoding.
     """
 
     @arrow_udf("array<int>")
     def pieces(texts: pa.Array, chosen: pa.Array) -> pa.Array:
-        encoder = _encoder(model, seed, dropout)
-        found = [None if x is None else np.frombuffer(encoder.encode(x, v), np.int32) for x, v in zip(texts.to_pylist(), chosen.to_pylist(), strict=True)]
+        encoders = [_encoder(model, f"{seed}/{i}", dropout) for i in range(variants)]
+        found = [None if x is None else np.array(encoders[v].encode(x), np.int32) for x, v in zip(texts.to_pylist(), chosen.to_pylist(), strict=True)]
         return pa.array(found, pa.list_(pa.int32()))
 
     return pieces(text, F.pmod(F.xxhash64(key), F.lit(variants)).cast("int"))
@@ -142,6 +115,7 @@ def decode(ids: Column, model: bytes) -> Column:
     @arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
         decoder = _decoder(model)
-        return pa.array([None if x is None else decoder.decode(x) for x in rows.to_pylist()], pa.string())
+        # Row by row: a batch's ids as Python numbers would take ten times their size.
+        return pa.array([decoder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in rows], pa.string())
 
     return texts(ids)
