@@ -7,7 +7,8 @@ import pytest
 from tests.helpers import T0, log_df
 
 from volatica import schemas
-from volatica.operators import analytics, ingest
+from volatica.operators import analytics, ingest, moments
+from volatica.plans import publish
 from volatica.session import new_run_dir
 from volatica.sources import logs
 from volatica.sources.keyed_table import KeyedTable
@@ -120,3 +121,33 @@ def test_reports_on_ticks_and_returns(spark):
     risk = {r["id"]: r for r in analytics.daily_return_risk(spark.createDataFrame(scan, kind)).collect()}
     assert risk["A"]["n"] == 2 and risk["A"]["return_volatility"] == pytest.approx(math.log(2) * math.sqrt(2))
     assert risk["A"]["market_beta"] == pytest.approx(2.0) and risk["B"]["market_beta"] == pytest.approx(0.0)
+
+
+def test_histories_append_once_with_rising_seq(spark):
+    target = f"{new_run_dir(spark, 'test-append')}/log"
+    catalog = spark.createDataFrame([(1, T0, {"A": "a"})], schemas.COIN_LISTING)
+    bar = (T0, None, None, None, 1.5, None, None)
+    fetched = lambda *ids: spark.createDataFrame([(i, "A", "USD", T0, "Success", [bar, bar]) for i in ids], schemas.PRICE_HISTORY)
+    earlier = log_df(spark, [(7, "A", "2.0"), (9, "B", "3.0"), (9, "B", "3.0")])
+    seqs = []
+    for ids in ((1,), (1,), (1, 2)):
+        appended = publish.append_history(spark, target, catalog, fetched(*ids), earlier)
+        seqs.append(sorted((r["history_id"], r["seq"]) for r in appended.collect()))
+    assert seqs[0] == seqs[1] == [(1, 10), (1, 11)] and seqs[2] == [*seqs[0], (2, 12), (2, 13)]
+    logged, new = logs.tick_records(earlier, "fail"), logs.tick_records(appended, "fail")
+    found = {r["id"]: tuple(r)[1:4] for r in moments.refreshed_volatility(logged, new).collect()}
+    assert found == {"A": (1, 4, 5), "B": (1, 0, 1)}
+
+
+def test_messages_keep_payloads_and_the_order_of_each_partition(spark):
+    target = f"{new_run_dir(spark, 'test-messages')}/messages"
+    # Malformed payloads, made up for the test.
+    log = log_df(spark, [(i, None if i % 5 == 0 else "K", ["x", "", None][i % 3]) for i in range(50)] + [(3, "K", "x")])
+    messages = publish.log_messages({"a": log, "b": log})
+    publish.send_messages(messages, target)
+    sent = spark.read.parquet(target).selectExpr("*", "_metadata.file_name as file", "_metadata.row_index as at").collect()
+    for topic in ("a", "b"):
+        own = [r for r in sorted(sent, key=lambda r: (r["file"], r["at"])) if r["topic"] == topic]
+        assert [r["seq"] for r in own] == list(range(50))
+        assert [r["value"] for r in own] == [["x", "", None][i % 3] for i in range(50)]
+    assert dict(publish.as_kafka_rows(messages).dtypes) == {"topic": "string", "partition": "int", "key": "binary", "value": "binary"}

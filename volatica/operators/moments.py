@@ -16,6 +16,8 @@ task, so the window is split into chunks of ``seq`` values:
    (Chan, Golub and LeVeque), which keeps ``m2`` stable.
 
 The chunk width bounds the rows one task holds for one group, whatever the skew.
+Only keys with more ticks than that are split, so the small table has about one
+row per key.
 """
 
 from __future__ import annotations
@@ -48,6 +50,18 @@ def volatility(ticks: DataFrame, key: str = "id", price: str = "price") -> DataF
     return ticks.groupBy(key).agg(F.count(p).alias("n"), F.regr_sxx(p, p).alias("volatility"))
 
 
+def refreshed_volatility(logged: DataFrame, appended: DataFrame, key: str = "id", price: str = "price") -> DataFrame:
+    """Each key's volatility over logged and appended ticks: ``(id, logged, appended, n, volatility)``."""
+    p = F.col(price)
+    both = logged.select(key, p, F.lit(False).alias("_new")).unionByName(appended.select(key, p, F.lit(True).alias("_new")))
+    return both.groupBy(key).agg(
+        F.count_if(~F.col("_new")).alias("logged"),
+        F.count_if(F.col("_new")).alias("appended"),
+        F.count(p).alias("n"),
+        F.regr_sxx(p, p).alias("volatility"),
+    )
+
+
 def volatility_power_sums(ticks: DataFrame, key: str = "id", price: str = "price") -> DataFrame:
     """Each key's volatility by ``S2 - S1^2/n`` on plain double sums: ``(id, n, volatility)``.
 
@@ -85,7 +99,11 @@ def _chunked(ticks: DataFrame, key: str, order: str, chunk_span: int) -> DataFra
     of its sides.
     """
     keyed = ticks.filter(F.col(key).isNotNull() & F.col(order).isNotNull())
-    with_chunk = keyed.withColumn("_chunk", _chunk_of(order, chunk_span))
+    # At most one key per ``chunk_span`` ticks is that large, so this list is small enough to broadcast.
+    large = keyed.groupBy(F.col(key).alias("_large")).agg(F.count(F.lit(1)).alias("_rows"))
+    large = F.broadcast(large.filter(F.col("_rows") > chunk_span).select("_large"))
+    chunk = F.when(F.col("_large").isNotNull(), _chunk_of(order, chunk_span)).otherwise(F.lit(0).cast("long"))
+    with_chunk = keyed.join(large, F.col(key) == F.col("_large"), "left").withColumn("_chunk", chunk).drop("_large")
     return with_chunk.repartition(key, "_chunk").dropDuplicates([key, "_chunk", order])
 
 
@@ -95,11 +113,16 @@ def running_moments(
     order: str = "seq",
     price: str = "price",
     chunk_span: int = DEFAULT_CHUNK_SPAN,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Each key's moments after every tick, in ``order``: ``(id, seq, n, price_sum, price_sum_sq, m2)``.
 
     Copies of a tick (same ``order`` value) count once. The row with the highest
     ``order`` of each key equals its ``price_moments`` row.
+
+    ``prior`` continues saved state: one row per key ``(id, n, price_sum,
+    price_sum_sq, m2)`` that stands before all of the key's ticks here. It joins
+    the small chunk table, never the ticks.
     """
     t = _chunked(ticks, key, order, chunk_span)
     p = F.col(price)
@@ -116,6 +139,8 @@ def running_moments(
     )
 
     prefix = _chunk_prefix(t, key, price)
+    if prior is not None:
+        prefix = _after(prior, prefix, key)
     # Every (key, chunk) of the ticks has a prefix row; a left join keeps the
     # tick side free of inferred filters, so both sides share one shuffle.
     joined = local.join(prefix, [key, "_chunk"], "left")
@@ -139,22 +164,8 @@ def running_moments(
     )
 
 
-def continue_running_moments(
-    ticks: DataFrame,
-    prior: DataFrame,
-    key: str = "id",
-    order: str = "seq",
-    price: str = "price",
-    chunk_span: int = DEFAULT_CHUNK_SPAN,
-) -> DataFrame:
-    """Running moments of new ticks, continuing each key's saved state.
-
-    ``prior`` holds one row per key ``(id, n, price_sum, price_sum_sq, m2)``;
-    a key without one starts from zero. Every new tick comes after the saved
-    state; among themselves new ticks are taken in ``order``. Returns
-    ``(id, seq, n, price_sum, price_sum_sq, m2)`` per new tick.
-    """
-    new = running_moments(ticks, key, order, price, chunk_span)
+def _after(prior: DataFrame, prefix: DataFrame, key: str) -> DataFrame:
+    """The chunk prefixes with each key's saved state merged in; a key without one starts from zero."""
     saved = prior.select(
         F.col(key),
         F.col("n").alias("_sn"),
@@ -162,23 +173,22 @@ def continue_running_moments(
         F.col("price_sum_sq").alias("_sss"),
         F.col("m2").alias("_sm2"),
     )
-    j = new.join(saved, key, "left")
-    sn = F.coalesce(F.col("_sn"), F.lit(0))
+    n = F.coalesce(F.col("_sn"), F.lit(0))
     m2 = merged_m2(
-        sn,
+        n,
         F.try_divide(F.col("_ss"), F.col("_sn")),
         F.col("_sm2"),
-        F.col("n"),
-        F.try_divide(F.col("price_sum"), F.col("n")),
-        F.col("m2"),
+        F.col("_pn"),
+        F.try_divide(F.col("_ps"), F.col("_pn")),
+        F.col("_pm2"),
     )
-    return j.select(
+    return prefix.join(saved, key, "left").select(
         key,
-        order,
-        (sn + F.col("n")).alias("n"),
-        (F.coalesce(F.col("_ss"), F.lit(0.0)) + F.col("price_sum")).alias("price_sum"),
-        (F.coalesce(F.col("_sss"), F.lit(0.0)) + F.col("price_sum_sq")).alias("price_sum_sq"),
-        m2.alias("m2"),
+        "_chunk",
+        (n + F.col("_pn")).alias("_pn"),
+        (F.coalesce(F.col("_ss"), F.lit(0.0)) + F.col("_ps")).alias("_ps"),
+        (F.coalesce(F.col("_sss"), F.lit(0.0)) + F.col("_pss")).alias("_pss"),
+        m2.alias("_pm2"),
     )
 
 

@@ -9,13 +9,15 @@ under ``spark.checkpoint.dir`` and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from volatica.operators import analytics, changelog, ingest, moments, quality, serving
+from volatica.plans.publish import append_history, log_messages, send_messages
 from volatica.session import new_run_dir
 from volatica.sources import logs
 from volatica.sources.commit import write_once
 from volatica.sources.keyed_table import KeyedTable
-from volatica.sources.log_sink import input_fingerprint, max_seq, read_written_log, write_log_batch
+from volatica.sources.log_sink import input_fingerprint, read_written_log, write_log_batch
 from volatica.sources.tables import read_table, stream_path, table_path
 from volatica.streaming import event_time, moments_stream, volatility_stream
 from volatica.streaming.runner import StreamConfig
@@ -23,6 +25,10 @@ from volatica.streaming.runner import StreamConfig
 # Fixed clock of the published-record jobs, so that their output is reproducible.
 RECORD_CLOCK = "2025-07-01T00:00:00Z"
 
+# Message topics and the landed logs that were read from them.
+TOPICS = {"coins": "tick_log", "coins-price-info": "moments_log", "coins-volatility": "volatility_log"}
+COMPACTED_TOPICS = ("coins-price-info", "coins-volatility")
+
 
 def _ticks(spark: SparkSession, root: str, **kw) -> DataFrame:
     return logs.tick_records(read_table(spark, root, "tick_log"), on_error="quarantine", **kw)
@@ -66,24 +72,32 @@ def close_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Batch ingest of catalog and USD histories into a new tick log; returns the written records."""
-    target = f"{new_run_dir(spark, 'ingest_ticks')}/tick_log"
-    return _ingest_into(spark, root, target).select("key", "history_id", "bar_index", "value", "seq")
+    run = new_run_dir(spark, "ingest_ticks")
+    return _ingested(spark, root, f"{run}/tick_log").select("key", "history_id", "bar_index", "value", "seq")
 
 
-def _ingest_into(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Ingest into the tick log at ``target`` as the batch of this input; returns the batch's records."""
+def _ingested(spark: SparkSession, root: str, target: str, earlier: DataFrame | None = None) -> DataFrame:
     catalog, history = read_table(spark, root, "coin_listing"), read_table(spark, root, "price_history")
-    batch = input_fingerprint(catalog, history)
-    top = max_seq(spark, target, exclude_batch=batch)
-    records = ingest.ingest_ticks(catalog, history, seq_base=0 if top is None else top + 1)
-    return spark.read.parquet(write_log_batch(records, target, batch))
+    return append_history(spark, target, catalog, history, earlier)
+
+
+def ingest_append_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Append fetched histories to the landed tick log and bring every symbol's volatility up to date.
+
+    The landed files stay as they are; the appended records lie beside them.
+    """
+    run = new_run_dir(spark, "ingest_append_refresh")
+    log = read_table(spark, root, "tick_log")
+    appended = _ingested(spark, root, f"{run}/tick_log", earlier=log)
+    return moments.refreshed_volatility(
+        logs.tick_records(log, on_error="quarantine"), logs.tick_records(appended, on_error="fail", dedupe=False)
+    )
 
 
 def history_volatility_batch(spark: SparkSession, root: str) -> DataFrame:
     """Catalog and USD histories to each symbol's volatility of daily closes, writing the tick log and the result."""
     run = new_run_dir(spark, "history_volatility_batch")
-    _ingest_into(spark, root, f"{run}/tick_log")
-    ticks = logs.tick_records(read_written_log(spark, f"{run}/tick_log"), on_error="fail")
+    ticks = logs.tick_records(_ingested(spark, root, f"{run}/tick_log"), on_error="fail", dedupe=False)
     written = write_once(moments.volatility(ticks), f"{run}/volatility")
     return spark.read.parquet(written).select("id", "n", "volatility")
 
@@ -169,6 +183,19 @@ def volatility_log_write(spark: SparkSession, root: str) -> DataFrame:
     return read_written_log(spark, target).select("key", "seq", "value")
 
 
+def topic_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Send the three landed logs back to their topics, as files; returns the messages sent.
+
+    Compacted topics take no message without a key; those records are set aside in a folder of their own.
+    """
+    run = new_run_dir(spark, "topic_replay")
+    every = log_messages({topic: read_table(spark, root, log) for topic, log in TOPICS.items()})
+    keyless = F.col("key").isNull() & F.col("topic").isin(*COMPACTED_TOPICS)
+    write_once(every.filter(keyless), f"{run}/set_aside")
+    send_messages(every.filter(~keyless), f"{run}/messages")
+    return spark.read.parquet(f"{run}/messages").drop("attempt")
+
+
 # ------------------------------------------------------ moments, volatility
 
 

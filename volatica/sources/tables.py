@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from volatica import schemas
 
+# What one micro-batch reads at most, unless the options say otherwise.
+MICRO_BATCH_BYTES = 64 << 30
+MICRO_BATCH_OFFSETS = 500_000_000
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -54,9 +58,13 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet", options: dict
 def read_log_stream(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read a log as a stream from its earliest record, as ``(seq, log_partition, key, value, ts)``.
 
-    File logs take any ``DataStreamReader`` option, such as ``maxFilesPerTrigger``
-    to bound the size of a micro-batch.
+    Takes any ``DataStreamReader`` option. A micro-batch reads ``MICRO_BATCH_BYTES``
+    of files or ``MICRO_BATCH_OFFSETS`` records of a topic at most, unless an option
+    such as ``maxFilesPerTrigger`` sets another limit.
     """
+    if not any(k.lower().startswith("max") and k.lower().endswith("pertrigger") for k in options or {}):
+        limit = {"maxOffsetsPerTrigger": MICRO_BATCH_OFFSETS} if fmt == "kafka" else {"maxBytesPerTrigger": MICRO_BATCH_BYTES}
+        options = {**(options or {}), **limit}
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("subscribe", path).option("startingOffsets", "earliest")
         for k, v in (options or {}).items():

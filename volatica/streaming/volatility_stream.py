@@ -10,9 +10,9 @@
 * ``end_to_end_stream`` -- tick log to serving table in one query with a single
   running aggregate per symbol.
 
-Sinks write one folder per micro-batch, so a replayed batch rewrites the same
-rows, and ``created`` comes from ``current_timestamp()``, which Spark fixes per
-micro-batch in the offset log, so a replay writes the same text again.
+Sinks write one folder per micro-batch once; a replayed batch that finds its
+folder written adds nothing. ``created`` comes from ``current_timestamp()``, which
+Spark fixes per micro-batch in the offset log, so a replay gives the same text.
 """
 
 from __future__ import annotations
