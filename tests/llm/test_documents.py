@@ -104,6 +104,14 @@ def test_recurring_lines_go_and_copies_stay_whole(spark):
     assert all(found[i] == t for i, t, _ in copies) and found[40] is None and found[41] == ""
 
 
+def test_long_passages_go_from_two_documents_but_not_from_copies(spark):
+    passage, other = prose(55, 70), prose(55, 71)
+    own = [prose(90, i) for i in range(60, 63)]
+    rows = [(1, f"{own[0]}\n{passage}", "en"), (2, f"{passage}\n{own[1]}", "en"), (3, f"{own[2]}\n{other}", "en"), (4, f"{own[2]}\n{other}\nend", "en")]
+    found = {r["doc_id"]: r["text"] for r in without_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: own[0], 2: own[1], 3: rows[2][1], 4: rows[3][1]}
+
+
 def test_pieces_cover_every_token_once(docs):
     import tokenizers
 

@@ -2,8 +2,8 @@
 
 The tree sends a line down by its number of words, then by its first words, in which every word that holds a
 digit counts as the field ``<*>``. Lines that reach the same leaf are one template: what differs between them,
-further on or in fields, is variable. Templates that recur in many documents (notices, menus, shared passages)
-are dropped from all of them.
+further on or in fields, is variable. Templates that recur in many documents (notices, menus) are dropped from
+all of them. A line of many words never recurs by chance, so such a passage goes if even two documents share it.
 """
 
 from __future__ import annotations
@@ -31,31 +31,47 @@ def words(line: Column) -> Column:
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 4, depth: int = DEPTH) -> DataFrame:
-    """``doc_id, templates``: the templates of each document that at least ``min_docs`` documents have.
+    """``doc_id, shared, often``: the templates of each document that two, and at least ``min_docs``, documents have.
 
     Lines of fewer than ``min_words`` words belong to no template: they recur by chance.
     """
     lines = F.filter(F.transform(F.split("text", "\n"), F.trim), lambda x: words(x) >= min_words)
     templates = F.array_distinct(F.transform(lines, lambda x: template(x, depth)))
     rows = materialize(docs.where("text is not null").select("doc_id", F.explode(templates).alias("template")), "line_templates")
-    often = rows.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
-    return rows.join(often, "template", "left_semi").groupBy("doc_id").agg(F.collect_set("template").alias("templates"))
+    counts = rows.groupBy("template").agg(F.count("*").alias("n")).where("n >= 2")
+    often = F.collect_set(F.when(F.col("n") >= min_docs, F.col("template")))
+    return rows.join(counts, "template").groupBy("doc_id").agg(F.collect_set("template").alias("shared"), often.alias("often"))
 
 
-def without_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 4, most: float = 0.5, depth: int = DEPTH) -> DataFrame:
+def without_recurring_lines(
+    docs: DataFrame, min_docs: int = 5, min_words: int = 4, passage_words: int = 50, most: float = 0.5, depth: int = DEPTH
+) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; ``n_chars``, if there, follows.
 
-    A document that would lose more than the share ``most`` of its characters stays whole: it is a copy of
-    other documents rather than a page with notices, and is left to de-duplication of whole documents.
-    Null and empty texts stay as they are. ``docs`` may have any other columns.
+    A line goes if its template is in ``min_docs`` documents, or in two and it has ``passage_words`` words.
+    A document that shares more than the part ``most`` of its characters is a copy of others rather than a page
+    with notices: it keeps its passages, and if notices are more than that part of it, it stays whole. Copies
+    are left to de-duplication of whole documents. Null and empty texts stay as they are. ``docs`` may have any
+    other columns.
     """
-    found = recurring_lines(docs.select("doc_id", "text"), min_docs, min_words, depth).select(F.col("doc_id").alias("_template_doc"), F.col("templates").alias("_templates"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~(let(F.trim(x), lambda t: (words(t) >= min_words) & F.array_contains("_templates", template(t, depth))))), "\n")
+    found = recurring_lines(docs.select("doc_id", "text"), min_docs, min_words, depth)
+    found = found.select(F.col("doc_id").alias("_template_doc"), F.col("shared").alias("_shared"), F.col("often").alias("_often"))
+
+    def placed(line: Column) -> Column:
+        of = lambda t: F.struct(line.alias("line"), words(t).alias("words"), F.when(words(t) >= min_words, template(t, depth)).otherwise(0).alias("template"))
+        return let(F.trim(line), of)
+
+    def cleaned(lines: Column) -> Column:
+        without = lambda goes: F.array_join(F.transform(F.filter(lines, lambda x: ~goes(x)), lambda x: x["line"]), "\n")
+        enough = lambda text: F.char_length(text) >= (1 - most) * F.char_length("text")
+        often = lambda x: F.array_contains("_often", x["template"])
+        shared = lambda x: F.array_contains("_shared", x["template"])
+        notices_gone = let(without(often), lambda x: F.when(enough(x), x).otherwise(F.col("text")))
+        return F.when(enough(without(shared)), without(lambda x: often(x) | (shared(x) & (x["words"] >= passage_words)))).otherwise(notices_gone)
+
     joined = docs.join(found, F.col("doc_id") == F.col("_template_doc"), "left")
-    text = F.when(F.col("_templates").isNull(), F.col("text")).otherwise(
-        let(kept, lambda x: F.when(F.char_length(x) >= (1 - most) * F.char_length("text"), x).otherwise(F.col("text")))
-    )
+    text = F.when(F.col("_shared").isNull(), F.col("text")).otherwise(let(F.transform(F.split("text", "\n"), placed), cleaned))
     joined = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_templates").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
+        joined = joined.withColumn("n_chars", F.when(F.col("_shared").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
     return joined.select(*docs.columns)
