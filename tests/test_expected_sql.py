@@ -9,6 +9,8 @@ from volatica.plans.expected_sql import JOB_SQL
 
 # Key columns of each job's rows.
 KEYS = {
+    "ingest_append_refresh": ["id"],
+    "topic_replay": ["topic", "seq"],
     "symbol_universe": ["id"],
     "daily_history_scan": ["history_id"],
     "close_ticks": ["history_id", "bar_index"],

@@ -156,6 +156,17 @@ FROM ticks GROUP BY id"""
 VOLATILITY = f"""WITH {TICK_RECORDS}
 SELECT id, count(*) AS n, {M2} AS volatility FROM ticks GROUP BY id"""
 
+INGEST_APPEND_REFRESH = f"""WITH {TICK_RECORDS}, {CATALOG},
+every AS (SELECT id, price, 0 AS new FROM ticks UNION ALL SELECT id, price, 1 FROM closes)
+SELECT id, count(*) FILTER (new = 0) AS logged, count(*) FILTER (new = 1) AS appended, count(*) AS n,
+  {M2} AS volatility
+FROM every GROUP BY id"""
+
+_MESSAGES = "SELECT DISTINCT '{}' AS topic, seq, log_partition AS partition, key, value FROM {}"
+TOPIC_REPLAY = f"""{_MESSAGES.format("coins", "tick_log")}
+UNION ALL {_MESSAGES.format("coins-price-info", "moments_log")} WHERE key IS NOT NULL
+UNION ALL {_MESSAGES.format("coins-volatility", "volatility_log")} WHERE key IS NOT NULL"""
+
 VOLATILITY_POWER_SUMS = f"""WITH {TICK_RECORDS}
 SELECT id, count(*) AS n, sum(price * price) - sum(price) * sum(price) / count(*) AS volatility
 FROM ticks GROUP BY id"""
@@ -301,6 +312,8 @@ UNION ALL {_log_quality("volatility_log")}"""
 
 # Job name -> expected-result SQL.
 JOB_SQL = {
+    "ingest_append_refresh": INGEST_APPEND_REFRESH,
+    "topic_replay": TOPIC_REPLAY,
     "symbol_universe": SYMBOL_UNIVERSE,
     "daily_history_scan": DAILY_HISTORY_SCAN,
     "close_ticks": CLOSE_TICKS,
