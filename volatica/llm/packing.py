@@ -79,6 +79,13 @@ def token_ids(text: Column, ranks: bytes) -> Column:
     return encode(text)
 
 
+def distinct_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of a non-empty document in rising order, and how often each occurs."""
+    ids = np.sort(ids, kind="stable")  # a radix sort for 16-bit numbers
+    edges = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]]))
+    return ids[edges[:-1]], edges[1:] - edges[:-1]
+
+
 def document_frequencies(tokens: DataFrame) -> np.ndarray:
     """In how many documents each id occurs, over all documents: one number per entry of the vocabulary."""
 
@@ -86,7 +93,7 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                total[np.unique(np.frombuffer(ids.as_buffer(), np.uint16))] += 1
+                total[distinct_ids(np.frombuffer(ids.as_buffer(), np.uint16))[0]] += 1
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(total[found], pa.int64())], names=["id", "n"])
 
@@ -105,9 +112,7 @@ class Index:
         terms, weights = [], []
         self.top: list[np.ndarray] = []
         for ids in docs:
-            ids = np.sort(ids)
-            first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-            own, tf = ids[first], np.diff(np.append(first, len(ids)))
+            own, tf = distinct_ids(ids)
             weight = idf[own] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * len(ids) / mean))
             terms.append(own)
             weights.append(weight.astype(np.float32))
