@@ -2,7 +2,6 @@
 
 import math
 
-
 from tests.helpers import log_df
 from volatica.operators import changelog, moments
 from volatica.session import new_run_dir
@@ -35,7 +34,13 @@ MOMENTS = [
     ('{"count":0,"sum":0,"sumOfSquares":0}', None),
     ('{"count":-1,"sum":1.0,"sumOfSquares":1.0}', None),
     ('{"count":"2","sum":3.0,"sumOfSquares":5.0}', None),
-    ('{"count":2,"sum":"NaN","sumOfSquares":5.0}', None),
+    ('{"count":2,"sum":"-Infinity","sumOfSquares":"Infinity"}', (2, float("-inf"), float("inf"))),
+    ('{"count":2,"sum":"nan","sumOfSquares":5.0}', None),
+    ('{"count":2,"sum":" NaN","sumOfSquares":5.0}', None),
+    ('{"count":2,"sum":"+Infinity","sumOfSquares":5.0}', None),
+    ('{"count":2,"sum":NaN,"sumOfSquares":5.0}', None),
+    ('{"count":2,"sum":3.0,"sumOfSquares":-Infinity}', None),
+    ('{"count":"NaN","sum":3.0,"sumOfSquares":5.0}', None),
     ('{"count":2,"sum":null,"sumOfSquares":5.0}', None),
     ("null", None),
     ("[1,2,3]", None),
@@ -64,9 +69,11 @@ def test_volatility_payloads(spark):
         (4, "E", '{"volatility":1.0,"id":"E"}'),
         (5, "F", '{"volatility":1.0,"id":null,"created":"1"}'),
         (6, "G", "not json"),
+        (7, "H", '{"volatility":"Infinity","id":"H","created":"1"}'),
+        (8, "I", '{"volatility":Infinity,"id":"I","created":"1"}'),
     ]
     got = {r["seq"]: (r["key"], r["id"], r["volatility"], r["created"]) for r in logs.volatility_records(log_df(spark, rows), "drop").collect()}
-    assert got == {0: ("A", "A", 0.5, "1704067200000"), 1: ("B", "b", -1e-9, None), 2: (None, "C", 1.0, "x")}
+    assert got == {0: ("A", "A", 0.5, "1704067200000"), 1: ("B", "b", -1e-9, None), 2: (None, "C", 1.0, "x"), 7: ("H", "H", float("inf"), "1")}
 
 
 def test_moments_changelog_round_trip_and_idempotent_append(spark):
@@ -83,8 +90,7 @@ def test_moments_changelog_round_trip_and_idempotent_append(spark):
     texts = {r["seq"]: r["value"] for r in written.filter("key = 'A'").collect()}
     assert texts[1] == '{"count":1,"sum":22847.18,"sumOfSquares":5.219936339524E8}'
     assert texts[3].startswith('{"count":3,"sum":"NaN"')
-    # NaN sums are JSON strings, which a strict reader sets aside.
-    assert ("A", 3) not in back
+    assert math.isnan(back[("A", 3)]["price_sum"]) and math.isnan(back[("A", 4)]["price_sum_sq"])
 
 
 def test_volatility_changelog_text(spark):

@@ -19,6 +19,10 @@ ASCII_WHITESPACE = " \t\n\x0b\f\r"
 PRICE_TEXT = r"^(?:[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(?:inity)?))\z"
 
 
+# JSON has no number for these, so they are published as strings.
+NON_FINITE = ("NaN", "Infinity", "-Infinity")
+
+
 def _price_core(value: Column) -> Column:
     return F.trim(value, F.lit(ASCII_WHITESPACE))
 
@@ -57,8 +61,11 @@ def _kind(node: Column) -> Column:
     return F.schema_of_variant(node)
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+def _is_number(doc: Column, path: str) -> Column:
+    """True for a JSON number and for a JSON string that names a non-finite one, as published logs write it."""
+    kind = _kind(_node(doc, path))
+    named = F.try_variant_get(doc, path, "string").isin(*NON_FINITE)
+    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL") | ((kind == "STRING") & named)
 
 
 def with_json_doc(df: DataFrame, value: str = "value", alias: str = "_doc") -> DataFrame:
@@ -83,15 +90,15 @@ def moments_fields(doc: Column) -> Column:
 
     ``ok`` is true when the document is a JSON object whose ``count`` is an
     integer JSON number of at least 1 and whose ``sum`` and ``sumOfSquares``
-    are non-null JSON numbers. Field order, white space and extra fields are
-    free; numbers written as JSON strings are not numbers.
+    are JSON numbers or the strings ``NON_FINITE``. Field order, white space and
+    extra fields are free; other JSON strings are not numbers.
     """
     n = F.try_variant_get(doc, "$.count", "bigint")
     ok = (
         (_kind(_node(doc, "$.count")) == "BIGINT")
         & (n >= 1)
-        & _is_number(_kind(_node(doc, "$.sum")))
-        & _is_number(_kind(_node(doc, "$.sumOfSquares")))
+        & _is_number(doc, "$.sum")
+        & _is_number(doc, "$.sumOfSquares")
     )
     return F.struct(
         F.coalesce(ok, F.lit(False)).alias("ok"),
@@ -105,13 +112,13 @@ def volatility_fields(doc: Column) -> Column:
     """Struct ``(ok, id, volatility, created)`` from a parsed ``{"volatility", "id", "created"}``.
 
     ``ok`` is true when the document is a JSON object with ``id`` a JSON
-    string, ``volatility`` a non-null JSON number, and a ``created`` field that
-    is a JSON string or JSON null. Other fields are ignored.
+    string, ``volatility`` a JSON number or one of ``NON_FINITE``, and a
+    ``created`` field that is a JSON string or JSON null. Other fields are ignored.
     """
     created = _node(doc, "$.created")
     ok = (
         (_kind(_node(doc, "$.id")) == "STRING")
-        & _is_number(_kind(_node(doc, "$.volatility")))
+        & _is_number(doc, "$.volatility")
         & created.isNotNull()
         & _kind(created).isin("STRING", "VOID")
     )

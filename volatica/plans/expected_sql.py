@@ -43,15 +43,19 @@ moments_parsed AS (
   SELECT seq, key, value, doc,
     coalesce(json_type(doc, '$.count') IN ('BIGINT', 'UBIGINT')
       AND TRY_CAST(json_extract(doc, '$.count') AS BIGINT) >= 1
-      AND json_type(doc, '$.sum') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
-      AND json_type(doc, '$.sumOfSquares') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'), false) AS ok
+      AND (json_type(doc, '$.sum') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+        OR json_type(doc, '$.sum') = 'VARCHAR'
+          AND json_extract_string(doc, '$.sum') IN ('NaN', 'Infinity', '-Infinity'))
+      AND (json_type(doc, '$.sumOfSquares') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+        OR json_type(doc, '$.sumOfSquares') = 'VARCHAR'
+          AND json_extract_string(doc, '$.sumOfSquares') IN ('NaN', 'Infinity', '-Infinity')), false) AS ok
   FROM moments_rows
 ),
 snapshots AS (
   SELECT key AS id, seq,
     CAST(json_extract(good, '$.count') AS BIGINT) AS n,
-    CAST(json_extract(good, '$.sum') AS DOUBLE) AS price_sum,
-    CAST(json_extract(good, '$.sumOfSquares') AS DOUBLE) AS price_sum_sq
+    CAST(json_extract_string(good, '$.sum') AS DOUBLE) AS price_sum,
+    CAST(json_extract_string(good, '$.sumOfSquares') AS DOUBLE) AS price_sum_sq
   FROM (SELECT key, seq, CASE WHEN ok THEN doc END AS good FROM moments_parsed)
   WHERE key IS NOT NULL AND good IS NOT NULL
 ),
@@ -71,13 +75,15 @@ volatility_rows AS (
 volatility_parsed AS (
   SELECT seq, key, value, doc,
     coalesce(json_type(doc, '$.id') = 'VARCHAR'
-      AND json_type(doc, '$.volatility') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+      AND (json_type(doc, '$.volatility') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+        OR json_type(doc, '$.volatility') = 'VARCHAR'
+          AND json_extract_string(doc, '$.volatility') IN ('NaN', 'Infinity', '-Infinity'))
       AND json_type(doc, '$.created') IN ('VARCHAR', 'NULL'), false) AS ok
   FROM volatility_rows
 ),
 results AS (
   SELECT seq, key, json_extract_string(good, '$.id') AS id,
-    CAST(json_extract(good, '$.volatility') AS DOUBLE) AS volatility,
+    CAST(json_extract_string(good, '$.volatility') AS DOUBLE) AS volatility,
     json_extract_string(good, '$.created') AS created
   FROM (SELECT seq, key, CASE WHEN ok THEN doc END AS good FROM volatility_parsed)
   WHERE good IS NOT NULL
