@@ -15,6 +15,7 @@ TABLES = (
     "tick_log",
     "moments_log",
     "volatility_log",
+    "tick_landings",
     "serving_coins",
     "count_probes",
 )

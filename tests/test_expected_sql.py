@@ -26,6 +26,7 @@ KEYS = {
     "volatility_record": ["id"],
     "running_moments": ["seq"],
     "running_volatility": ["seq"],
+    "live_chain_job": ["id", "n"],
     "stream_moments": ["id"],
     "stream_running_moments": ["seq"],
     "stream_running_volatility": ["seq"],
@@ -52,7 +53,7 @@ KEYS = {
 
 # Power-sum volatilities lose precision at high price levels; both engines sum
 # in a different order, so compare them relative to the sum of squares.
-LOOSE = {"volatility_power_sums": 1e-6, "moments_state_merge": 1e-6}
+LOOSE = {"volatility_power_sums": 1e-6, "live_chain_job": 1e-6, "moments_state_merge": 1e-6}
 
 
 def test_every_expected_query_has_keys():

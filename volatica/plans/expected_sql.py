@@ -188,6 +188,16 @@ SELECT id, seq,
 FROM ticks
 WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+# Each landing's ticks follow those of the landings before it.
+LIVE_CHAIN = f"""WITH {TICK_RECORDS.replace("FROM tick_log", "FROM tick_landings")},
+landed AS (SELECT DISTINCT seq, landing FROM tick_landings),
+running AS (
+  SELECT id, count(*) OVER w AS n, sum(price) OVER w AS price_sum, sum(price * price) OVER w AS price_sum_sq
+  FROM ticks JOIN landed USING (seq)
+  WINDOW w AS (PARTITION BY id ORDER BY landing, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT id, n, price_sum, price_sum_sq, price_sum_sq - price_sum * price_sum / n AS volatility FROM running"""
+
 RUNNING_VOLATILITY = f"""WITH {TICK_RECORDS}
 SELECT id, seq, count(*) OVER w AS n, {M2_RUNNING} AS volatility
 FROM ticks
@@ -335,6 +345,7 @@ JOB_SQL = {
     "volatility_record": VOLATILITY_RECORD,
     "running_moments": RUNNING_MOMENTS,
     "running_volatility": RUNNING_VOLATILITY,
+    "live_chain_job": LIVE_CHAIN,
     "stream_moments": PRICE_MOMENTS,
     "stream_running_moments": RUNNING_MOMENTS,
     "stream_running_volatility": RUNNING_VOLATILITY,

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volatica.operators import analytics, changelog, ingest, moments, quality, serving
-from volatica.plans.publish import append_history, log_messages, send_messages
+from volatica.plans.publish import append_history, deliver, log_messages, send_messages
 from volatica.session import new_run_dir
 from volatica.sources import logs
 from volatica.sources.commit import write_once
 from volatica.sources.keyed_table import KeyedTable
 from volatica.sources.log_sink import input_fingerprint, read_written_log, write_log_batch
 from volatica.sources.tables import read_table, stream_path, table_path
-from volatica.streaming import event_time, moments_stream, volatility_stream
+from volatica.streaming import event_time, live_chain, moments_stream, volatility_stream
 from volatica.streaming.runner import StreamConfig
 
 # Fixed clock of the published-record jobs, so that their output is reproducible.
@@ -367,6 +367,27 @@ def end_to_end_stream(spark: SparkSession, root: str) -> DataFrame:
     return volatility_stream.end_to_end_stream(spark, cfg, run, read_table(spark, root, "serving_coins"))
 
 
+def live_chain_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both stages and the mirror running together while the landings of a tick log arrive, a micro-batch for each.
+
+    Returns every published result with the moments behind it.
+    """
+    run = new_run_dir(spark, "live_chain_job")
+    cfg = StreamConfig(
+        source=f"{run}/ticks/*",
+        checkpoint=f"{run}/checkpoints",
+        source_options={"maxFilesPerTrigger": str(2**31 - 1)},  # a landing is never cut
+        trigger={"processingTime": "0 seconds"},
+    )
+    programs = live_chain.start_live_chain(spark, cfg, run, read_table(spark, root, "serving_coins"))
+    try:
+        for _ in deliver(read_table(spark, root, "tick_landings"), f"{run}/ticks"):
+            programs[0].processAllAvailable()
+    finally:
+        live_chain.finish(programs)
+    return live_chain.live_results(spark, run)
+
+
 def serving_mirror(spark: SparkSession, root: str) -> DataFrame:
     """Stream the volatility log into a mirror table keyed by payload id; returns the mirror."""
     run = new_run_dir(spark, "serving_mirror")

@@ -55,6 +55,8 @@ SERVING = T.StructType(
     ]
 )
 
+LANDINGS = T.StructType([*LOG.fields, T.StructField("landing", T.IntegerType())])
+
 COUNT_PROBES = T.StructType(
     [
         T.StructField("probe_id", T.LongType()),
@@ -68,6 +70,7 @@ TABLES = {
     "tick_log": LOG,
     "moments_log": LOG,
     "volatility_log": LOG,
+    "tick_landings": LANDINGS,
     "serving_coins": SERVING,
     "count_probes": COUNT_PROBES,
 }
