@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from volatica.llm import pieces
 from volatica.llm.language import identify, learn_profiles
-from volatica.llm.licenses import scan_licenses
+from volatica.llm.licenses import scan_licenses, signature_rules
 from volatica.llm.line_templates import without_recurring_lines
 from volatica.llm.near_duplicates import near_duplicates
 from volatica.llm.packing import pack
@@ -93,6 +93,50 @@ def test_license_phrases_and_overlapping_signatures(spark):
     assert found[0]["labels"] == "" and found[0]["score"] == 0.0
 
 
+def examples(parts, choice):
+    """A text that a parsed pattern matches, with line ends as white space; ``choice`` picks alternatives."""
+    out = ""
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                out += chr(value)
+            case "IN":
+                picked = choice([v for k, v in value if str(k) in ("LITERAL", "RANGE", "CATEGORY")])
+                out += chr(picked) if isinstance(picked, int) and not str(picked).startswith("CATEGORY") else chr(picked[0]) if isinstance(picked, tuple) else "\n"
+            case "MAX_REPEAT":
+                out += "".join(examples(value[2], choice) for _ in range(choice([value[0], min(value[1], max(value[0], 1))])))
+            case "SUBPATTERN":
+                out += examples(value[3], choice)
+            case "BRANCH":
+                out += examples(choice(value[1]), choice)
+    return out
+
+
+def test_every_match_of_a_license_rule_holds_its_keyword():
+    for rule in signature_rules():
+        parsed = re._parser.parse(rule["pattern"])
+        for seed in range(30):
+            text = examples(parsed, random.Random(seed).choice)
+            assert re.search(rule["pattern"], text) and rule["keyword"] in text, (rule, text)
+
+
+def test_license_notices_are_found_anywhere_in_the_text(spark):
+    # Made-up notices.
+    texts = {
+        "Released under Apache 2.0": "apache-2.0",
+        "Creative Commons Attribution 4.0": "cc-by-4.0",
+        "WTFPL": "wtfpl",
+        "under the Mozilla Public\nLicense 2.0": "mpl-2.0",
+        "GNU Lesser General\nPublic License 3": "gpl,lgpl-3.0",
+        "Expat license": "mit",
+        "served by Apache 2.4": "",
+        "Copyright 2001 me\n" * 20_000: "copyright",
+    }
+    found = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)).collect()}
+    assert [found[i]["labels"] for i in range(len(texts))] == list(texts.values())
+    assert [(x["start"], x["stop"]) for x in found[7]["detections"][:2]] == [(0, 14), (18, 32)] and len(found[7]["detections"]) == 20_000
+
+
 def test_recurring_lines_go_and_copies_stay_whole(spark):
     notice = "Copyright {} by the example company of nowhere, all of it"
     own = [prose(60, i) for i in range(8)]
