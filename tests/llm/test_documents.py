@@ -66,6 +66,24 @@ def test_components_equal_those_of_all_pairs(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_within_a_large_group_of_edited_copies_are_all_found(spark):
+    # Made-up copies with three words changed each: few pairs are similar enough, most only nearly so.
+    random.seed(4)
+    texts = []
+    for i in range(300):
+        words = [f"w{j}" for j in range(150)]
+        for j in random.sample(range(2, 148), 3):
+            words[j] = f"e{i}x{j}"
+        texts.append(words)
+    sets = [{tuple(w[j : j + 3]) for j in range(len(w) - 2)} for w in texts]
+    links = [(a, b) for b in range(300) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    at = list(range(300))
+    for a, b in links:
+        at = [min(at[a], at[b]) if x in (at[a], at[b]) else x for x in at]
+    found = near_duplicates(spark.createDataFrame([(i, " ".join(w), "en") for i, w in enumerate(texts)], SCHEMA), width=3, percent=85)
+    assert len(links) > 50 and {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(at))
+
+
 def test_text_counts_equal_a_plain_count(docs):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     for r in judge(docs).collect():

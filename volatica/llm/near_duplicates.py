@@ -8,6 +8,8 @@
    each to the bucket's centre, never all pairs.
 4. Each link is confirmed on the full shingle sets, and confirmed links join classes into components.
    Buckets that still hold several components get another centre, until a round joins nothing more.
+5. Among the members of buckets that are still split, every pair of different components that can reach the
+   similarity is found by its rarest shingles and confirmed as well.
 """
 
 from __future__ import annotations
@@ -167,6 +169,32 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
             return links.select(F.col("u").alias("id"), F.col("v").alias("component"))
 
 
+def possible_links(members: DataFrame, sets: DataFrame, percent: int, block: int = 1000) -> DataFrame:
+    """``a, b``: a superset of the pairs of ``members(id, component)`` that reach the similarity across components.
+
+    Order all shingles, those of a single component first, then by how many sets hold them. Similar sets agree
+    in so many shingles that the first common one comes early in both, so only these first ones are joined.
+    """
+    rows = members.join(sets, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = rows.groupBy("shingle").agg(F.count("*").alias("held"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+    own = F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("own")
+    listed = rows.join(held, "shingle").groupBy("id", "component", "n").agg(own)
+    first = F.size("own") + 1 - F.ceil(F.col("n") * percent / 100).cast("int")
+    listed = listed.withColumn("first", first).where("first > 0")
+    early = listed.select("id", "component", "n", F.size("own").alias("size"), F.posexplode(F.slice("own", 1, F.col("first"))).alias("at", "x"))
+    early = materialize(early.select("id", "component", "n", (F.col("size") - F.col("at")).alias("rest"), "x.shingle"), "near_duplicate_early")
+    # Of two different components one isn't the shingle's most frequent. Frequent shingles are joined block by block.
+    often = early.groupBy("shingle").agg(F.mode("component").alias("main"), F.count("*").alias("held"), F.count_distinct("component").alias("kinds")).where("kinds > 1")
+    blocks = F.ceil(F.col("held") / block).cast("int")
+    early = early.join(often.select("shingle", "main", blocks.alias("blocks")), "shingle")
+    mine, every = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    x = early.where("component != main").select("shingle", mine.alias("i"), every.alias("j"), F.struct("id", "component", "n", "rest").alias("x"))
+    y = early.select("shingle", every.alias("i"), mine.alias("j"), F.struct("id", "component", "n", "rest").alias("y"))
+    enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n"))
+    pairs = x.join(y, ["shingle", "i", "j"]).where((F.col("x.component") != F.col("y.component")) & enough)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Component of each document under links of at least ``percent`` similarity of their word shingles.
 
@@ -208,6 +236,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
             break
         found = found.unionByName(more)
         joined = components(found)
+    rest = left.select(F.col("rep").alias("id"), "component").distinct()
+    more = materialize(confirmed(possible_links(rest, sets, percent), sets, percent), "near_duplicate_links")
+    if more.take(1):
+        joined = components(found.unionByName(more))
     reps = rows.join(classes.select("set_key", "rep"), "set_key", "left")
     joined = joined.withColumnRenamed("id", "rep")
     component = F.coalesce("component", "rep", "id")
