@@ -166,6 +166,14 @@ def test_recurring_lines_go_and_copies_stay_whole(spark):
     assert all(found[i] == t for i, t, _ in copies) and found[40] is None and found[41] == ""
 
 
+def test_lines_that_differ_after_the_same_opening_stay(spark):
+    opening = "the house by the river was built when"
+    rows = [(i, f"{opening} {prose(50, 200 + i)}\n{prose(90, 300 + i)}", "en") for i in range(6)]
+    notices = [(10 + i, f"{prose(60, 400 + i)}\n{opening} the old bridge of stone fell in {1900 + i} they say", "en") for i in range(6)]
+    found = {r["doc_id"]: r["text"] for r in without_recurring_lines(spark.createDataFrame(rows + notices, SCHEMA)).collect()}
+    assert found == {i: t for i, t, _ in rows} | {i: t.split("\n")[0] for i, t, _ in notices}
+
+
 def test_long_passages_go_from_two_documents_but_not_from_copies(spark):
     passage, other = prose(55, 70), prose(55, 71)
     own = [prose(90, i) for i in range(60, 63)]

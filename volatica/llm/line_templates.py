@@ -1,8 +1,8 @@
 """Line de-duplication with a fixed-depth tree of line templates.
 
 The tree sends a line down by its number of words, then by its first words, in which every word that holds a
-digit counts as the field ``<*>``. Lines that reach the same leaf are one template: what differs between them,
-further on or in fields, is variable. Templates that recur in many documents (notices, menus) are dropped from
+digit counts as the field ``<*>``. Lines that reach the same leaf are one template if their further words agree
+too, fields again apart. Templates that recur in many documents (notices, menus) are dropped from
 all of them. A line of many words never recurs by chance, so such a passage goes if even two documents share it.
 """
 
@@ -19,10 +19,11 @@ FIELD_WORD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
 
 
 def template(line: Column, depth: int = DEPTH) -> Column:
-    """Hash of the leaf that a line reaches: its number of blank-separated words and the first ``depth`` of them."""
+    """Hash of the leaf that a line reaches, its number of blank-separated words and first ``depth`` ones, and of the rest."""
     first = F.substring_index(line, " ", depth)
-    fields = F.when(first.rlike("[0-9]"), F.regexp_replace(first, FIELD_WORD, "<*>")).otherwise(first)
-    return F.xxhash64(words(line), fields)
+    rest = F.substr(line, F.char_length(first) + 1)
+    fields = lambda part: F.when(part.rlike("[0-9]"), F.regexp_replace(part, FIELD_WORD, "<*>")).otherwise(part)
+    return F.xxhash64(words(line), fields(first), fields(rest))
 
 
 def words(line: Column) -> Column:
