@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volatica.llm import pieces
+from volatica.llm.best_fit import pack_best_fit, token_pieces
 from volatica.llm.common import fold
 from volatica.llm.language import identify, learn_profiles
+from volatica.llm.lexical_search import best_documents
 from volatica.llm.licenses import scan_licenses
 from volatica.llm.line_templates import without_recurring_lines
 from volatica.llm.near_duplicates import near_duplicates
@@ -17,6 +19,7 @@ from volatica.llm.neighbours import nearest_neighbours
 from volatica.llm.packing import pack
 from volatica.llm.quality_model import learn_quality, quality_score
 from volatica.llm.quality_rules import judge
+from volatica.llm.runs import longest_run, with_periodic_runs
 from volatica.llm.url_filter import UrlRule, filter_urls
 
 #: Verdicts for whole domains and sections of sites; the longest rule that fits a URL wins.
@@ -93,3 +96,31 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, related documents together."""
     return pack(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text."""
+    found = with_periodic_runs(docs.select("doc_id", "text"))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    longest = found.withColumn("longest", longest_run(F.col("runs")))
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def fewest_sequences(spark: SparkSession, tables_dir: str, window: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into as few sequences as possible; only those longer than a sequence are cut."""
+    docs = table(spark, tables_dir, "documents")
+    cut = F.inline(token_pieces(F.col("text"), vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir), window))
+    cut_docs = docs.select("doc_id", cut).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_best_fit(cut_docs, window)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
