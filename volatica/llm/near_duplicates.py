@@ -5,9 +5,11 @@
    keeps the chance that two bins agree equal to the similarity (optimal densification).
 2. Documents with equal sets form one class, of which only one goes on.
 3. Classes that agree in all bins of a band share a bucket. A bucket with m members gives m - 1 links, from
-   each to the bucket's centre, never all pairs.
+   each to the bucket's centre, never all pairs. Bands are wide, so that texts with little in common hardly ever
+   meet; a pair of 80 % similarity agrees in none of them about once in 200,000 times.
 4. Each link is confirmed on the full shingle sets, and confirmed links join classes into components.
-   Buckets that still hold several components get another centre, until a round joins nothing more.
+   Buckets that still hold several components get another centre, until a round joins nothing more. A round
+   goes on with the components of the one before and with the buckets that are still split.
 5. Among the members of buckets that are still split, every pair of different components that can reach the
    similarity is found by its rarest shingles and confirmed as well.
 """
@@ -25,7 +27,7 @@ from pyspark.sql.functions import arrow_udf
 
 from volatica.llm.common import materialize
 
-BANDS, BAND_BINS = 24, 4
+BANDS, BAND_BINS = 40, 6
 BINS = BANDS * BAND_BINS
 #: Bytes of text hashed at once.
 CHUNK = 1 << 20
@@ -141,20 +143,29 @@ def shingles(text: Column, width: int) -> Column:
 
 
 def confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``links(a, b)`` whose full sets reach the similarity: 100 * intersection >= percent * union."""
+    """The components ``ca, cb`` of those ``links(a, b, ca, cb)`` whose full sets reach the similarity."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
-    return links.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
+    alike = links.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("sa") + F.size("sb") - both))
+    return alike.select("ca", "cb").distinct()
+
+
+def links_between(x: Column, y: Column) -> list[Column]:
+    """Columns ``a, b, ca, cb`` of a link between two members ``struct<id, component, ...>``, the smaller id first."""
+    ends = [F.struct(m["id"].alias("id"), m["component"].alias("component")) for m in (x, y)]
+    a, b = F.least(*ends), F.greatest(*ends)
+    return [a["id"].alias("a"), b["id"].alias("b"), a["component"].alias("ca"), b["component"].alias("cb")]
 
 
 def components(links: DataFrame, name: str = "components") -> DataFrame:
-    """``(id, component)`` of every linked id, ``component`` being the smallest id reachable.
+    """``(id, component)`` of every id of ``links(a, b)`` but the smallest ones reachable, which are the components.
 
     Alternates two steps until nothing changes: larger neighbours of a node link to its smallest neighbour,
     then smaller ones do. Each round at least about halves the distances; no group is gathered in one task.
     """
     links = materialize(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), name)
+    seen = None
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -162,15 +173,15 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         joined = large.join(least, "u")
         small = joined.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")).select("e.*").where("u != v").distinct()
-        new = materialize(small, name)
-        same = new.count() == links.count() and not new.join(links, ["u", "v"], "left_anti").take(1)
-        links = new
-        if same:
+        links = materialize(small, name)
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
+        if now == seen or not now[0]:
             return links.select(F.col("u").alias("id"), F.col("v").alias("component"))
+        seen = now
 
 
 def possible_links(members: DataFrame, sets: DataFrame, percent: int, block: int = 1000) -> DataFrame:
-    """``a, b``: a superset of the pairs of ``members(id, component)`` that reach the similarity across components.
+    """Links ``a, b, ca, cb``: a superset of the pairs of ``members(id, component)`` that are alike across components.
 
     Order all shingles, those of a single component first, then by how many sets hold them. Similar sets agree
     in so many shingles that the first common one comes early in both, so only these first ones are joined.
@@ -192,7 +203,7 @@ def possible_links(members: DataFrame, sets: DataFrame, percent: int, block: int
     y = early.select("shingle", every.alias("i"), mine.alias("j"), F.struct("id", "component", "n", "rest").alias("y"))
     enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n"))
     pairs = x.join(y, ["shingle", "i", "j"]).where((F.col("x.component") != F.col("y.component")) & enough)
-    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    return pairs.select(*links_between(F.col("x"), F.col("y"))).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -205,42 +216,45 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     rows = materialize(source.select("id", sketch(F.col("text"), width).alias("s")).select("id", "s.*"), "near_duplicate_sketches")
     classes = rows.where("n > 0").groupBy("set_key").agg(F.min("id").alias("rep"), F.first("n").alias("n"), F.first("bands").alias("bands"))
-    posted = classes.select("rep", "n", F.explode("bands").alias("bucket"))
+    classes = materialize(classes, "near_duplicate_classes")
+    posted = classes.select(F.col("rep").alias("id"), "n", F.explode("bands").alias("bucket"))
     shared = posted.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(posted.join(shared, "bucket"), "near_duplicate_buckets")
+    split = materialize(posted.join(shared, "bucket").withColumn("component", F.col("id")), "near_duplicate_buckets")
     # The text most like the others of its buckets makes the best centre: edited copies agree with it first.
-    weight = members.groupBy("rep").agg(F.sum("size").alias("weight"))
-    members = members.join(weight, "rep")
-    fits = 100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")
-
-    def stars(of: DataFrame, order) -> DataFrame:
-        centres = of.groupBy("bucket").agg(F.max_by(F.struct("rep", "n"), order).alias("centre"))
-        linked = of.join(centres, "bucket").where((F.col("rep") != F.col("centre.rep")) & fits)
-        return linked.select(F.least("rep", "centre.rep").alias("a"), F.greatest("rep", "centre.rep").alias("b")).distinct()
-
-    needed = members.select(F.col("rep").alias("id")).distinct()
+    weight = split.groupBy("id").agg(F.sum("size").alias("weight"))
+    needed = split.select("id").distinct()
     sets = materialize(source.join(needed, "id", "left_semi").dropDuplicates(["id"]).select("id", shingles(F.col("text"), width).alias("shingles")), "near_duplicate_sets")
-    found = materialize(confirmed(stars(members, F.struct("weight", -F.col("rep"))), sets, percent), "near_duplicate_links")
-    joined = components(found)
-    turn = 0
+    split, order = split.join(weight, "id").drop("size"), F.struct("weight", -F.col("id"))
+    joined, turn = None, 0
     while True:
-        turn += 1
-        at = members.join(joined.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-        split = at.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("bucket")
-        left = materialize(at.join(split, "bucket"), "near_duplicate_rest")
-        centres = left.groupBy("bucket").agg(F.max_by(F.struct("rep", "n", "component"), F.xxhash64("rep", "bucket", F.lit(turn))).alias("centre"))
-        pairs = left.join(centres, "bucket").where((F.col("component") != F.col("centre.component")) & fits)
-        pairs = pairs.select(F.least("rep", "centre.rep").alias("a"), F.greatest("rep", "centre.rep").alias("b")).distinct()
-        more = materialize(confirmed(pairs, sets, percent), "near_duplicate_links")
-        if not more.take(1):
+        centres = split.groupBy("bucket").agg(F.max_by(F.struct("id", "n", "component"), order).alias("centre"))
+        fits = 100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")
+        pairs = split.join(centres, "bucket").where((F.col("component") != F.col("centre.component")) & fits)
+        links = pairs.select(*links_between(F.struct("id", "component"), F.col("centre"))).distinct()
+        found = materialize(confirmed(links, sets, percent), "near_duplicate_links")
+        if not found.take(1):
             break
-        found = found.unionByName(more)
-        joined = components(found)
-    rest = left.select(F.col("rep").alias("id"), "component").distinct()
-    more = materialize(confirmed(possible_links(rest, sets, percent), sets, percent), "near_duplicate_links")
-    if more.take(1):
-        joined = components(found.unionByName(more))
-    reps = rows.join(classes.select("set_key", "rep"), "set_key", "left")
-    joined = joined.withColumnRenamed("id", "rep")
-    component = F.coalesce("component", "rep", "id")
-    return reps.join(joined, "rep", "left").select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
+        merged = components(found.toDF("a", "b"))
+        joined = merged if joined is None else materialize(_relabelled(joined, merged).unionByName(merged), "near_duplicate_joined")
+        split = _relabelled(split, merged).select("id", "n", "bucket", "component")
+        several = split.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+        split = materialize(split.join(several, "bucket", "left_semi"), "near_duplicate_split")
+        turn += 1
+        order = F.xxhash64("id", "bucket", F.lit(turn))
+    rest = split.select("id", "component").distinct()
+    found = materialize(confirmed(possible_links(rest, sets, percent), sets, percent), "near_duplicate_links")
+    merged = components(found.toDF("a", "b"))
+    joined = merged if joined is None else _relabelled(joined, merged).unionByName(merged)
+    # Written first, so that the join below can split the copies of one text over several tasks.
+    named = classes.select("set_key", F.col("rep").alias("id")).join(joined, "id", "left")
+    named = materialize(named.select("set_key", F.coalesce("component", "id").alias("component")), "near_duplicate_named")
+    component = F.coalesce("component", "id")
+    return rows.select("id", "n", "set_key").join(named, "set_key", "left").select(
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"), (component == F.col("id")).alias("kept")
+    )
+
+
+def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with each ``component`` that ``merged(id, component)`` joined to another one renamed to that."""
+    names = merged.select(F.col("id").alias("component"), F.col("component").alias("now"))
+    return rows.join(names, "component", "left").withColumn("component", F.coalesce("now", "component")).drop("now")

@@ -76,19 +76,21 @@ def _longest_run(data: np.ndarray) -> int:
     return int(np.diff(change).max(initial=0))
 
 
-def fit_margin(rows: list[np.ndarray], signs: np.ndarray, cost: float = 1.0, epochs: int = 12, seed: int = 7) -> np.ndarray:
+def fit_margin(rows: list[np.ndarray], ratio: np.ndarray, signs: np.ndarray, cost: float = 1.0, epochs: int = 12, seed: int = 7) -> np.ndarray:
     """Weights of the L1-loss linear SVM by dual coordinate descent.
 
-    ``rows`` hold ``(indices, values)`` of unit vectors. One dual variable at a time moves to its optimum
-    within 0 and ``cost``, and the weights follow.
+    ``rows`` hold the indicators that each text has. Scaled by ``ratio`` to unit length, which is done at each use to save
+    memory, they are its vector. One dual variable at a time moves to its optimum within 0 and ``cost``, and
+    the weights follow.
     """
     weights, dual, random = np.zeros(N_FEATURES), np.zeros(len(rows)), np.random.default_rng(seed)
     for _ in range(epochs):
         moved = 0.0
         for i in random.permutation(len(rows)):
-            where, values = rows[i]
+            where = rows[i]
             if not len(where):
                 continue
+            values = unit(ratio[where])
             slope = signs[i] * (weights[where] @ values) - 1.0
             new = min(max(dual[i] - slope, 0.0), cost)
             if new != dual[i]:
@@ -100,6 +102,10 @@ def fit_margin(rows: list[np.ndarray], signs: np.ndarray, cost: float = 1.0, epo
     return weights
 
 
+def unit(values: np.ndarray) -> np.ndarray:
+    return values / np.sqrt(values @ values + 1e-12)
+
+
 def fit_logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve of least log loss, by Newton steps with a small ridge."""
     theta = np.array([1.0, 0.0])
@@ -137,22 +143,22 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_per_class: int = 4000)
     if rows is None or len(set(rows["good"].to_pylist())) < 2:
         share = n_good / (n_good + n_bad) if n_good + n_bad else 1.0
         return QualityModel(np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32), 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
-    rows = rows.sort_by("doc_id")
-    good = np.array(rows["good"].to_pylist())
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+    good = np.array(rows["good"].to_pylist())[order]
     held = [x.values.to_numpy() for x in rows["f"]]
+    held = [held[i] for i in order]
     counts = [np.full(N_FEATURES, 1.0), np.full(N_FEATURES, 1.0)]
     for x, side in zip(held, good, strict=True):
         counts[int(side)][x] += 1
     ratio = np.log((counts[1] / (good.sum() + 2)) / (counts[0] / ((~good).sum() + 2)))
     square = ratio * ratio
-    scaled = [(x, ratio[x] / np.sqrt(square[x].sum() + 1e-12)) for x in held]
     aside = np.arange(len(good)) % 5 == 0
     if len(set(good[aside].tolist())) < 2 or len(set(good[~aside].tolist())) < 2:
         aside = np.zeros(len(good), bool)
     signs = np.where(good, 1.0, -1.0)
-    weights = fit_margin([x for x, a in zip(scaled, aside, strict=True) if not a], signs[~aside])
+    weights = fit_margin([x for x, a in zip(held, aside, strict=True) if not a], ratio, signs[~aside])
     test = aside if aside.any() else ~aside
-    margins = np.array([weights[w] @ v for (w, v), a in zip(scaled, test, strict=True) if a])
+    margins = np.array([weights[x] @ unit(ratio[x]) for x, a in zip(held, test, strict=True) if a])
     slope, offset = fit_logistic(margins, good[test])
     offset += float(np.log(n_good / n_bad) - np.log(good.sum() / (~good).sum()))
     return QualityModel((weights * ratio).astype(np.float32), square.astype(np.float32), slope, offset)
