@@ -23,8 +23,8 @@ def same(a, b, rel=1e-9):
             if isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None:
                     assert x is None and y is None, (k, a[k], b[k])
-                elif math.isnan(x) or math.isnan(y):
-                    assert math.isnan(x) and math.isnan(y), (k, a[k], b[k])
+                elif not math.isfinite(x) or not math.isfinite(y):
+                    assert str(x) == str(y), (k, a[k], b[k])
                 else:
                     assert x == pytest.approx(y, rel=rel, abs=rel), (k, a[k], b[k])
             else:
@@ -37,11 +37,10 @@ def test_moments_job_ends_at_price_moments(spark, tables_dir, folder):
     got = jobs.moments_job(spark, root)
     cols = ["n", "price_sum", "price_sum_sq"]
     same(keyed(got, "key", cols), keyed(jobs.price_moments(spark, root), "id", cols))
-    # The published payload reads back as the same moments where the sums are finite.
+    # The published payload reads back as the same moments, non-finite sums included.
     payloads = logs.moments_records(as_log_records(got.select("key", F.col("n").alias("seq"), "value")), "drop")
     back = keyed(payloads, "id", ["n", "price_sum", "price_sum_sq"])
-    finite = {k: v for k, v in keyed(got, "key", cols).items() if all(math.isfinite(x) for x in v[1:])}
-    same(back, finite)
+    same(back, keyed(got, "key", cols))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -75,14 +74,13 @@ def test_changelog_writers_read_back(spark, tables_dir, folder):
     written = jobs.moments_log_write(spark, root)
     assert written.count() == len(running)
     back = logs.moments_records(as_log_records(written), "drop").withColumn("k", F.concat_ws("|", "id", F.col("n").cast("string")))
-    finite = {k: v for k, v in running.items() if all(math.isfinite(x) for x in v)}
-    same(keyed(back, "k", ["price_sum", "price_sum_sq"]), finite)
+    same(keyed(back, "k", ["price_sum", "price_sum_sq"]), running)
 
     vol = keyed(jobs.running_volatility(spark, root).withColumn("k", F.concat_ws("|", "id", F.col("n").cast("string"))), "k", ["volatility"])
     vlog = jobs.volatility_log_write(spark, root)
     parsed = logs.volatility_records(as_log_records(vlog), "drop").withColumn("k", F.concat_ws("|", "key", F.col("seq").cast("string")))
     assert all(r["created"] == "1751328000000" for r in parsed.collect())
-    same(keyed(parsed, "k", ["volatility"]), {k: v for k, v in vol.items() if not math.isnan(v[0])})
+    same(keyed(parsed, "k", ["volatility"]), vol)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -77,8 +77,8 @@ def test_bad_records_of_two_symbols_with_equal_seq_are_both_quarantined(spark):
     run = new_run_dir(spark, "test-quarantine")
     log_df(spark, [(1, "A", "x"), (1, "B", "y"), (1, "B", "y")]).write.parquet(f"{run}/log")
     cfg = StreamConfig(source=f"{run}/log", checkpoint=f"{run}/checkpoints")
-    bad = moments_stream.quarantine_ticks(spark, cfg, f"{run}/bad")
-    assert sorted(r["key"] for r in bad.collect()) == ["A", "B"]
+    moments_stream.moments_job(spark, cfg, run)
+    assert sorted(r["key"] for r in spark.read.parquet(f"{run}/quarantine").collect()) == ["A", "B"]
 
 
 def test_continuous_job_sees_new_input_until_it_is_stopped(spark):
@@ -87,7 +87,7 @@ def test_continuous_job_sees_new_input_until_it_is_stopped(spark):
     empty = spark.createDataFrame([], schemas.SERVING)
     cfg = StreamConfig(source=f"{run}/log", checkpoint=f"{run}/cp", trigger={"processingTime": "0 seconds"}, wait=False)
     volatility_stream.end_to_end_stream(spark, cfg, run, empty)
-    assert len(cfg.started) == 2
+    assert len(cfg.started) == 1  # data and bad records come from one pass
     for q in cfg.started:
         q.processAllAvailable()
     log_df(spark, [(3, "A", "5.0")]).write.mode("append").parquet(f"{run}/log")

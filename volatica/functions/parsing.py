@@ -75,14 +75,16 @@ def with_json_doc(df: DataFrame, value: str = "value", alias: str = "_doc") -> D
     row: every field lookup then reads the column, and a filter on those fields
     cannot be pushed below the generator and re-parse the text.
 
-    The parser stops at the end of the first JSON value. Text after it shows when the whole is read as an
-    array's element and as an object's field: no trailing text passes both.
+    The parser stops at the end of the first JSON value. Nothing can follow it if the text starts an object and
+    its first closing brace is its end, as in nearly all records. Elsewhere, text after it shows when the whole
+    is read as an array's element and as an object's field: no trailing text passes both.
     """
     text = F.col(value)
+    plain = text.startswith("{") & (F.instr(text, "}") == F.char_length(text))
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
         F.concat(F.lit('{"d":'), text, F.lit("}"))
     ).isNotNull()
-    return df.select("*", F.explode(F.array(F.when(whole, F.try_parse_json(text)))).alias(alias))
+    return df.select("*", F.explode(F.array(F.when(plain | whole, F.try_parse_json(text)))).alias(alias))
 
 
 def moments_fields(doc: Column) -> Column:

@@ -70,16 +70,20 @@ def dominant_ticks(ticks: DataFrame, least_share: float = 0.5) -> DataFrame:
     ticks, equal prices throughout, or a NaN or infinite price are left out.
     """
     p = F.col("price")
-    stats = ticks.groupBy("id").agg(
+    # Distances from one of the symbol's prices keep their digits where prices are far from zero.
+    origin = ticks.groupBy("id").agg(F.min(p).alias("origin"))
+    stats = ticks.join(origin, "id").groupBy("id").agg(
         F.count(p).alias("n"),
-        F.avg(p).alias("mean"),
+        F.first("origin").alias("origin"),
+        F.avg(p - F.col("origin")).alias("mean"),
         F.regr_sxx(p, p).alias("volatility"),
         F.min(p).alias("lowest"),
         F.max(p).alias("highest"),
         F.count_if(~_is_finite(p)).alias("odd"),
     )
-    stats = stats.filter("n >= 3 and odd = 0 and lowest < highest").select("id", "n", "mean", "volatility")
-    share = F.col("n") / (F.col("n") - 1) * (p - F.col("mean")) * (p - F.col("mean")) / F.col("volatility")
+    stats = stats.filter("n >= 3 and odd = 0 and lowest < highest").select("id", "n", "origin", "mean", "volatility")
+    away = p - F.col("origin") - F.col("mean")
+    share = F.col("n") / (F.col("n") - 1) * away * away / F.col("volatility")
     found = ticks.join(stats, "id").withColumn("share", share).filter(F.col("share") > least_share)
     return found.select("id", "seq", "price", "n", "volatility", "share")
 

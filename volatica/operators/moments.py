@@ -16,8 +16,9 @@ task, so the window is split into chunks of ``seq`` values:
    (Chan, Golub and LeVeque), which keeps ``m2`` stable.
 
 The chunk width bounds the rows one task holds for one group, whatever the skew.
-Only keys with more ticks than that are split, so the small table has about one
-row per key.
+Ticks are cut by ``seq`` alone, so nothing has to be counted first. A chunk spans
+millions of records of the log, so its symbols have many ticks each and the small
+table stays small.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from volatica.functions.stats import merged_m2, moment_aggs, power_sum_volatilit
 # symbol are held by one task for one window group.
 DEFAULT_CHUNK_SPAN = 1 << 22
 
+_PREFIX = {"n": "_pn", "price_sum": "_ps", "price_sum_sq": "_pss", "m2": "_pm2"}
+
 
 def price_moments(ticks: DataFrame, key: str = "id", price: str = "price") -> DataFrame:
     """Count, sum, sum of squares and m2 of each key's prices: ``(id, n, price_sum, price_sum_sq, m2)``.
@@ -41,6 +44,12 @@ def price_moments(ticks: DataFrame, key: str = "id", price: str = "price") -> Da
     return ticks.groupBy(key).agg(*moment_aggs(price))
 
 
+def continued_moments(ticks: DataFrame, prior: DataFrame) -> DataFrame:
+    """``price_moments`` of the symbols with ticks, each continued from its row in ``prior`` if it has one."""
+    new = price_moments(ticks).select("id", F.lit(0).alias("_chunk"), *[F.col(c).alias(p) for c, p in _PREFIX.items()])
+    return _after(prior, new, "id").select("id", *[F.col(p).alias(c) for c, p in _PREFIX.items()])
+
+
 def volatility(ticks: DataFrame, key: str = "id", price: str = "price") -> DataFrame:
     """Each key's volatility, the sum of squared deviations of its prices: ``(id, n, volatility)``.
 
@@ -99,11 +108,7 @@ def _chunked(ticks: DataFrame, key: str, order: str, chunk_span: int) -> DataFra
     of its sides.
     """
     keyed = ticks.filter(F.col(key).isNotNull() & F.col(order).isNotNull())
-    # At most one key per ``chunk_span`` ticks is that large, so this list is small enough to broadcast.
-    large = keyed.groupBy(F.col(key).alias("_large")).agg(F.count(F.lit(1)).alias("_rows"))
-    large = F.broadcast(large.filter(F.col("_rows") > chunk_span).select("_large"))
-    chunk = F.when(F.col("_large").isNotNull(), _chunk_of(order, chunk_span)).otherwise(F.lit(0).cast("long"))
-    with_chunk = keyed.join(large, F.col(key) == F.col("_large"), "left").withColumn("_chunk", chunk).drop("_large")
+    with_chunk = keyed.withColumn("_chunk", _chunk_of(order, chunk_span))
     return with_chunk.repartition(key, "_chunk").dropDuplicates([key, "_chunk", order])
 
 

@@ -48,7 +48,8 @@ def _volatility_rows(spark: SparkSession, root: str, **kw) -> DataFrame:
 
 
 def _stream_cfg(spark: SparkSession, root: str, table: str, run: str) -> StreamConfig:
-    return StreamConfig(source=stream_path(spark, table_path(root, table)), checkpoint=f"{run}/checkpoints")
+    source = stream_path(spark, table_path(root, table))
+    return StreamConfig(source=source, checkpoint=f"{run}/checkpoints", seq_per_key=False)
 
 
 # ------------------------------------------------------------------ ingest

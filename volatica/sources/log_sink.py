@@ -14,6 +14,7 @@ writer adds no shuffle, and a hot key is never gathered into one task.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +66,31 @@ def as_log_records(records: DataFrame, ts=None) -> DataFrame:
     )
 
 
-def write_log_batch(records: DataFrame, path: str, batch: str | int) -> str:
+@dataclass(frozen=True)
+class TopicTarget:
+    """A message topic; ``options`` are those of the writer, such as ``kafka.bootstrap.servers``."""
+
+    topic: str
+    options: dict = field(default_factory=dict)
+    fmt: str = "kafka"
+
+    def send(self, records: DataFrame) -> None:
+        """Send ``(key, seq, value)``, each key's records in rising ``seq`` by one task, as only one producer keeps an order."""
+        in_order = records.repartition("key").sortWithinPartitions("key", "seq")
+        rows = in_order.select(F.lit(self.topic).alias("topic"), F.col("key").cast("binary"), F.col("value").cast("binary"))
+        rows.write.format(self.fmt).options(**self.options).mode("append").save()
+
+
+def write_log_batch(records: DataFrame, path: str, batch: str | int, topics: TopicTarget | None = None) -> str:
     """Write ``records`` as batch ``batch`` of the log at ``path`` unless that batch is written already.
 
-    Files read in name order give each key's records in rising ``seq``; ranges also split a hot key.
+    Files read in name order give each key's records in rising ``seq``; ranges also split a hot key. With
+    ``topics`` the records written are also sent there; a batch that is replayed is sent again.
     """
-    return write_once(_in_key_order(records), f"{path.rstrip('/')}/batch={batch}")
+    written = write_once(_in_key_order(records), f"{path.rstrip('/')}/batch={batch}")
+    if topics is not None:
+        topics.send(records.sparkSession.read.schema(schemas.LOG).parquet(written))
+    return written
 
 
 def _in_key_order(records: DataFrame) -> DataFrame:

@@ -6,29 +6,27 @@
 * ``volatility_job`` -- stage 2 as run in production: also publishes the
   volatility log and upserts the serving table.
 * ``serving_mirror`` -- copies the volatility log into a second table keyed
-  by the payload id; stateless, the keyed table resolves by ``seq``.
-* ``end_to_end_stream`` -- tick log to serving table in one query with a single
-  running aggregate per symbol.
+  by the payload id; the keyed table resolves by ``seq``.
+* ``end_to_end_stream`` -- tick log to serving table in one query.
 
-Sinks write one folder per micro-batch once; a replayed batch that finds its
-folder written adds nothing. ``created`` comes from ``current_timestamp()``, which
-Spark fixes per micro-batch in the offset log, so a replay gives the same text.
+All but the first read their log once and set bad records aside in the same pass. Sinks write one folder per
+micro-batch once; a replayed batch that finds its folder written adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volatica import schemas
 from volatica.functions.stats import power_sum_volatility
-from volatica.operators.changelog import volatility_changelog
+from volatica.operators.changelog import latest_by_key, volatility_changelog
 from volatica.operators.serving import SERVING_COLUMNS, as_serving_rows
 from volatica.sources.keyed_table import STREAM_COMPACT_EVERY, KeyedTable
 from volatica.sources.log_sink import write_log_batch
-from volatica.sources.logs import moments_records, moments_rejects, volatility_records, volatility_rejects
+from volatica.sources.logs import moments_records, moments_rejects, tick_rejects, volatility_records, volatility_rejects
 from volatica.sources.tables import read_log_stream
-from volatica.streaming.moments_stream import quarantine_ticks, tick_stream
+from volatica.streaming.moments_stream import moments_table, quarantine, run_log, updated_moments
 from volatica.streaming.runner import StreamConfig, each_batch, run_query
 
 VOLATILITY_COLUMNS = ["id", "n", "volatility", "created", "seq"]
@@ -53,7 +51,7 @@ def live_volatility(snapshots: DataFrame) -> DataFrame:
         F.col("_s.seq").alias("seq"),
         F.col("_s.n").alias("n"),
         power_sum_volatility(F.col("_s.n"), F.col("_s.price_sum"), F.col("_s.price_sum_sq")).alias("volatility"),
-        F.unix_millis(F.current_timestamp()).cast("string").alias("created"),
+        _now(),
     )
 
 
@@ -72,25 +70,6 @@ def stream_volatility(spark: SparkSession, cfg: StreamConfig, table_path: str) -
     return table
 
 
-def quarantine_moments(spark: SparkSession, cfg: StreamConfig, output_path: str) -> None:
-    """Stream unreadable moments records ``(seq, key, value, reason)`` to Parquet at ``output_path``."""
-    log = read_log_stream(spark, cfg.source, cfg.source_format, cfg.source_options)
-    bad = moments_quarantine_stream(log)
-    run_query(bad.writeStream.outputMode("append").format("parquet").option("path", output_path), cfg, "quarantine")
-
-
-def moments_quarantine_stream(log: DataFrame) -> DataFrame:
-    """Unreadable moments records of a stream, one row per record."""
-    return moments_rejects(log).dropDuplicates()
-
-
-def quarantine_results(spark: SparkSession, cfg: StreamConfig, output_path: str) -> None:
-    """Stream unreadable volatility records ``(seq, key, value, reason)`` to Parquet at ``output_path``."""
-    log = read_log_stream(spark, cfg.source, cfg.source_format, cfg.source_options)
-    bad = volatility_rejects(log).dropDuplicates()
-    run_query(bad.writeStream.outputMode("append").format("parquet").option("path", output_path), cfg, "quarantine")
-
-
 def serving_table(spark: SparkSession, path: str, base: DataFrame, version: str | None = None) -> KeyedTable:
     """The serving table at ``path``, created from ``base`` on first use."""
     return KeyedTable(
@@ -98,23 +77,35 @@ def serving_table(spark: SparkSession, path: str, base: DataFrame, version: str
     ).create(as_serving_rows(base))
 
 
+def _now() -> Column:
+    """Processing time as epoch-millisecond text."""
+    return F.unix_millis(F.current_timestamp()).cast("string").alias("created")
+
+
 def volatility_job(spark: SparkSession, cfg: StreamConfig, target: str, serving_base: DataFrame) -> DataFrame:
     """Stage 2: quarantine bad snapshots, publish the volatility log, upsert the serving table.
 
-    Writes ``target/quarantine``, ``target/volatility_log`` and ``target/serving``.
+    A micro-batch publishes the newest snapshot of each of its symbols, unless a newer one was published before.
+    Writes ``target/quarantine``, ``target/volatility_log``, ``target/newest`` and ``target/serving``.
     Returns the serving table ``(id, created, volatility)``.
     """
-    quarantine_moments(spark, cfg.child("quarantine").beside(), f"{target}/quarantine")
     serving = serving_table(spark, f"{target}/serving", serving_base, version="seq")
-    vol = live_volatility(_snapshot_stream(spark, cfg))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_log_batch(volatility_changelog(batch, seq="seq"), f"{target}/volatility_log", int(batch_id))
-        rows = batch.select("id", "created", F.col("volatility").cast("float").alias("volatility"), "seq")
-        serving.write_batch(rows, batch_id)
-
-    writer = vol.writeStream.outputMode("update").foreachBatch(each_batch(publish))
-    run_query(writer, cfg.child("volatility"), "volatility")
+    newest = KeyedTable(spark, f"{target}/newest", "id", ["id", "seq"], version="seq", compact_every=STREAM_COMPACT_EVERY)
+    newest.create(spark.createDataFrame([], "id string, seq long"))
+
+    def step(records: DataFrame, batch_id: int) -> None:
+        quarantine(moments_rejects(records), f"{target}/quarantine", batch_id)
+        published = newest.read(before=batch_id).withColumnRenamed("seq", "last")
+        rows = latest_by_key(moments_records(records, on_error="drop", dedupe=False), key="id", version="seq")
+        rows = rows.join(published, "id", "left").filter("last is null or seq > last")
+        volatility = power_sum_volatility(F.col("n"), F.col("price_sum"), F.col("price_sum_sq")).alias("volatility")
+        rows = rows.select("id", "seq", volatility, _now()).persist()
+        write_log_batch(volatility_changelog(rows, seq="seq"), f"{target}/volatility_log", batch_id, cfg.topics)
+        serving.write_batch(rows.withColumn("volatility", F.col("volatility").cast("float")), batch_id)
+        newest.write_batch(rows, batch_id)
+        rows.unpersist()
+
+    run_log(spark, cfg.child("volatility"), "volatility", step)
     return serving.read()
 
 
@@ -124,45 +115,32 @@ def serving_mirror(spark: SparkSession, cfg: StreamConfig, table_path: str) -> D
     Unreadable records go to ``<table_path>_quarantine``. Returns the mirror
     ``(id, created, volatility)``.
     """
-    quarantine_results(spark, cfg.child("quarantine").beside(), f"{table_path}_quarantine")
-    empty = spark.createDataFrame([], schemas.SERVING)
-    mirror = KeyedTable(
-        spark, table_path, "id", SERVING_COLUMNS, version="seq", compact_every=STREAM_COMPACT_EVERY
-    ).create(empty)
-    log = read_log_stream(spark, cfg.source, cfg.source_format, cfg.source_options)
-    records = volatility_records(log, on_error="drop", dedupe=False)
+    mirror = serving_table(spark, table_path, spark.createDataFrame([], schemas.SERVING), version="seq")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.groupBy("id").agg(F.max_by(F.struct("seq", "created", "volatility"), F.col("seq")).alias("_r"))
-        rows = newest.select(
-            "id",
-            F.col("_r.created").alias("created"),
-            F.col("_r.volatility").cast("float").alias("volatility"),
-            F.col("_r.seq").alias("seq"),
-        )
-        mirror.write_batch(rows, batch_id)
-
-    run_query(records.writeStream.foreachBatch(each_batch(upsert)), cfg.child("mirror"), "mirror")
+    def step(records: DataFrame, batch_id: int) -> None:
+        quarantine(volatility_rejects(records), f"{table_path}_quarantine", batch_id)
+        results = volatility_records(records, on_error="drop", dedupe=False)
+        rows = results.select("id", "created", F.col("volatility").cast("float").alias("volatility"), "seq")
+        mirror.write_batch(latest_by_key(rows, key="id", version="seq"), batch_id)
+
+    run_log(spark, cfg.child("mirror"), "mirror", step)
     return mirror.read()
 
 
 def end_to_end_stream(spark: SparkSession, cfg: StreamConfig, target: str, serving_base: DataFrame) -> DataFrame:
-    """Tick log to serving table: quarantine bad ticks, one running aggregate per symbol, upsert each micro-batch.
+    """Tick log to serving table: quarantine bad ticks, continue each symbol's moments, upsert each micro-batch.
 
-    Writes ``target/quarantine`` and ``target/serving``; returns the serving table.
+    Writes ``target/quarantine``, ``target/moments`` and ``target/serving``; returns the serving table.
     """
-    quarantine_ticks(spark, cfg.child("quarantine").beside(), f"{target}/quarantine")
     serving = serving_table(spark, f"{target}/serving", serving_base)
-    p = F.col("price")
-    vol = (
-        tick_stream(spark, cfg)
-        .groupBy("id")
-        .agg(F.regr_sxx(p, p).alias("volatility"))
-        .withColumn("created", F.unix_millis(F.current_timestamp()).cast("string"))
-    )
+    table = moments_table(spark, f"{target}/moments")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        serving.write_batch(as_serving_rows(batch), batch_id)
+    def step(records: DataFrame, batch_id: int) -> None:
+        quarantine(tick_rejects(records), f"{target}/quarantine", batch_id)
+        moments = updated_moments(records, table, batch_id).persist()
+        serving.write_batch(as_serving_rows(moments.select("id", F.col("m2").alias("volatility"), _now())), batch_id)
+        table.write_batch(moments, batch_id)
+        moments.unpersist()
 
-    run_query(vol.writeStream.outputMode("update").foreachBatch(each_batch(upsert)), cfg.child("serving"), "serving")
+    run_log(spark, cfg.child("serving"), "serving", step)
     return serving.read()
