@@ -9,6 +9,9 @@ from volatica.plans.expected_sql import JOB_SQL
 
 # Key columns of each job's rows.
 KEYS = {
+    "sliding_volatility": ["seq"],
+    "volatility_at_tick": ["seq"],
+    "price_repair_job": ["id"],
     "ingest_append_refresh": ["id"],
     "topic_replay": ["topic", "seq"],
     "symbol_universe": ["id"],

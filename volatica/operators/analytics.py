@@ -88,12 +88,10 @@ def dominant_ticks(ticks: DataFrame, least_share: float = 0.5) -> DataFrame:
     return found.select("id", "seq", "price", "n", "volatility", "share")
 
 
-def daily_return_risk(scan: DataFrame) -> DataFrame:
-    """Volatility of daily returns and beta against all symbols' mean return: ``(id, n, return_volatility, market_beta)``.
+def daily_returns(scan: DataFrame) -> DataFrame:
+    """Logarithmic returns of daily closes: ``(id, day, r)``, ``day`` as days since 1970.
 
-    Per symbol and UTC day the close of the latest fetch counts. A return needs
-    a close on the calendar day before. Symbols with fewer than two returns are
-    left out; ``market_beta`` is null where the market's return never changed.
+    Per symbol and UTC day the close of the latest fetch counts. A return needs a close on the calendar day before.
     """
     bars = scan.select(
         "id", "fetched_at", "history_id", F.posexplode(F.arrays_zip("bars.time", "bars.close")).alias("at", "bar")
@@ -106,7 +104,16 @@ def daily_return_risk(scan: DataFrame) -> DataFrame:
     )
     before = Window.partitionBy("id").orderBy("day")
     daily = daily.withColumns({"last_day": F.lag("day").over(before), "last": F.lag("close").over(before)})
-    returns = daily.filter("last_day = day - 1").select("id", "day", F.log(F.col("close") / F.col("last")).alias("r"))
+    return daily.filter("last_day = day - 1").select("id", "day", F.log(F.col("close") / F.col("last")).alias("r"))
+
+
+def daily_return_risk(scan: DataFrame) -> DataFrame:
+    """Volatility of daily returns and beta against all symbols' mean return: ``(id, n, return_volatility, market_beta)``.
+
+    Symbols with fewer than two ``daily_returns`` are left out; ``market_beta`` is null where the market's return never
+    changed.
+    """
+    returns = daily_returns(scan)
     both = returns.join(returns.groupBy("day").agg(F.avg("r").alias("m")), "day")
     beta = F.when(F.min("m") < F.max("m"), F.regr_slope("r", "m"))
     risk = both.groupBy("id").agg(

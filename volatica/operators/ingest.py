@@ -124,3 +124,19 @@ def refetch_close_conflicts(history: DataFrame) -> DataFrame:
         F.max("price").alias("max_close"),
     )
     return grouped.filter((F.col("fetches") >= 2) & (F.col("min_close") != F.col("max_close")))
+
+
+def missing_days(scan: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Daily closes for the days on which the log has no tick of a symbol: ``(key, ts, value)``.
+
+    ``scan`` is a ``daily_history_scan``, ``ticks(id, ts)`` the valid ticks of the log. Bars need a time and a finite close; zeros
+    stay. Per symbol and UTC day the bar of the latest fetch counts, then of the highest ``history_id``, then the last
+    in its list.
+    """
+    day = lambda time: F.floor(F.unix_micros(time) / F.lit(86_400_000_000))
+    bars = scan.select("id", "fetched_at", "history_id", F.posexplode(F.arrays_zip("bars.time", "bars.close")).alias("at", "bar"))
+    close, time = F.col("bar.close"), F.col("bar.time")
+    usable = bars.filter(time.isNotNull() & close.isNotNull() & ~F.isnan(close) & (F.abs(close) != float("inf")))
+    newest = usable.groupBy("id", day(time).alias("day")).agg(F.max_by("bar", F.struct("fetched_at", "history_id", "at")).alias("bar"))
+    ticked = ticks.select("id", day(F.col("ts")).alias("day")).distinct()
+    return newest.join(ticked, ["id", "day"], "left_anti").select(F.col("id").alias("key"), F.col("bar.time").alias("ts"), double_text(close).alias("value"))

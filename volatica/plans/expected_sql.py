@@ -168,6 +168,36 @@ SELECT id, count(*) FILTER (new = 0) AS logged, count(*) FILTER (new = 1) AS app
   {M2} AS volatility
 FROM every GROUP BY id"""
 
+SLIDING_VOLATILITY = f"""WITH {TICK_RECORDS}
+SELECT t.id, t.seq, count(*) AS n,
+  CASE WHEN bool_and(isfinite(w.price)) THEN regr_sxx(w.price, w.price) ELSE CAST('NaN' AS DOUBLE) END AS volatility
+FROM ticks t JOIN ticks w ON w.id = t.id AND w.ts > t.ts - INTERVAL 720 HOUR AND w.ts <= t.ts
+GROUP BY t.id, t.seq"""
+
+VOLATILITY_AT_TICK = f"""WITH {TICK_RECORDS}, {VOLATILITY_RECORDS},
+known AS (
+  SELECT t.seq, arg_max({{'seq': r.seq, 'volatility': r.volatility}}, (l.ts, r.seq)) AS newest
+  FROM ticks t JOIN results r ON r.id = t.id JOIN (SELECT DISTINCT seq, ts FROM volatility_log) l ON l.seq = r.seq
+  WHERE l.ts <= t.ts GROUP BY t.seq
+)
+SELECT t.id, t.seq, t.price, k.newest.seq AS result_seq, k.newest.volatility AS volatility
+FROM ticks t LEFT JOIN known k ON k.seq = t.seq"""
+
+PRICE_REPAIR = f"""WITH {TICK_RECORDS},
+around AS (
+  SELECT id, seq, price, list_median(list_concat(list(price) OVER before, list(price) OVER after)) AS m
+  FROM ticks WHERE isfinite(price)
+  WINDOW before AS (PARTITION BY id ORDER BY seq ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+    after AS (PARTITION BY id ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)
+),
+judged AS (
+  SELECT id, price, coalesce(price > 3 * m OR price < m / 3, false) AS mistyped FROM around
+  UNION ALL SELECT id, price, true FROM ticks WHERE NOT isfinite(price)
+)
+SELECT id, count(*) FILTER (NOT mistyped) AS n, count(*) FILTER (mistyped) AS set_aside,
+  regr_sxx(price, price) FILTER (NOT mistyped) AS volatility
+FROM judged GROUP BY id"""
+
 _MESSAGES = "SELECT DISTINCT '{}' AS topic, seq, log_partition AS partition, key, value FROM {}"
 TOPIC_REPLAY = f"""{_MESSAGES.format("coins", "tick_log")}
 UNION ALL {_MESSAGES.format("coins-price-info", "moments_log")} WHERE key IS NOT NULL
@@ -328,6 +358,9 @@ UNION ALL {_log_quality("volatility_log")}"""
 
 # Job name -> expected-result SQL.
 JOB_SQL = {
+    "sliding_volatility": SLIDING_VOLATILITY,
+    "volatility_at_tick": VOLATILITY_AT_TICK,
+    "price_repair_job": PRICE_REPAIR,
     "ingest_append_refresh": INGEST_APPEND_REFRESH,
     "topic_replay": TOPIC_REPLAY,
     "symbol_universe": SYMBOL_UNIVERSE,

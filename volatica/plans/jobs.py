@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volatica.operators import analytics, changelog, ingest, moments, quality, serving
-from volatica.plans.publish import append_history, deliver, log_messages, send_messages
+from volatica.operators import analytics, changelog, forecast, in_time, ingest, moments, quality, repair, serving
+from volatica.plans.publish import append_history, deliver, fill_gaps, log_messages, send_messages
 from volatica.session import new_run_dir
 from volatica.sources import logs
 from volatica.sources.commit import write_once
 from volatica.sources.keyed_table import KeyedTable
 from volatica.sources.log_sink import input_fingerprint, read_written_log, write_log_batch
 from volatica.sources.tables import read_table, stream_path, table_path
-from volatica.streaming import event_time, live_chain, moments_stream, volatility_stream
+from volatica.streaming import bar_feed, event_time, live_chain, moments_stream, volatility_stream
 from volatica.streaming.runner import StreamConfig
 
 # Fixed clock of the published-record jobs, so that their output is reproducible.
@@ -95,6 +95,16 @@ def ingest_append_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def log_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Append closes of the fetched histories to the tick log for the days on which it has no tick; returns them.
+
+    The landed files stay as they are; the appended records lie beside them.
+    """
+    target = f"{new_run_dir(spark, 'log_backfill_job')}/tick_log"
+    filled = fill_gaps(spark, target, read_table(spark, root, "tick_log"), daily_history_scan(spark, root))
+    return filled.select("key", "ts", "value", "seq")
+
+
 def history_volatility_batch(spark: SparkSession, root: str) -> DataFrame:
     """Catalog and USD histories to each symbol's volatility of daily closes, writing the tick log and the result."""
     run = new_run_dir(spark, "history_volatility_batch")
@@ -250,6 +260,37 @@ def daily_return_risk(spark: SparkSession, root: str) -> DataFrame:
     return analytics.daily_return_risk(daily_history_scan(spark, root))
 
 
+def volatility_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each catalog symbol's volatility of the next day, weighted by a decay fitted on all of them."""
+    return forecast.volatility_forecast(analytics.daily_returns(daily_history_scan(spark, root)))
+
+
+def sliding_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's volatility over the 30 days up to every tick."""
+    return in_time.sliding_volatility(_ticks(spark, root, with_ts=True, dedupe=False))
+
+
+def volatility_at_tick(spark: SparkSession, root: str) -> DataFrame:
+    """The newest published volatility that was known at the time of each tick."""
+    results = _volatility_rows(spark, root, with_ts=True, dedupe=False)
+    return in_time.known_at_tick(_ticks(spark, root, with_ts=True, dedupe=False), results)
+
+
+def price_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """Set mistyped prices aside and refresh the serving table with the volatility of the others.
+
+    Writes the ticks parted into ``mistyped=true`` and ``mistyped=false``, and the serving table.
+    """
+    run = new_run_dir(spark, "price_repair_job")
+    repair.judged_ticks(_ticks(spark, root, dedupe=False)).write.partitionBy("mistyped").parquet(f"{run}/ticks")
+    judged = spark.read.schema("id string, seq long, price double, mistyped boolean").parquet(f"{run}/ticks")
+    written = spark.read.parquet(write_once(repair.repaired_volatility(judged), f"{run}/volatility"))
+    updates = moments.volatility_record(written.filter("n > 0"), RECORD_CLOCK)
+    rows = serving.upsert(read_table(spark, root, "serving_coins"), updates)
+    KeyedTable(spark, f"{run}/serving", "id", serving.SERVING_COLUMNS).create(rows)
+    return written.select("id", "n", "set_aside", "volatility")
+
+
 def top_volatile_symbols(spark: SparkSession, root: str) -> DataFrame:
     """The 100 most volatile symbols."""
     return analytics.top_volatile(volatility(spark, root), 100)
@@ -368,18 +409,38 @@ def end_to_end_stream(spark: SparkSession, root: str) -> DataFrame:
     return volatility_stream.end_to_end_stream(spark, cfg, run, read_table(spark, root, "serving_coins"))
 
 
+def _landings_cfg(run: str) -> StreamConfig:
+    """A stream on the landings delivered to ``run/ticks``, one micro-batch for each."""
+    return StreamConfig(
+        source=f"{run}/ticks/*",
+        checkpoint=f"{run}/checkpoints",
+        source_options={"maxFilesPerTrigger": str(2**31 - 1)},  # a landing is never cut
+        trigger={"processingTime": "0 seconds"},
+    )
+
+
+def bar_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish daily bars while the landings of a tick log arrive, and corrected bars when late ticks change them.
+
+    Returns every published version.
+    """
+    run = new_run_dir(spark, "bar_feed_job")
+    feed = bar_feed.start_bar_feed(spark, _landings_cfg(run), run)
+    try:
+        for _ in deliver(read_table(spark, root, "tick_landings"), f"{run}/ticks"):
+            feed.processAllAvailable()
+    finally:
+        feed.stop()
+    return bar_feed.published_bars(spark, run)
+
+
 def live_chain_job(spark: SparkSession, root: str) -> DataFrame:
     """Both stages and the mirror running together while the landings of a tick log arrive, a micro-batch for each.
 
     Returns every published result with the moments behind it.
     """
     run = new_run_dir(spark, "live_chain_job")
-    cfg = StreamConfig(
-        source=f"{run}/ticks/*",
-        checkpoint=f"{run}/checkpoints",
-        source_options={"maxFilesPerTrigger": str(2**31 - 1)},  # a landing is never cut
-        trigger={"processingTime": "0 seconds"},
-    )
+    cfg = _landings_cfg(run)
     programs = live_chain.start_live_chain(spark, cfg, run, read_table(spark, root, "serving_coins"))
     try:
         for _ in deliver(read_table(spark, root, "tick_landings"), f"{run}/ticks"):

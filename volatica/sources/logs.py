@@ -150,8 +150,8 @@ def _volatility_parsed(log: DataFrame) -> DataFrame:
     return docs.select("seq", "key", "value", "ts", volatility_fields(F.col("_doc")).alias("_v"))
 
 
-def volatility_records(log: DataFrame, on_error: str = "fail", dedupe: bool = True) -> DataFrame:
-    """Valid volatility results ``(seq, key, id, volatility, created)``, one row per record.
+def volatility_records(log: DataFrame, on_error: str = "fail", with_ts: bool = False, dedupe: bool = True) -> DataFrame:
+    """Valid volatility results ``(seq, key, id, volatility, created[, ts])``, one row per record.
 
     ``key`` may be null or differ from the payload's ``id``; neither makes a record bad.
     """
@@ -165,8 +165,9 @@ def volatility_records(log: DataFrame, on_error: str = "fail", dedupe: bool = Tr
         F.col("_v.id").alias("id"),
         F.col("_v.volatility").alias("volatility"),
         F.col("_v.created").alias("created"),
+        *(["ts"] if with_ts else []),
     )
-    return _dedupe(out, ["seq", "key", "id", "created"], ["volatility"]) if dedupe else out
+    return _dedupe(out, ["seq", "key", "id", "created"], ["volatility", *(["ts"] if with_ts else [])]) if dedupe else out
 
 
 def volatility_rejects(log: DataFrame) -> DataFrame:
