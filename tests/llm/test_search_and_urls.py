@@ -1,9 +1,13 @@
 """Neighbour search against brute force, and URL verdicts, on small made-up rows."""
 
+import math
+from collections import Counter
+
 import numpy as np
+import pytest
 
 from volatica.llm.neighbours import nearest_neighbours
-from volatica.llm.url_filter import UrlRule, filter_urls
+from volatica.llm.url_filter import ORDER, UrlRule, filter_urls, learn_weights, log_ratios
 
 
 def test_neighbours_reach_the_recall_of_brute_force(spark):
@@ -42,3 +46,28 @@ def test_the_longest_rule_wins_and_models_judge_the_rest(spark):
         assert (found[i]["host"], found[i]["path"], found[i]["rule"]) == want[:3]
         assert found[i]["verdict"] == want[3]
     assert filter_urls(rows.limit(0), rules).count() == 0
+
+
+def test_ratios_equal_those_of_two_plain_models(spark):
+    accepted = [f"river{i}.example.com/garden/{i * 37 % 11}" for i in range(40)] + ["a", "é.example/ß"]
+    rejected = [f"bets{i}.example.com/win/{i}" for i in range(25)]
+    asked = [*accepted[:5], *rejected[:5], "never.seen/QQQ", "x", "winner.example.com"]
+    examples = spark.createDataFrame([(t, False) for t in accepted] + [(t, True) for t in rejected], "text string, rejected boolean")
+    got = {r["text"]: r["ratio"] for r in log_ratios(spark.createDataFrame([(t,) for t in asked * 2], "text string"), learn_weights(examples)).collect()}
+
+    def chances(texts):
+        counts = Counter(m[i : i + n] for m in (f"\x02{t}\x03" for t in texts) for i in range(len(m)) for n in range(1, min(ORDER, len(m) - i) + 1))
+        after = Counter()
+        for gram, n in counts.items():
+            after[gram[:-1]] += n
+        def chance(gram):
+            shorter = chance(gram[1:]) if len(gram) > 1 else 1 / 256
+            return (counts[gram] + 4 * shorter) / (after[gram[:-1]] + 4)
+        return chance
+
+    bad, good = chances(rejected), chances(accepted)
+    assert set(got) == set(asked)
+    for text in asked:
+        marked = f"\x02{text}\x03"
+        total = sum(math.log(bad(g) / good(g)) for g in (marked[max(0, i - ORDER + 1) : i + 1] for i in range(len(marked))))
+        assert got[text] == pytest.approx(total / (len(text) + 1), abs=1e-9), text

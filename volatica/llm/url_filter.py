@@ -16,8 +16,6 @@ from volatica.llm.common import materialize
 
 ORDER = 4
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: N-grams share this many places, which bounds the model that each task gets.
-PLACES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -58,11 +56,12 @@ def grams(text: Column) -> Column:
 
 
 def learn_weights(examples: DataFrame, weight: float = 4.0) -> DataFrame:
-    """``place, w``: what each n-gram adds to the log ratio, from ``examples(text, rejected)``.
+    """``gram, w``: what each n-gram adds to the log ratio, from ``examples(text, rejected)``.
 
     A chance is ``(n(gram) + weight * chance after the shorter context) / (n(context) + weight)``. The log
     ratio of a whole text is then a plain sum over its n-grams: each adds what it changes against its shorter
-    form, and as a context what it costs when the next character is new after it.
+    form, and as a context what it costs when the next character is new after it. The empty one is a context before
+    every character. N-grams of no example add nothing.
     """
     rows = examples.select("rejected", F.explode(grams(F.col("text"))).alias("gram"))
     counts = materialize(rows.groupBy("gram").agg(F.count_if("rejected").alias("r"), F.count_if(~F.col("rejected")).alias("a")), "url_grams")
@@ -81,22 +80,21 @@ def learn_weights(examples: DataFrame, weight: float = 4.0) -> DataFrame:
     fresh = F.log((F.col("ca") + weight) / (F.col("cr") + weight))
     change = F.log(F.col("pr") / F.col("pa")) - F.log(F.col("pr0") / F.col("pa0")) - fresh
     as_context = totals.select(F.col("context").alias("gram"), fresh.alias("next"))
-    weights = found.select("gram", (F.col("r") + F.col("a")).alias("n"), change.alias("w")).join(as_context, "gram", "left")
-    total = F.col("w") + F.when(size < ORDER, F.coalesce("next", F.lit(0.0))).otherwise(0.0)
-    # Where n-grams share a place, the most frequent one holds it.
-    return weights.groupBy(place(F.col("gram")).alias("place")).agg(F.max_by(total, F.struct("n", "gram")).alias("w"))
-
-
-def place(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(PLACES)).cast("int")
+    weights = found.select("gram", change.alias("w")).join(as_context, "gram", "full_outer")
+    total = F.coalesce("w", F.lit(0.0)) + F.when(size < ORDER, F.coalesce("next", F.lit(0.0))).otherwise(0.0)
+    return weights.select("gram", total.alias("w"))
 
 
 def log_ratios(texts: DataFrame, weights: DataFrame) -> DataFrame:
     """``text, ratio``: the mean log ratio per character of each distinct text, above 0 if likelier rejected."""
-    rows = texts.select("text").distinct().select("text", F.explode(grams(F.col("text"))).alias("gram"))
-    # At most PLACES rows of 12 bytes, hence small enough to broadcast.
-    known = rows.withColumn("place", place(F.col("gram"))).join(F.broadcast(weights), "place", "left")
-    return known.groupBy("text").agg((F.sum(F.coalesce("w", F.lit(0.0))) / (F.char_length("text") + 1)).alias("ratio"))
+    # A set number of partitions: texts are small, what they are taken apart into is not.
+    n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = materialize(texts.select("text").repartition(n, "text").distinct().withColumn("row", F.monotonically_increasing_id()), "url_texts")
+    rows = numbered.repartition(n, "row").select("row", (F.char_length("text") + 2).alias("size"), F.explode(F.concat(F.array(F.lit("")), grams(F.col("text")))).alias("gram"))
+    times = F.when(F.col("gram") == "", F.col("size")).otherwise(1)
+    sums = rows.join(weights, "gram").groupBy("row").agg(F.sum(F.col("w") * times).alias("total"))
+    ratio = F.coalesce("total", F.lit(0.0)) / (F.char_length("text") + 1)
+    return numbered.join(sums, "row", "left").select("text", ratio.alias("ratio"))
 
 
 def filter_urls(pages: DataFrame, rules: list[UrlRule], unwanted: tuple[str, ...] = UNWANTED_HOSTS, false_blocks: float = 0.001) -> DataFrame:
