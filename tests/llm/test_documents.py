@@ -204,6 +204,26 @@ def test_pieces_cover_every_token_once(docs):
         assert [a for a, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))] and sum(n for _, n in parts) <= 128
 
 
+def test_related_documents_share_windows_however_many_shards_there_are(spark):
+    # Made-up documents on 40 subjects; one subject holds a third of them.
+    rng = random.Random(9)
+    common = ["the", "of", "and", "was", "when", "under", "light", "house"]
+    subjects = [[f"{a}{b}" for b in ("ax", "orin", "umble", "etch")] for a in [f"{x}{y}q" for x in "bcdfgklm" for y in "aeiou"]]
+    rows = []
+    for i in range(900):
+        subject = 0 if i % 3 == 0 else rng.randrange(40)
+        rows.append((i, " ".join(rng.choice(subjects[subject] if rng.random() < 0.3 else common) for _ in range(60)), subject))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, subject int")
+    related = {}
+    for shard_tokens in (2_000_000, 4_000):
+        found = pack(docs, vocabulary("byte_bpe_50k.tiktoken"), window=512, shard_tokens=shard_tokens).orderBy("sequence_id", "offset").collect()
+        assert sum(r["length"] for r in found) == sum({r["doc_id"]: r["doc_tokens"] for r in found}.values())
+        pairs = [(rows[a["doc_id"]][2], rows[b["doc_id"]][2]) for a, b in zip(found, found[1:]) if a["sequence_id"] == b["sequence_id"]]
+        related[shard_tokens] = sum(a == b for a, b in pairs) / len(pairs), len({r["sequence_id"] >> 32 for r in found})
+    assert related[4_000][1] >= 15 and related[2_000_000][1] == 1
+    assert related[4_000][0] > 0.9 * related[2_000_000][0] > 0.6, related
+
+
 def test_merge_dropout_varies_and_decodes_to_the_text(docs):
     import sentencepiece
 

@@ -1,7 +1,8 @@
 """Packing by lexical retrieval: documents that share rare tokens end up in the same training sequence.
 
-Documents are tokenized once and dealt at random over shards of bounded size. Each shard builds a BM25
-inverted index over its documents' tokens, with document frequencies of the whole corpus. A sequence starts
+Documents are tokenized once and dealt over shards of bounded size, those with the same most telling token together.
+Each shard builds a BM25 inverted index over its documents' tokens, with document frequencies of the whole corpus.
+A sequence starts
 with a seed document; the seed's best unused neighbours follow until the window is full. The document that
 overflows is cut, and its rest seeds the next sequence, so only a shard's last sequence needs padding.
 """
@@ -103,6 +104,25 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
     return out
 
 
+def telling_token(ids: np.ndarray, idf: np.ndarray) -> int:
+    """The token that weighs most in a document; ``idf`` is 0 for tokens that no other document has."""
+    own, tf = distinct_ids(ids)
+    return int(own[np.argmax(idf[own] * tf / (tf + 1.2))])
+
+
+def shard_edges(sizes: dict[int, int], shard_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(start, width)`` of each token's documents when all are laid out in a row that is cut into shards.
+
+    Width 0 keeps a token's documents in one shard; those of a token that fills more than one are spread over its width.
+    """
+    start, width, at = np.zeros(1 << 16), np.zeros(1 << 16), 0
+    for token, size in sorted(sizes.items()):
+        wide = size > shard_tokens
+        start[token], width[token] = (at, size) if wide else (at + size / 2, 0)
+        at += size
+    return start / shard_tokens, width / shard_tokens
+
+
 class Index:
     """BM25 inverted index of one shard, with a query for the unused documents nearest to one of its own."""
 
@@ -116,14 +136,14 @@ class Index:
             weight = idf[own] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * len(ids) / mean))
             terms.append(own)
             weights.append(weight.astype(np.float32))
-            self.top.append(own[np.argsort(-idf[own], kind="stable")[: query_terms * 4]])
+            self.top.append(own[np.argsort(-idf[own], kind="stable")])
         term, doc = np.concatenate(terms), np.repeat(np.arange(self.n, dtype=np.int32), [len(x) for x in terms])
         order = np.argsort(term, kind="stable")
         self.docs, self.weights = doc[order], np.concatenate(weights)[order]
         self.starts = np.searchsorted(term[order], np.arange((1 << 16) + 1))
 
     def nearest(self, seed: int, used: np.ndarray, most: int) -> np.ndarray:
-        """Unused documents that share the seed's rarest tokens, best first; ties go to the earlier one."""
+        """Unused documents that share the rarest of the seed's tokens that others have, best first, then earlier ones."""
         top = self.top[seed]
         top = top[self.starts[top.astype(np.int64) + 1] - self.starts[top] > 1][: self.query_terms]
         if not len(top):
@@ -176,11 +196,24 @@ def pack(docs: DataFrame, ranks_path: str, window: int = 1024, shard_tokens: int
     """
     with open(os.fspath(ranks_path), "rb") as file:
         ranks = file.read()
-    tokens = materialize(docs.select("doc_id", token_ids(F.col("text"), ranks).alias("ids")), "packing_tokens")
-    size = tokens.agg(F.count("*").alias("docs"), F.sum(F.octet_length("ids") / 2).alias("tokens")).first()
-    n_shards = int((size["tokens"] or 0) // shard_tokens) + 1
+    tokens = materialize(docs.select("doc_id", token_ids(F.col("text"), ranks).alias("ids"), F.monotonically_increasing_id().alias("row")), "packing_tokens")
+    size = tokens.agg(F.count("*").alias("docs")).first()
     frequency = document_frequencies(tokens)
     idf = np.log1p((size["docs"] - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+    shared_idf = np.where(frequency > 1, idf, 0).astype(np.float32)
+
+    @arrow_udf("int")
+    def topic(ids: pa.Array) -> pa.Array:
+        return pa.array([telling_token(np.frombuffer(x.as_buffer(), np.uint16), shared_idf) for x in ids], pa.int32())
+
+    # A row for each entry of the vocabulary at most.
+    sizes = tokens.select(topic("ids").alias("topic"), F.octet_length("ids").alias("size")).groupBy("topic").agg((F.sum("size") / 2).alias("tokens"))
+    start, width = shard_edges({r["topic"]: r["tokens"] for r in sizes.collect()}, shard_tokens)
+
+    @arrow_udf("int")
+    def shard_of(ids: pa.Array, place: pa.Array) -> pa.Array:
+        topics = np.array([telling_token(np.frombuffer(x.as_buffer(), np.uint16), shared_idf) for x in ids], np.int64)
+        return pa.array((start[topics] + width[topics] * place.to_numpy()).astype(np.int32))
 
     def pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "ids"], kind="stable")
@@ -192,6 +225,7 @@ def pack(docs: DataFrame, ranks_path: str, window: int = 1024, shard_tokens: int
         ]
         return pd.DataFrame(out, columns=[x.split()[0] for x in PIECES.split(", ")])
 
-    # A shard is a random part of the corpus of bounded size, whatever sources or copies the corpus holds.
-    dealt = tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)))
+    # From 0 to 1, the same for a row whenever it is computed again.
+    place = F.pmod(F.xxhash64("row"), F.lit(1 << 20)) / (1 << 20)
+    dealt = tokens.select("doc_id", "ids", shard_of("ids", place).alias("shard"))
     return dealt.groupBy("shard").applyInPandas(pack_shard, PIECES)
