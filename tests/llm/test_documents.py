@@ -238,6 +238,21 @@ def test_merge_dropout_varies_and_decodes_to_the_text(docs):
     assert sum(r["k1"] != r["k2"] for r in rows) > 30
 
 
+def test_each_candidate_merge_is_skipped_by_its_own_hash():
+    merges = pieces.Merges(pieces.read_model(vocabulary("piece_bpe_32k.model")))
+    words = [*{" " + w for w in (prose(4000, 3) + " Überstraße naïve 日本語 a▁b --==-- " + "ab" * 40).split()}, "    deep", " ", "\n"]
+    keys = pieces.word_keys(words, np.full(len(words), 7, np.uint64))
+    assert len(set(keys.tolist())) == len(words)
+    for dropout in (0.0, 0.1, 0.5, 1.0):
+        together = pieces.merged_together(merges, words, keys, dropout)
+        assert together == [pieces.merged_alone(merges, w, k, dropout) for w, k in zip(words, keys)]
+    # Within one variant, a piece is made in some words and skipped in others.
+    ends = [w for w in words if w.endswith("ly")]
+    ids = dict(zip(words, (np.frombuffer(x, np.int32) for x in pieces.merged_together(merges, words, keys, 0.3))))
+    last = {len(ids[w]) > 1 and ids[w][-1] == merges.of_char[ord("y")] for w in ends}
+    assert last == {True, False}
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "kola mani soru teki".split(), "bb": "zwyx brxt qwuv plzk".split()}
     text = lambda lang, seed: " ".join(random.Random(seed).choices(words[lang], k=30))

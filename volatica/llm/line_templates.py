@@ -52,11 +52,13 @@ def without_recurring_lines(
     A line goes if its template is in ``min_docs`` documents, or in two and it has ``passage_words`` words.
     A document that shares more than the part ``most`` of its characters is a copy of others rather than a page
     with notices: it keeps its passages, and if notices are more than that part of it, it stays whole. Copies
-    are left to de-duplication of whole documents. Null and empty texts stay as they are. ``docs`` may have any
-    other columns.
+    are left to de-duplication of whole documents. Null and empty texts stay as they are, repeated rows are treated
+    alike, an empty table gives no rows. ``docs`` may have any other columns.
     """
     found = recurring_lines(docs.select("doc_id", "text"), min_docs, min_words, depth)
-    found = found.select(F.col("doc_id").alias("_template_doc"), F.col("shared").alias("_shared"), F.col("often").alias("_often"))
+    # In a struct, the documents' columns can have any names.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    joined = rows.join(found, F.col("doc.doc_id") == F.col("doc_id"), "left")
 
     def placed(line: Column) -> Column:
         of = lambda t: F.struct(line.alias("line"), words(t).alias("words"), F.when(words(t) >= min_words, template(t, depth)).otherwise(0).alias("template"))
@@ -64,15 +66,14 @@ def without_recurring_lines(
 
     def cleaned(lines: Column) -> Column:
         without = lambda goes: F.array_join(F.transform(F.filter(lines, lambda x: ~goes(x)), lambda x: x["line"]), "\n")
-        enough = lambda text: F.char_length(text) >= (1 - most) * F.char_length("text")
-        often = lambda x: F.array_contains("_often", x["template"])
-        shared = lambda x: F.array_contains("_shared", x["template"])
-        notices_gone = let(without(often), lambda x: F.when(enough(x), x).otherwise(F.col("text")))
+        enough = lambda text: F.char_length(text) >= (1 - most) * F.char_length("doc.text")
+        often = lambda x: F.array_contains("often", x["template"])
+        shared = lambda x: F.array_contains("shared", x["template"])
+        notices_gone = let(without(often), lambda x: F.when(enough(x), x).otherwise(F.col("doc.text")))
         return F.when(enough(without(shared)), without(lambda x: often(x) | (shared(x) & (x["words"] >= passage_words)))).otherwise(notices_gone)
 
-    joined = docs.join(found, F.col("doc_id") == F.col("_template_doc"), "left")
-    text = F.when(F.col("_shared").isNull(), F.col("text")).otherwise(let(F.transform(F.split("text", "\n"), placed), cleaned))
-    joined = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_shared").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
-    return joined.select(*docs.columns)
+    text = F.when(F.col("shared").isNull(), F.col("doc.text")).otherwise(let(F.transform(F.split("doc.text", "\n"), placed), cleaned))
+    joined = joined.select("doc", "shared", text.alias("text"))
+    length = F.when(F.col("shared").isNull(), F.col("doc")["n_chars"]).otherwise(F.char_length("text").cast("long")) if "n_chars" in docs.columns else None
+    changed = {"text": F.col("text"), "n_chars": length}
+    return joined.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

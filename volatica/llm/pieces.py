@@ -1,15 +1,20 @@
 """Encoding with a SentencePiece BPE vocabulary under seeded merge dropout, and decoding.
 
-Plain BPE keeps an agenda of candidate merges and always takes the best-scored one. Here a hash keyed by seed and
-variant says of each kind of merge whether the agenda skips it. Another key gives another segmentation of the
-same text, the same key always the same one, and all of them decode to the text.
+Plain BPE keeps an agenda of candidate merges and always takes the best-scored one. Here, a candidate that is taken from
+the agenda is skipped if a hash of seed, variant, word and place says so. The same merge may then happen in one word and not in
+another, or at one place of a word only. Another key gives another segmentation of the same text, the same key always
+the same one, and all of them decode to the text.
+
+No piece goes on after a blank, so the words of a batch, each with the blanks before it, have agendas of their own. Those of all new
+words advance together, one candidate per word at a time.
 """
 
 from __future__ import annotations
 
 import functools
+import heapq
 import os
-import zlib
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,67 +24,174 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 BLANK = "▁"
-#: In a vocabulary file each piece is a message in field 1; this sets its type to "control", which no merge makes.
-PIECE, CONTROL = 0x0A, b"\x18\x03"
-
-
-def _number(data: bytes, at: int) -> tuple[int, int]:
-    """A variable-length number at ``at``, and where it ends."""
-    value = shift = 0
-    while True:
-        value |= (data[at] & 127) << shift
-        at, shift = at + 1, shift + 7
-        if data[at - 1] < 128:
-            return value, at
-
-
-def _written(value: int) -> bytes:
-    out = bytearray()
-    while value > 127:
-        out.append(value & 127 | 128)
-        value >>= 7
-    return bytes([*out, value])
-
-
-def without_merges(model: bytes, key: str, dropout: float) -> bytes:
-    """The vocabulary with the merges taken out that the keyed hash skips; ids stay as they are.
-
-    Single characters, bytes and special pieces always stay, so every text can still be written.
-    """
-    out, at, start = bytearray(), 0, zlib.crc32(key.encode())
-    while at < len(model) and model[at] == PIECE:
-        size, body = _number(model, at + 1)
-        message = model[body : body + size]
-        length, text = _number(message, 1)
-        piece, rest = message[text : text + length], message[text + length :]
-        normal = len(rest) == 5  # a score and no type
-        if normal and len(piece.decode()) > 1 and zlib.crc32(piece, start) < dropout * 2**32:
-            message += CONTROL
-        out += bytes([PIECE]) + _written(len(message)) + message
-        at = body + size
-    return bytes(out) + model[at:]
-
-
-class MergeEncoder:
-    """Encodes whole texts with the merges that one key leaves."""
-
-    def __init__(self, model: bytes, key: str, dropout: float):
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=without_merges(model, key, dropout))
-        self.mark = [self.model.piece_to_id(f"<0x{b:02X}>") for b in BLANK.encode()]
-
-    def encode(self, text: str) -> list[int]:
-        # The blank's own mark inside a text is written as bytes, else it would decode as a blank.
-        first, *others = text.split(BLANK)
-        ids = self.model.encode(first)
-        for part in others:
-            # A line end before the part keeps the leading blank, which encoding adds, apart from it.
-            ids += self.mark + self.model.encode("\n" + part)[2:]
-        return ids
-
-
-@functools.lru_cache(maxsize=16)
-def _encoder(model: bytes, key: str, dropout: float) -> MergeEncoder:
-    return MergeEncoder(model, key, dropout)
+#: Blanks with the word after them, or a line end, which no merge crosses.
+WORD = re.compile(" *[^ \n]+| +|\n")
+NONE, DONE = -1, np.int64(2**62)
+#: Characters beyond which a word's agenda is a heap of its own, words encoded at once, and words remembered.
+LONG, TOGETHER, REMEMBERED = 48, 200_000, 300_000
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit hashes."""
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return x ^ (x >> np.uint64(33))
+
+
+class Merges:
+    """The vocabulary as tables: a piece for each character, and the merge of each pair of pieces."""
+
+    def __init__(self, model: bytes):
+        own = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.size = own.get_piece_size()
+        pieces = {own.id_to_piece(i): i for i in range(self.size) if not (own.is_control(i) or own.is_unknown(i) or own.is_byte(i))}
+        self.bytes = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.of_char = np.full(0x110000, NONE, np.int32)
+        for piece, i in pieces.items():
+            if len(piece) == 1:
+                self.of_char[ord(piece)] = i
+        # The blank's own mark in a text is written as bytes, else it would decode as a blank.
+        self.of_char[ord(" ")], self.of_char[ord(BLANK)] = self.of_char[ord(BLANK)], NONE
+        pairs = {pieces[p[:k]] * self.size + pieces[p[k:]]: i for p, i in pieces.items() for k in range(1, len(p)) if p[:k] in pieces and p[k:] in pieces}
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.merged = np.array([*(pairs[x] for x in self.pairs.tolist()), NONE], np.int64)
+        by_score = sorted(pieces.values(), key=lambda i: (-own.get_score(i), i))
+        self.rank = np.full(self.size + 1, DONE, np.int64)  # that of no merge stands last
+        self.rank[by_score] = np.arange(len(by_score))
+
+    def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair makes, or ``NONE``."""
+        pair = np.where((left < 0) | (right < 0), -1, left * self.size + right)
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs.take(at, mode="clip") == pair, self.merged[at], NONE)
+
+    def written(self, pieces: list[int], chars: list[int]) -> bytes:
+        """Ids as 32-bit numbers; a character without a piece becomes its bytes."""
+        ids = [x for i, c in zip(pieces, chars) for x in ([i] if i >= 0 else [self.bytes[b] for b in chr(c).encode("utf-8", "replace")])]
+        return np.array(ids, np.int32).tobytes()
+
+
+def skipped(key: np.ndarray, start: np.ndarray, end: np.ndarray, piece: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the keyed hash skips the merge into ``piece`` of the characters from ``start`` to ``end``."""
+    place = start * np.int64(1_000_003) + end * np.int64(7_919) + piece * np.int64(2_654_435_761)
+    return (_mixed(key ^ _mixed(place.astype(np.uint64))) >> np.uint64(32)).astype(np.float64) < dropout * 2.0**32
+
+
+def word_keys(words: list[str], chosen: np.ndarray) -> np.ndarray:
+    """A hash of each word and its key."""
+    codes, sizes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32), np.array([len(w) for w in words])
+    start = np.cumsum(sizes) - sizes
+    place = np.arange(len(codes)) - np.repeat(start, sizes)
+    return _mixed(np.add.reduceat(_mixed(codes.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32))), start) ^ chosen)
+
+
+def merged_alone(merges: Merges, word: str, key: np.uint64, dropout: float) -> bytes:
+    """Ids of one word by a plain agenda."""
+    chars = [ord(c) for c in word]
+    pieces, n = [int(merges.of_char[c]) for c in chars], len(word)
+    after, before, agenda = list(range(1, n + 1)), list(range(-1, n - 1)), []
+    one = lambda x: np.array([x], np.int64)
+
+    def offer(i: int, j: int) -> None:
+        if i >= 0 and j < n and (m := int(merges.merge(one(pieces[i]), one(pieces[j]))[0])) != NONE:
+            heapq.heappush(agenda, (int(merges.rank[m]), i, j, m, pieces[i], pieces[j]))
+
+    for i in range(n - 1):
+        offer(i, i + 1)
+    while agenda:
+        _, i, j, m, left, right = heapq.heappop(agenda)
+        if pieces[i] != left or after[i] != j or pieces[j] != right:
+            continue  # one of the two has changed
+        end = after[j]
+        if skipped(np.array([key]), one(i), one(end), one(m), dropout)[0]:
+            continue
+        pieces[i], pieces[j], after[i] = m, -2, end
+        if end < n:
+            before[end] = i
+        offer(before[i], i)
+        offer(i, end)
+    left = [i for i in range(n) if pieces[i] != -2]
+    return merges.written([pieces[i] for i in left], [chars[i] for i in left])
+
+
+def merged_together(merges: Merges, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
+    """Ids of words of similar length: all agendas advance together, in the order that each would have alone."""
+    sizes = np.array([len(w) for w in words])
+    n, width = len(words), int(sizes.max()) + 1  # the last column ends the longest word
+    chars = np.zeros((n, width), np.uint32)
+    chars[np.arange(width) < sizes[:, None]] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    pieces = np.where(np.arange(width) < sizes[:, None], merges.of_char[chars], -2).astype(np.int64)
+    made = np.full((n, width), NONE, np.int64)
+    made[:, :-1] = merges.merge(pieces[:, :-1], pieces[:, 1:])
+    rank = merges.rank[made]
+    after, before = np.tile(np.arange(1, width + 1), (n, 1)), np.tile(np.arange(-1, width - 1), (n, 1))
+    rows = np.arange(n)
+    while len(rows):
+        i = rank[rows].argmin(axis=1)
+        busy = rank[rows, i] < DONE
+        rows, i = rows[busy], i[busy]
+        j, m = after[rows, i], made[rows, i]
+        end = after[rows, j]
+        rank[rows, i] = DONE
+        taken = ~skipped(keys[rows], i, end, m, dropout)
+        r, i, j, m, end = rows[taken], i[taken], j[taken], m[taken], end[taken]
+        pieces[r, i], pieces[r, j], rank[r, j], after[r, i] = m, -2, DONE, end
+        inner = end < width
+        before[r[inner], end[inner]] = i[inner]
+        made[r, i] = merges.merge(m, np.where(inner, pieces[r, np.minimum(end, width - 1)], NONE))
+        rank[r, i] = merges.rank[made[r, i]]
+        p = before[r, i]
+        r, i, p, m = r[p >= 0], i[p >= 0], p[p >= 0], m[p >= 0]
+        made[r, p] = merges.merge(pieces[r, p], m)
+        rank[r, p] = merges.rank[made[r, p]]
+    left = pieces != -2
+    ids, ends = pieces[left].astype(np.int32).tobytes(), 4 * np.cumsum(left.sum(axis=1))
+    out = [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+    for k in np.flatnonzero((pieces == NONE).any(axis=1)).tolist():
+        out[k] = merges.written(pieces[k, left[k]].tolist(), chars[k, left[k]].tolist())
+    return out
+
+
+class Encoder:
+    """Encodes texts under merge dropout and remembers words."""
+
+    def __init__(self, model: bytes, seed: int, dropout: float):
+        self.merges, self.seed, self.dropout = Merges(model), seed, dropout
+        self.known: dict[int, dict[str, bytes]] = {}
+
+    def learn(self, words: list[tuple[int, str]]) -> None:
+        """Encode words, each under its variant, and remember them."""
+        words.sort(key=lambda x: len(x[1]))
+        chosen = _mixed(np.array([v for v, _ in words], np.uint64) + (np.uint64(self.seed % 2**32) << np.uint64(32)) + np.uint64(1))
+        keys = word_keys([w for _, w in words], chosen)
+        start = 0
+        while start < len(words):
+            size = len(words[start][1])
+            end = start + 1
+            if size <= LONG:
+                while end < len(words) and len(words[end][1]) <= size + size // 4 and end - start < TOGETHER:
+                    end += 1
+                found = merged_together(self.merges, [w for _, w in words[start:end]], keys[start:end], self.dropout)
+            else:
+                found = [merged_alone(self.merges, words[start][1], keys[start], self.dropout)]
+            for (variant, word), ids in zip(words[start:end], found):
+                self.known.setdefault(variant, {})[word] = ids
+            start = end
+
+    def encode(self, texts: list[str], variants: list[int]) -> list[np.ndarray]:
+        """Piece ids of each text; encoding puts a blank before a text, which decoding takes away."""
+        cut = [WORD.findall(" " + text) if text else [] for text in texts]
+        if sum(map(len, self.known.values())) > REMEMBERED:
+            self.known.clear()
+        new = {(v, w) for v, words in zip(variants, cut) for w in set(words).difference(self.known.get(v, ()))}
+        if new:
+            self.learn(list(new))
+        return [np.frombuffer(b"".join(map(self.known[v].__getitem__, words)) if words else b"", np.int32) for v, words in zip(variants, cut)]
+
+
+@functools.lru_cache(maxsize=4)
+def _encoder(model: bytes, seed: int, dropout: float) -> Encoder:
+    return Encoder(model, seed, dropout)
 
 
 @functools.lru_cache(maxsize=2)
@@ -93,17 +205,24 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode(text: Column, key: Column, model: bytes, seed: int = 0, dropout: float = 0.1, variants: int = 4) -> Column:
+def encode(text: Column, key: Column, model: bytes, seed: int = 0, dropout: float = 0.1, variants: int = 64) -> Column:
     """``array<int>`` of piece ids of each whole text; null stays null, an empty text has no ids.
 
-    ``key`` (such as the document id) chooses one of ``variants`` segmentations; equal inputs always give
-    equal ids. ``dropout`` is the share of merges that are skipped; 0 gives the plain encoding.
+    ``key`` (such as the document id) chooses one of ``variants``; equal inputs always give equal ids, repeated rows among
+    them. ``dropout`` is the share of candidate merges that are skipped; 0 gives the plain encoding.
     """
 
     @arrow_udf("array<int>")
     def pieces(texts: pa.Array, chosen: pa.Array) -> pa.Array:
-        encoders = [_encoder(model, f"{seed}/{i}", dropout) for i in range(variants)]
-        found = [None if x is None else np.array(encoders[v].encode(x), np.int32) for x, v in zip(texts.to_pylist(), chosen.to_pylist(), strict=True)]
+        encoder, found, at = _encoder(model, seed, dropout), [], 0
+        # A few texts at a time, as their words take many times the texts' size.
+        sizes = np.cumsum([len(x.as_buffer() or b"") for x in texts]) // (1 << 21) if len(texts) else np.zeros(0)
+        while at < len(texts):
+            end = int(np.searchsorted(sizes, sizes[at], "right"))
+            part = texts.slice(at, end - at).to_pylist()
+            ids = encoder.encode([x or "" for x in part], chosen.slice(at, end - at).to_pylist())
+            found += [None if x is None else y for x, y in zip(part, ids)]
+            at = end
         return pa.array(found, pa.list_(pa.int32()))
 
     return pieces(text, F.pmod(F.xxhash64(key), F.lit(variants)).cast("int"))
