@@ -241,7 +241,7 @@ def test_merge_dropout_varies_and_decodes_to_the_text(docs):
 def test_each_candidate_merge_is_skipped_by_its_own_hash():
     merges = pieces.Merges(pieces.read_model(vocabulary("piece_bpe_32k.model")))
     words = [*{" " + w for w in (prose(4000, 3) + " Überstraße naïve 日本語 a▁b --==-- " + "ab" * 40).split()}, "    deep", " ", "\n"]
-    keys = pieces.word_keys(words, np.full(len(words), 7, np.uint64))
+    keys = pieces.word_keys(words, np.array([len(w) for w in words]), np.full(len(words), 7, np.uint64))
     assert len(set(keys.tolist())) == len(words)
     for dropout in (0.0, 0.1, 0.5, 1.0):
         together = pieces.merged_together(merges, words, keys, dropout)

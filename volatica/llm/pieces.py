@@ -28,7 +28,7 @@ BLANK = "▁"
 WORD = re.compile(" *[^ \n]+| +|\n")
 NONE, DONE = -1, np.int64(2**62)
 #: Characters beyond which a word's agenda is a heap of its own, words encoded at once, and words remembered.
-LONG, TOGETHER, REMEMBERED = 48, 200_000, 300_000
+LONG, TOGETHER, REMEMBERED = 48, 10_000, 300_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -77,9 +77,9 @@ def skipped(key: np.ndarray, start: np.ndarray, end: np.ndarray, piece: np.ndarr
     return (_mixed(key ^ _mixed(place.astype(np.uint64))) >> np.uint64(32)).astype(np.float64) < dropout * 2.0**32
 
 
-def word_keys(words: list[str], chosen: np.ndarray) -> np.ndarray:
-    """A hash of each word and its key."""
-    codes, sizes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32), np.array([len(w) for w in words])
+def word_keys(words: list[str], sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """A hash of each word, of ``sizes`` characters, and its key."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
     start = np.cumsum(sizes) - sizes
     place = np.arange(len(codes)) - np.repeat(start, sizes)
     return _mixed(np.add.reduceat(_mixed(codes.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32))), start) ^ chosen)
@@ -116,7 +116,7 @@ def merged_alone(merges: Merges, word: str, key: np.uint64, dropout: float) -> b
 
 def merged_together(merges: Merges, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
     """Ids of words of similar length: all agendas advance together, in the order that each would have alone."""
-    sizes = np.array([len(w) for w in words])
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
     n, width = len(words), int(sizes.max()) + 1  # the last column ends the longest word
     chars = np.zeros((n, width), np.uint32)
     chars[np.arange(width) < sizes[:, None]] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -159,33 +159,37 @@ class Encoder:
         self.merges, self.seed, self.dropout = Merges(model), seed, dropout
         self.known: dict[int, dict[str, bytes]] = {}
 
-    def learn(self, words: list[tuple[int, str]]) -> None:
-        """Encode words, each under its variant, and remember them."""
-        words.sort(key=lambda x: len(x[1]))
-        chosen = _mixed(np.array([v for v, _ in words], np.uint64) + (np.uint64(self.seed % 2**32) << np.uint64(32)) + np.uint64(1))
-        keys = word_keys([w for _, w in words], chosen)
-        start = 0
+    def learn(self, new: dict[int, list[str]]) -> None:
+        """Encode the new words of each variant and remember them."""
+        words, counts = [w for own in new.values() for w in own], [len(own) for own in new.values()]
+        chosen = np.repeat(np.array(list(new), np.uint64), counts) + (np.uint64(self.seed % 2**32) << np.uint64(32)) + np.uint64(1)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        keys, order, found = word_keys(words, sizes, _mixed(chosen)), np.argsort(sizes, kind="stable"), np.empty(len(words), object)
+        ordered, start = sizes[order], 0
         while start < len(words):
-            size = len(words[start][1])
-            end = start + 1
+            size = ordered[start]
+            end = min(start + TOGETHER, int(np.searchsorted(ordered, size + size // 4, "right"))) if size <= LONG else start + 1
+            own = order[start:end]
             if size <= LONG:
-                while end < len(words) and len(words[end][1]) <= size + size // 4 and end - start < TOGETHER:
-                    end += 1
-                found = merged_together(self.merges, [w for _, w in words[start:end]], keys[start:end], self.dropout)
+                found[own] = merged_together(self.merges, [words[k] for k in own.tolist()], keys[own], self.dropout)
             else:
-                found = [merged_alone(self.merges, words[start][1], keys[start], self.dropout)]
-            for (variant, word), ids in zip(words[start:end], found):
-                self.known.setdefault(variant, {})[word] = ids
+                found[own[0]] = merged_alone(self.merges, words[own[0]], keys[own[0]], self.dropout)
             start = end
+        ends = np.cumsum(counts).tolist()
+        for (variant, own), end in zip(new.items(), ends):
+            self.known.setdefault(variant, {}).update(zip(own, found[end - len(own) : end].tolist()))
 
     def encode(self, texts: list[str], variants: list[int]) -> list[np.ndarray]:
         """Piece ids of each text; encoding puts a blank before a text, which decoding takes away."""
         cut = [WORD.findall(" " + text) if text else [] for text in texts]
         if sum(map(len, self.known.values())) > REMEMBERED:
             self.known.clear()
-        new = {(v, w) for v, words in zip(variants, cut) for w in set(words).difference(self.known.get(v, ()))}
+        used: dict[int, set[str]] = {}
+        for variant, words in zip(variants, cut):
+            used.setdefault(variant, set()).update(words)
+        new = {v: own for v, words in used.items() if (own := list(words.difference(self.known.setdefault(v, {}))))}
         if new:
-            self.learn(list(new))
+            self.learn(new)
         return [np.frombuffer(b"".join(map(self.known[v].__getitem__, words)) if words else b"", np.int32) for v, words in zip(variants, cut)]
 
 
@@ -205,7 +209,7 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode(text: Column, key: Column, model: bytes, seed: int = 0, dropout: float = 0.1, variants: int = 64) -> Column:
+def encode(text: Column, key: Column, model: bytes, seed: int = 0, dropout: float = 0.1, variants: int = 16) -> Column:
     """``array<int>`` of piece ids of each whole text; null stays null, an empty text has no ids.
 
     ``key`` (such as the document id) chooses one of ``variants``; equal inputs always give equal ids, repeated rows among
