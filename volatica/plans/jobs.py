@@ -416,6 +416,7 @@ def _landings_cfg(run: str) -> StreamConfig:
         checkpoint=f"{run}/checkpoints",
         source_options={"maxFilesPerTrigger": str(2**31 - 1)},  # a landing is never cut
         trigger={"processingTime": "0 seconds"},
+        seq_per_key=False,
     )
 
 

@@ -56,17 +56,6 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def publish_once(df: DataFrame, folder: str, staging: str) -> None:
-    """Write ``df`` below ``staging`` and move it to ``folder``, unless ``folder`` is there already.
-
-    For folders that running streams watch: they see all files of a write or none. Needs a file system that
-    renames a folder in one step, as HDFS does.
-    """
-    fs, to, _ = _fs(df.sparkSession, folder)
-    if not fs.exists(to):
-        move_folder(df.sparkSession, write_once(df, staging), folder)
-
-
 def child_ids(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Ids of the folders ``<root>/<prefix>=<id>``, committed or not, from one listing."""
     fs, hpath, _ = _fs(spark, root)

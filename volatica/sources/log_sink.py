@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volatica import schemas
-from volatica.sources.commit import committed_children, publish_once, read_committed, write_once
+from volatica.sources.commit import committed_children, read_committed, write_once
 
 # Partitions of the published logs, as the key-hashed log they model.
 LOG_PARTITIONS = 3
@@ -87,27 +87,19 @@ def write_log_batch(records: DataFrame, path: str, batch: str | int, topics: Top
     Files read in name order give each key's records in rising ``seq``; ranges also split a hot key. With
     ``topics`` the records written are also sent there; a batch that is replayed is sent again.
     """
-    written = write_once(_in_key_order(records), f"{path.rstrip('/')}/batch={batch}")
+    in_order = as_log_records(records).repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+    written = write_once(in_order, f"{path.rstrip('/')}/batch={batch}")
     if topics is not None:
         topics.send(records.sparkSession.read.schema(schemas.LOG).parquet(written))
     return written
 
 
-def _in_key_order(records: DataFrame) -> DataFrame:
-    return as_log_records(records).repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+def log_files(path: str) -> str:
+    """Pattern of the files of the log at ``path``, for streams that follow it.
 
-
-def publish_log_batch(records: DataFrame, path: str, batch: int) -> None:
-    """Publish ``records`` as batch ``batch`` of a log that running streams read as ``<path>/*``, once and whole."""
-    publish_once(_in_key_order(records), f"{path}/{batch:010d}", f"{path}_unpublished/batch={batch}")
-
-
-def read_published_log(spark: SparkSession, path: str) -> DataFrame:
-    """All records of a log written by ``publish_log_batch``; none if nothing was published yet."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], schemas.LOG)
-    return spark.read.schema(schemas.LOG).option("recursiveFileLookup", True).parquet(path)
+    A stream also sees what a failed write left behind, so it may get a record twice; equal keys and numbers tell.
+    """
+    return f"{path.rstrip('/')}/batch=*/attempt=*"
 
 
 def read_log_batches(spark: SparkSession, path: str, exclude_batch: str | int | None = None) -> DataFrame | None:
