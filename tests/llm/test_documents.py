@@ -16,7 +16,7 @@ from volatica.llm.line_templates import without_recurring_lines
 from volatica.llm.near_duplicates import near_duplicates
 from volatica.llm.packing import pack
 from volatica.llm.quality_model import learn_quality, quality_score
-from volatica.llm.quality_rules import RULES, judge
+from volatica.llm.quality_rules import RULES, Rule, by_rejections_per_cost, judge, measured
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string"
@@ -273,3 +273,15 @@ def test_quality_of_held_out_texts(spark):
     assert all((scores[i] >= 0.5) == (i % 3 > 0) for i in range(90, 120)) and all(0 <= s <= 1 for s in scores.values())
     only = learn_quality(docs, labels.where("good"))
     assert all(r["s"] > 0.99 for r in docs.select(quality_score(F.col("text"), only).alias("s")).collect())
+
+
+def test_rules_run_by_rejections_per_cost(spark):
+    docs = spark.createDataFrame([(i, prose(400, i) if i % 2 else "one two", None) for i in range(400)], SCHEMA)
+    dear = Rule("dear", "length(regexp_replace(regexp_replace(text, '([a-z]+) ([a-z]+)', '$2 $1'), '[aeiou]', '')) > 100")
+    cheap, idle = Rule("cheap", "n_words > 100"), Rule("idle", "n_words < 0")
+    order = by_rejections_per_cost(measured(docs), (idle, dear, cheap))
+    assert [rule.name for rule in order] == ["cheap", "dear", "idle"]
+
+
+def test_rules_on_an_empty_table(spark):
+    assert judge(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -80,19 +80,31 @@ def measured(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFr
     )
 
 
-def by_rejections_per_cost(sample: DataFrame, rules: tuple[Rule, ...]) -> list[Rule]:
-    """Rules in the order in which to run them, from their time and rejections on a sample of measured rows."""
+def by_rejections_per_cost(sample: DataFrame, rules: tuple[Rule, ...], repeats: int = 20) -> list[Rule]:
+    """Rules in the order in which to run them, from their time and rejections on a sample of measured rows.
+
+    Each rule judges every row ``repeats`` times in one job, and the time of a rule that does next to nothing is
+    taken off, so that what is left is the rule's own work. Of equal worth, the cheaper rule comes first.
+    """
     sample = sample.persist()
+    rows = sample.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def tried(fails: str) -> tuple[float, int]:
+        times = []
+        for _ in range(2):
+            begun = time.perf_counter()
+            rejected = rows.agg(F.count_if(F.expr(fails))).first()[0]
+            times.append(time.perf_counter() - begun)
+        return min(times), rejected
+
     try:
         sample.count()
-        worth = []
-        for rule in rules:
-            begun = time.perf_counter()
-            rejected = sample.agg(F.count_if(F.expr(rule.fails))).first()[0]
-            worth.append((rejected / (time.perf_counter() - begun), rule))
+        idle = min(tried("n_words < 0")[0] for _ in range(2))
+        found = [(rule, *tried(rule.fails)) for rule in rules]
     finally:
         sample.unpersist()
-    return [rule for _, rule in sorted(worth, key=lambda x: -x[0])]
+    costs = {rule: max(seconds - idle, 1e-3) for rule, seconds, _ in found}
+    return [rule for rule, _, rejected in sorted(found, key=lambda x: (-x[2] / costs[x[0]], costs[x[0]]))]
 
 
 def first_failure(rules: list[Rule]) -> Column:
@@ -107,11 +119,12 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 50,
     """Counts and verdict of each document: ``base_failed``, the first ``failed_rule`` of the cascade, ``kept``.
 
     ``base_failed`` holds for texts of fewer than ``min_words`` words or where repeated windows cover more than
-    ``max_repeat_percent`` of them; such documents skip the cascade. ``sample_rows`` bounds the rows used to
-    order the rules.
+    ``max_repeat_percent`` of them; such documents skip the cascade. A random sample of about ``sample_rows`` rows
+    serves to order the rules. Repeated rows are judged alike, an empty table gives no rows.
     """
     rows = measured(docs)
-    order = by_rejections_per_cost(measured(docs.limit(sample_rows)), rules)
+    part = min(1.0, sample_rows / max(1, docs.count()))
+    order = by_rejections_per_cost(measured(docs.sample(part, seed=1)), rules)
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     judged = rows.withColumn("base_failed", base_failed).withColumn("failed_rule", F.when(~F.col("base_failed"), first_failure(order)))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull()).drop("text")
