@@ -182,6 +182,28 @@ def test_long_passages_go_from_two_documents_but_not_from_copies(spark):
     assert found == {1: own[0], 2: own[1], 3: rows[2][1], 4: rows[3][1]}
 
 
+def test_notices_go_from_short_pages_too(spark):
+    notice = "please accept all of our cookies before you go on reading this page"
+    rows = [(i, f"{notice}\n{prose(10, 500 + i)}", "en") for i in range(20)]
+    found = {r["doc_id"]: r["text"] for r in without_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: t.split("\n")[1] for i, t, _ in rows}
+
+
+def test_names_without_digits_become_fields(spark):
+    names = "Ada Ben Cleo Dora Emil Finn Gina Hugo Iris Jonas".split()
+    rows = [(i, f"welcome back dear {name} here is what your friends wrote today\n{prose(60, 600 + i)}", "en") for i, name in enumerate(names)]
+    found = {r["doc_id"]: r["text"] for r in without_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: t.split("\n")[1] for i, t, _ in rows}
+
+
+def test_copies_lose_the_passages_that_other_documents_share(spark):
+    passage = prose(55, 72)
+    page = "\n".join(prose(40, 700 + i) for i in range(8))
+    rows = [(i, f"{page}\n{passage}", "en") for i in range(1, 9)] + [(9, f"{prose(90, 720)}\n{passage}", "en")]
+    found = {r["doc_id"]: r["text"] for r in without_recurring_lines(spark.createDataFrame(rows + rows[:1], SCHEMA)).collect()}
+    assert found == {i: t.replace("\n" + passage, "") for i, t, _ in rows}
+
+
 def test_pieces_cover_every_token_once(docs):
     import tokenizers
 

@@ -1,9 +1,13 @@
 """Line de-duplication with a fixed-depth tree of line templates.
 
-The tree sends a line down by its number of words, then by its first words, in which every word that holds a
-digit counts as the field ``<*>``. Lines that reach the same leaf are one template if their further words agree
-too, fields again apart. Templates that recur in many documents (notices, menus) are dropped from
-all of them. A line of many words never recurs by chance, so such a passage goes if even two documents share it.
+The tree sends a line down by its number of words, then by its first words, to a leaf. A word that holds a digit is
+the field ``<*>`` everywhere. Where a leaf gets several different lines, it generalises them: a word that few of them have
+at its place becomes a field too, so that "welcome back Ada, here is what your friends wrote today" is one template with any name.
+Templates that recur across documents (notices, menus) are dropped from all of them. A line of many words never
+recurs by chance, so such a passage goes if even two documents share it.
+
+Copies of whole documents are no evidence of a notice: a document counts only if enough of it is new, that is, in
+no document of a smaller id.
 """
 
 from __future__ import annotations
@@ -13,17 +17,13 @@ from pyspark.sql import functions as F
 
 from volatica.llm.common import let, materialize
 
-DEPTH = 8
+DEPTH = 3
+FIELD = "<*>"
 #: A word with a digit, looked for at the starts of words only.
 FIELD_WORD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
-
-
-def template(line: Column, depth: int = DEPTH) -> Column:
-    """Hash of the leaf that a line reaches, its number of blank-separated words and first ``depth`` ones, and of the rest."""
-    first = F.substring_index(line, " ", depth)
-    rest = F.substr(line, F.char_length(first) + 1)
-    fields = lambda part: F.when(part.rlike("[0-9]"), F.regexp_replace(part, FIELD_WORD, "<*>")).otherwise(part)
-    return F.xxhash64(words(line), fields(first), fields(rest))
+#: A line is generalised only if so many of its words, and this part of them, stay: lines of a few common words agree by chance.
+MIN_CONSTANT_WORDS = 8
+MIN_CONSTANT_PART = 0.75
 
 
 def words(line: Column) -> Column:
@@ -31,49 +31,91 @@ def words(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 4, depth: int = DEPTH) -> DataFrame:
-    """``doc_id, shared, often``: the templates of each document that two, and at least ``min_docs``, documents have.
+def with_fields(line: Column) -> Column:
+    """``line`` with fields in place of words that hold a digit."""
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, FIELD_WORD, FIELD)).otherwise(line)
+
+
+def leaf(line: Column, depth: int) -> Column:
+    """The leaf that a line with fields reaches."""
+    return F.xxhash64(words(line), F.substring_index(line, " ", depth))
+
+
+def text_lines(text: Column) -> Column:
+    return F.transform(F.split(text, "\n"), F.trim)
+
 
-    Lines of fewer than ``min_words`` words belong to no template: they recur by chance.
+def document_lines(docs: DataFrame, min_words: int, depth: int) -> DataFrame:
+    """``doc_id, leaf, line, words, chars, all_chars``: the different lines of each document, as hashes.
+
+    Lines of fewer than ``min_words`` words are one line together, without a leaf: they tell copies from
+    other documents, but recur by chance.
+    """
+    parts = lambda x: F.struct(leaf(x, depth).alias("leaf"), F.xxhash64(x).alias("line"), words(x).alias("words"), F.char_length(x).alias("chars"))
+    long = F.transform(F.filter("lines", lambda x: words(x) >= min_words), lambda x: let(with_fields(x), parts))
+    short = F.array_join(F.filter("lines", lambda x: words(x) < min_words), "\n")
+    rest = F.struct(F.lit(None).cast("long").alias("leaf"), F.xxhash64(short, F.lit("short")).alias("line"), F.lit(0).alias("words"), F.char_length(short).alias("chars"))
+    found = docs.where("text is not null").select("doc_id", text_lines(F.col("text")).alias("lines"))
+    found = found.select("doc_id", F.array_distinct(F.concat(long, F.array(rest))).alias("lines"))
+    total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
+    return found.select("doc_id", total.alias("all_chars"), F.inline("lines"))
+
+
+def generalised(docs: DataFrame, lines: DataFrame, min_lines: int, depth: int) -> DataFrame:
+    """``line, template``: lines that differ from others in their leaf only in fields.
+
+    A word stays if at least ``min_lines`` different lines of the leaf have it at its place. Only leaves of so many
+    different lines are looked at, so most text is not split into words.
     """
-    lines = F.filter(F.transform(F.split("text", "\n"), F.trim), lambda x: words(x) >= min_words)
-    templates = F.array_distinct(F.transform(lines, lambda x: template(x, depth)))
-    rows = materialize(docs.where("text is not null").select("doc_id", F.explode(templates).alias("template")), "line_templates")
-    counts = rows.groupBy("template").agg(F.count("*").alias("n")).where("n >= 2")
-    often = F.collect_set(F.when(F.col("n") >= min_docs, F.col("template")))
-    return rows.join(counts, "template").groupBy("doc_id").agg(F.collect_set("template").alias("shared"), often.alias("often"))
+    fit = lines.where(F.col("words") >= MIN_CONSTANT_WORDS + 1).select("leaf", "line").distinct()
+    leaves = materialize(fit.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_lines).select("leaf"), "line_leaves")
+    long = F.filter(text_lines(F.col("text")), lambda x: words(x) > MIN_CONSTANT_WORDS)
+    texts = docs.where("text is not null").select(F.explode(F.array_distinct(F.transform(long, with_fields))).alias("text"))
+    texts = texts.withColumn("leaf", leaf(F.col("text"), depth)).join(leaves, "leaf", "left_semi").distinct()
+    placed = materialize(texts.select("leaf", F.xxhash64("text").alias("line"), F.posexplode(F.split("text", " ")).alias("at", "word")), "line_words")
+    common = placed.groupBy("leaf", "at", "word").agg(F.count("*").alias("n")).where(F.col("n") >= min_lines)
+    # Lines of which too little stays are left out before their words are put together again.
+    kept = placed.join(common.drop("n"), ["leaf", "at", "word"]).groupBy("leaf", "line").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("kept"))
+    sizes = placed.groupBy("line").agg((F.max("at") + 1).alias("words"))
+    enough = (F.size("kept") >= MIN_CONSTANT_WORDS) & (F.size("kept") >= MIN_CONSTANT_PART * F.col("words")) & (F.size("kept") < F.col("words"))
+    return kept.join(sizes, "line").where(enough).select("line", F.xxhash64("leaf", "kept").alias("template"))
+
+
+def recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 4, passage_words: int = 50, new: float = 0.2, depth: int = DEPTH) -> DataFrame:
+    """``doc_id, recurring``: hashes of the lines of each document whose template recurs across documents."""
+    lines = materialize(document_lines(docs, min_words, depth), "lines")
+    template = F.coalesce("template", "line").alias("template")
+    lines = lines.join(generalised(docs, lines, min_docs, depth), "line", "left").select("doc_id", "line", "words", "chars", "all_chars", template)
+    first = lines.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = F.collect_set(F.struct("template", "line", "words", "chars", (F.col("first") < F.col("doc_id")).alias("old"))).alias("shared")
+    by_doc = lines.join(first, "template").groupBy("doc_id").agg(shared, F.max("all_chars").alias("all_chars"))
+    old = F.aggregate("shared", F.lit(0).cast("long"), lambda n, x: n + F.when(x["old"], x["chars"]).otherwise(0))
+    by_doc = materialize(by_doc.select("doc_id", (old > (1 - new) * F.col("all_chars")).alias("copy"), "shared"), "shared_lines")
+    each = by_doc.select("doc_id", "copy", F.inline("shared")).where("words > 0")
+    own = by_doc.where("not copy").select(F.explode(F.array_distinct(F.transform("shared", lambda x: F.struct(x["template"].alias("template"), x["words"].alias("words"))))).alias("own")).select("own.*")
+    counts = own.where("words > 0").groupBy("template").agg(F.count("*").alias("n"), F.max("words").alias("words"))
+    recurring = counts.where((F.col("n") >= min_docs) | ((F.col("n") >= 2) & (F.col("words") >= passage_words))).select("template")
+    return each.join(recurring, "template", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("recurring"))
 
 
 def without_recurring_lines(
-    docs: DataFrame, min_docs: int = 5, min_words: int = 4, passage_words: int = 50, most: float = 0.5, depth: int = DEPTH
+    docs: DataFrame, min_docs: int = 5, min_words: int = 4, passage_words: int = 50, new: float = 0.2, depth: int = DEPTH
 ) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; ``n_chars``, if there, follows.
 
-    A line goes if its template is in ``min_docs`` documents, or in two and it has ``passage_words`` words.
-    A document that shares more than the part ``most`` of its characters is a copy of others rather than a page
-    with notices: it keeps its passages, and if notices are more than that part of it, it stays whole. Copies
-    are left to de-duplication of whole documents. Null and empty texts stay as they are, repeated rows are treated
-    alike, an empty table gives no rows. ``docs`` may have any other columns.
+    A line of ``min_words`` words or more goes if its template is in ``min_docs`` documents, or in two and it has
+    ``passage_words`` words. Documents of which less than the part ``new`` is new don't count, but lose what recurs in others.
+    So copies stay alike, and whole but for notices; de-duplication of whole documents can find them.
+    Null and empty texts stay as they are, repeated rows are treated alike and count once, an empty table gives no rows.
+    ``docs`` may have any other columns.
     """
-    found = recurring_lines(docs.select("doc_id", "text"), min_docs, min_words, depth)
+    found = recurring_lines(docs.select("doc_id", "text"), min_docs, min_words, passage_words, new, depth)
     # In a struct, the documents' columns can have any names.
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     joined = rows.join(found, F.col("doc.doc_id") == F.col("doc_id"), "left")
-
-    def placed(line: Column) -> Column:
-        of = lambda t: F.struct(line.alias("line"), words(t).alias("words"), F.when(words(t) >= min_words, template(t, depth)).otherwise(0).alias("template"))
-        return let(F.trim(line), of)
-
-    def cleaned(lines: Column) -> Column:
-        without = lambda goes: F.array_join(F.transform(F.filter(lines, lambda x: ~goes(x)), lambda x: x["line"]), "\n")
-        enough = lambda text: F.char_length(text) >= (1 - most) * F.char_length("doc.text")
-        often = lambda x: F.array_contains("often", x["template"])
-        shared = lambda x: F.array_contains("shared", x["template"])
-        notices_gone = let(without(often), lambda x: F.when(enough(x), x).otherwise(F.col("doc.text")))
-        return F.when(enough(without(shared)), without(lambda x: often(x) | (shared(x) & (x["words"] >= passage_words)))).otherwise(notices_gone)
-
-    text = F.when(F.col("shared").isNull(), F.col("doc.text")).otherwise(let(F.transform(F.split("doc.text", "\n"), placed), cleaned))
-    joined = joined.select("doc", "shared", text.alias("text"))
-    length = F.when(F.col("shared").isNull(), F.col("doc")["n_chars"]).otherwise(F.char_length("text").cast("long")) if "n_chars" in docs.columns else None
+    goes = lambda x: (words(x) >= min_words) & F.array_contains("recurring", F.xxhash64(with_fields(x)))
+    left = F.array_join(F.filter(text_lines(F.col("doc.text")), lambda x: ~goes(x)), "\n")
+    joined = joined.select("doc", "recurring", F.when(F.col("recurring").isNull(), F.col("doc.text")).otherwise(left).alias("text"))
+    length = F.when(F.col("recurring").isNull(), F.col("doc")["n_chars"]).otherwise(F.char_length("text").cast("long")) if "n_chars" in docs.columns else None
     changed = {"text": F.col("text"), "n_chars": length}
     return joined.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
