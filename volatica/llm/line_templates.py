@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volatica.llm.common import let, materialize
+from volatica.llm.common import materialize
 
 DEPTH = 3
 FIELD = "<*>"
@@ -52,11 +52,11 @@ def document_lines(docs: DataFrame, min_words: int, depth: int) -> DataFrame:
     other documents, but recur by chance.
     """
     parts = lambda x: F.struct(leaf(x, depth).alias("leaf"), F.xxhash64(x).alias("line"), words(x).alias("words"), F.char_length(x).alias("chars"))
-    long = F.transform(F.filter("lines", lambda x: words(x) >= min_words), lambda x: let(with_fields(x), parts))
+    long = F.transform(F.filter("lines", lambda x: words(x) >= min_words), parts)
     short = F.array_join(F.filter("lines", lambda x: words(x) < min_words), "\n")
     rest = F.struct(F.lit(None).cast("long").alias("leaf"), F.xxhash64(short, F.lit("short")).alias("line"), F.lit(0).alias("words"), F.char_length(short).alias("chars"))
-    found = docs.where("text is not null").select("doc_id", text_lines(F.col("text")).alias("lines"))
-    found = found.select("doc_id", F.array_distinct(F.concat(long, F.array(rest))).alias("lines"))
+    found = docs.where("text is not null").select("doc_id", F.array_distinct(F.transform(text_lines(F.col("text")), with_fields)).alias("lines"))
+    found = found.select("doc_id", F.concat(long, F.array(rest)).alias("lines"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
     return found.select("doc_id", total.alias("all_chars"), F.inline("lines"))
 
@@ -87,14 +87,17 @@ def recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 4, pass
     template = F.coalesce("template", "line").alias("template")
     lines = lines.join(generalised(docs, lines, min_docs, depth), "line", "left").select("doc_id", "line", "words", "chars", "all_chars", template)
     first = lines.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Written out, so that the join with all lines can split a very common template.
+    first = materialize(first.select("template", "first"), "shared_templates")
     shared = F.collect_set(F.struct("template", "line", "words", "chars", (F.col("first") < F.col("doc_id")).alias("old"))).alias("shared")
-    by_doc = lines.join(first, "template").groupBy("doc_id").agg(shared, F.max("all_chars").alias("all_chars"))
+    templates = F.collect_set(F.when(F.col("words") > 0, F.struct("template", "words"))).alias("templates")
+    by_doc = lines.join(first, "template").groupBy("doc_id").agg(shared, templates, F.max("all_chars").alias("all_chars"))
     old = F.aggregate("shared", F.lit(0).cast("long"), lambda n, x: n + F.when(x["old"], x["chars"]).otherwise(0))
-    by_doc = materialize(by_doc.select("doc_id", (old > (1 - new) * F.col("all_chars")).alias("copy"), "shared"), "shared_lines")
-    each = by_doc.select("doc_id", "copy", F.inline("shared")).where("words > 0")
-    own = by_doc.where("not copy").select(F.explode(F.array_distinct(F.transform("shared", lambda x: F.struct(x["template"].alias("template"), x["words"].alias("words"))))).alias("own")).select("own.*")
-    counts = own.where("words > 0").groupBy("template").agg(F.count("*").alias("n"), F.max("words").alias("words"))
-    recurring = counts.where((F.col("n") >= min_docs) | ((F.col("n") >= 2) & (F.col("words") >= passage_words))).select("template")
+    by_doc = materialize(by_doc.select("doc_id", (old > (1 - new) * F.col("all_chars")).alias("copy"), "shared", "templates"), "shared_lines")
+    counts = by_doc.where("not copy").select(F.inline("templates")).groupBy("template").agg(F.count("*").alias("n"), F.max("words").alias("words"))
+    recurring = counts.where((F.col("n") >= min_docs) | ((F.col("n") >= 2) & (F.col("words") >= passage_words)))
+    recurring = materialize(recurring.select("template"), "recurring_templates")
+    each = by_doc.select("doc_id", F.inline("shared")).where("words > 0").select("doc_id", "template", "line")
     return each.join(recurring, "template", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("recurring"))
 
 
