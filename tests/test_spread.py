@@ -4,12 +4,14 @@ import re
 
 import pytest
 from tests.helpers import tick_log
+from pyspark.sql import functions as F
 
-from volatica.operators import moments, spread
+from volatica.operators import in_time, moments, spread
 from volatica.sources.logs import tick_records
 
 OPERATORS = {
     "running_moments": moments.running_moments,
+    "known_at_tick": lambda t: in_time.known_at_tick(t, t.withColumn("volatility", F.col("price"))),
 }
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volatica.functions.stats import merged_m2
+from volatica.operators.spread import spread
 
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
@@ -27,14 +28,14 @@ def known_at_tick(ticks: DataFrame, results: DataFrame, block: int = HOUR) -> Da
     asked = ticks.select("id", "seq", at, F.lit(True).alias("tick"), "price", F.lit(None).cast("double").alias("volatility"))
     known = results.select("id", "seq", at, F.lit(False).alias("tick"), F.lit(None).cast("double").alias("price"), "volatility")
     rows = asked.unionByName(known.filter("id is not null and at is not null")).withColumn("block", F.floor(F.col("at") / F.lit(block)))
-    rows = rows.repartition("id", "block").dropDuplicates(["id", "block", "tick", "seq"])
+    rows = spread(rows, "id", "block").dropDuplicates(["id", "block", "tick", "seq"])
     rows = rows.withColumn("result", F.when(~F.col("tick"), F.struct("seq", "volatility")))
 
     # Results sort before ticks of the same time.
     within = Window.partitionBy("id", "block").orderBy("at", "tick", "seq").rowsBetween(_EARLIEST, _NOW)
     newest = rows.groupBy("id", "block").agg(F.max_by("result", F.when(~F.col("tick"), F.struct("at", "seq"))).alias("newest"))
     before = Window.partitionBy("id").orderBy("block").rowsBetween(_EARLIEST, -1)
-    earlier = newest.select("id", "block", F.last("newest", ignorenulls=True).over(before).alias("earlier"))
+    earlier = spread(newest, "id").select("id", "block", F.last("newest", ignorenulls=True).over(before).alias("earlier"))
     here = rows.withColumn("here", F.last("result", ignorenulls=True).over(within)).filter("tick")
     found = here.join(earlier, ["id", "block"], "left").withColumn("known", F.coalesce("here", "earlier"))
     return found.select("id", "seq", "price", F.col("known.seq").alias("result_seq"), F.col("known.volatility").alias("volatility"))
@@ -69,7 +70,7 @@ def sliding_volatility(ticks: DataFrame, days: int = 30) -> DataFrame:
     """
     at = F.unix_micros("ts")
     rows = ticks.select("id", "seq", "price", at.alias("at"), F.floor(at / F.lit(DAY)).alias("day"))
-    rows = rows.repartition("id", "day").dropDuplicates(["id", "day", "seq"])
+    rows = spread(rows, "id", "day").dropDuplicates(["id", "day", "seq"])
 
     of_day = Window.partitionBy("id", "day")
     begun = _over(of_day.orderBy("at").rangeBetween(_EARLIEST, _NOW))
