@@ -11,6 +11,7 @@ from volatica.sources.logs import tick_records
 
 OPERATORS = {
     "running_moments": moments.running_moments,
+    "running_volatility": moments.running_volatility,
     "known_at_tick": lambda t: in_time.known_at_tick(t, t.withColumn("volatility", F.col("price"))),
 }
 
