@@ -1,11 +1,14 @@
 """Daily price bars published live: each once its day is over, and again when a late tick changes it.
 
 A micro-batch is one delivery of the tick log. Bars so far are kept in a keyed table with the prices last published, so
-a stop or a replay neither loses nor repeats a version.
+a stop or a replay neither loses nor repeats a version. A delivery only takes up the bars of days that it has ticks of or
+that it ends, so its work doesn't grow with the length of the history.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,18 +63,28 @@ def start_bar_feed(spark: SparkSession, cfg: StreamConfig, target: str):
     table = KeyedTable(spark, f"{target}/state", "bar", list(COLUMNS), compact_every=STREAM_COMPACT_EVERY)
     table.create(spark.createDataFrame([], BARS))
 
+    # The newest day before a micro-batch; a feed that starts again asks the table.
+    newest_before: dict[int, date | None] = {}
+
     def step(log: DataFrame, batch_id: int) -> None:
         quarantine(tick_rejects(log).distinct(), f"{target}/quarantine", batch_id)
-        new = bars_of(tick_records(log, on_error="drop", with_ts=True, dedupe=False))
-        bars = updated_bars(table.read(before=batch_id), new).persist()
-        newest = bars.agg(F.max("bar.day")).first()[0]
+        new = bars_of(tick_records(log, on_error="drop", with_ts=True, dedupe=False)).persist()
+        known = table.read(before=batch_id)
+        if batch_id not in newest_before:
+            newest_before[batch_id] = known.agg(F.max("bar.day")).first()[0]
+        # Bars of other days are as published, or of no day at all.
+        days = {newest_before[batch_id], *new.agg(F.collect_set("bar.day")).first()[0]} - {None}
+        newest = max(days, default=None)
+        bars = updated_bars(known.filter(F.col("bar.day").isin(days)), new).persist()
         due = (F.col("bar.day") < F.lit(newest).cast("date")) & ~F.col("now").eqNullSafe(F.col("published"))
         bars = bars.withColumn("due", due).withColumn("revision", F.col("revision") + F.col("due").cast("long"))
         landing = F.lit(log.agg(F.max("landing")).first()[0]).cast("int").alias("landing")
         write_once(bars.filter("due").select("bar.*", "revision", landing, *[f"now.{p}" for p in _PRICES]), f"{target}/bars/batch={batch_id}")
         saved = bars.withColumn("published", F.when(F.col("due"), F.col("now")).otherwise(F.col("published")))
         table.write_batch(saved.filter("changed or due"), batch_id)
+        newest_before[batch_id + 1] = newest
         bars.unpersist()
+        new.unpersist()
 
     log = read_log_stream(spark, cfg.source, cfg.source_format, cfg.source_options)
     landing = F.regexp_extract("_metadata.file_path", "/([0-9]+)/[^/]*$", 1).cast("int").alias("landing")
