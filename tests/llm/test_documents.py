@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -275,6 +276,36 @@ def test_each_candidate_merge_is_skipped_by_its_own_hash():
     assert last == {True, False}
 
 
+def test_each_batch_is_encoded_once_though_its_ids_are_used_twice(monkeypatch):
+    encoder = pieces.Encoder(pieces.read_model(vocabulary("piece_bpe_32k.model")), 1, 0.1)
+    calls, encode = [], encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda texts, variants: calls.append(texts) or encode(texts, variants))
+    texts, variants = pa.array([prose(50, 1), None, ""]), pa.array([3, 1, 2], pa.int32())
+    first = encoder.encode_batch(texts, variants)
+    assert encoder.encode_batch(pa.array(texts.to_pylist()), variants).equals(first) and len(calls) == 1
+    assert not encoder.encode_batch(texts, pa.array([4, 1, 2], pa.int32())).equals(first) and len(calls) == 2
+    assert first.to_pylist()[1:] == [None, []]
+
+
+def test_texts_are_cut_into_the_same_words_by_splitting():
+    rng = random.Random(5)
+    for _ in range(5000):
+        text = " " + "".join(rng.choices(["a", "bc", "é", " ", "\n", "\0", "\t"], [9, 9, 3, 8, 4, 0.3, 1], k=rng.randrange(12)))
+        assert pieces.cut_words(text) == pieces.WORD.findall(text), repr(text)
+
+
+def test_decoding_equals_the_stock_decoder():
+    import sentencepiece
+
+    model = pieces.read_model(vocabulary("piece_bpe_32k.model"))
+    stock, decoder, rng = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.Decoder(model), random.Random(6)
+    blanks = [i for i in range(stock.get_piece_size()) if set(stock.id_to_piece(i)) == {"▁"}]
+    for _ in range(3000):
+        pool = rng.choice([range(stock.get_piece_size()), range(300), blanks + [300, 5000]])
+        ids = rng.choices(pool, k=rng.randrange(8))
+        assert decoder.decode(ids) == stock.decode(ids), ids
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": "kola mani soru teki".split(), "bb": "zwyx brxt qwuv plzk".split()}
     text = lambda lang, seed: " ".join(random.Random(seed).choices(words[lang], k=30))

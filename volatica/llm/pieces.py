@@ -26,11 +26,21 @@ from pyspark.sql.functions import arrow_udf
 BLANK = "▁"
 #: Blanks with the word after them, or a line end, which no merge crosses.
 WORD = re.compile(" *[^ \n]+| +|\n")
-NONE, DONE = -1, np.int64(2**62)
+#: In place of a piece: a character without one, and a place that has none of its own.
+NONE, GONE = -1, -2
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Characters beyond which a word's agenda is a heap of its own, words encoded at once, and words remembered.
 LONG, TOGETHER, REMEMBERED = 48, 10_000, 300_000
 
 
+def cut_words(text: str) -> list[str]:
+    """The parts of a text that ``WORD`` matches."""
+    if "  " in text or "\0" in text:
+        return WORD.findall(text)
+    # With single blanks only, splitting finds the same parts in a fraction of the time.
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").replace("\0\0", "\0").strip("\0").split("\0")
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -38,12 +48,16 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def _spread(pairs: np.ndarray) -> np.ndarray:
+    return pairs.view(np.uint64) * SPREAD
+
+
 class Merges:
-    """The vocabulary as tables: a piece for each character, and the merge of each pair of pieces."""
+    """The vocabulary as tables: a piece for each character, and the rank of the merge of each pair of pieces, the best first."""
 
     def __init__(self, model: bytes):
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.size = own.get_piece_size()
+        self.size = own.get_piece_size()  # also the rank of pairs without a merge
         pieces = {own.id_to_piece(i): i for i in range(self.size) if not (own.is_control(i) or own.is_unknown(i) or own.is_byte(i))}
         self.bytes = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.of_char = np.full(0x110000, NONE, np.int32)
@@ -52,18 +66,47 @@ class Merges:
                 self.of_char[ord(piece)] = i
         # The blank's own mark in a text is written as bytes, else it would decode as a blank.
         self.of_char[ord(" ")], self.of_char[ord(BLANK)] = self.of_char[ord(BLANK)], NONE
-        pairs = {pieces[p[:k]] * self.size + pieces[p[k:]]: i for p, i in pieces.items() for k in range(1, len(p)) if p[:k] in pieces and p[k:] in pieces}
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([*(pairs[x] for x in self.pairs.tolist()), NONE], np.int64)
-        by_score = sorted(pieces.values(), key=lambda i: (-own.get_score(i), i))
-        self.rank = np.full(self.size + 1, DONE, np.int64)  # that of no merge stands last
-        self.rank[by_score] = np.arange(len(by_score))
+        self.ranked = np.array(sorted(pieces.values(), key=lambda i: (-own.get_score(i), i)), np.int32)
+        rank = dict(zip(self.ranked.tolist(), range(self.size)))
+        self._place({(pieces[p[:k]], pieces[p[k:]]): rank[i] for p, i in pieces.items() for k in range(1, len(p)) if p[:k] in pieces and p[k:] in pieces})
+
+    def _place(self, ranks: dict[tuple[int, int], int]) -> None:
+        """Give each pair a place of its own in a hash table: groups of pairs try one shift after another, large groups first."""
+        pairs = self._pair(*np.array([*ranks], np.int64).reshape(-1, 2).T)
+        bits = max(len(ranks), 8).bit_length() + 1
+        self.to_group, self.to_place = np.uint64(64 - bits + 3), np.uint64(64 - bits)
+        self.shifts = np.zeros(1 << (bits - 3), np.uint64)
+        self.pairs, self.ranks = np.full(1 << bits, -1, np.int64), np.full(1 << bits, self.size, np.int32)
+        groups: dict[int, list[int]] = {}
+        for k, group in enumerate((_spread(pairs) >> self.to_group).tolist()):
+            groups.setdefault(group, []).append(k)
+        taken, numbers = bytearray(1 << bits), _spread(pairs).tolist()
+        for group, own in sorted(groups.items(), key=lambda x: -len(x[1])):
+            shift = 0
+            while True:
+                found = {((numbers[k] ^ shift) * int(SPREAD) % 2**64) >> int(self.to_place) for k in own}
+                if len(found) == len(own) and not any(taken[x] for x in found):
+                    break
+                shift += 1
+            self.shifts[group] = shift
+            for x in found:
+                taken[x] = 1
+        places = self._places(pairs)
+        self.pairs[places], self.ranks[places] = pairs, list(ranks.values())
+
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """One number for each pair; none with ``NONE`` or ``GONE`` equals that of two pieces."""
+        return left * np.int64(self.size + 2) + right
+
+    def _places(self, pairs: np.ndarray) -> np.ndarray:
+        number = _spread(pairs)
+        return (((number ^ self.shifts[number >> self.to_group]) * SPREAD) >> self.to_place).view(np.int64)
 
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The piece that each pair makes, or ``NONE``."""
-        pair = np.where((left < 0) | (right < 0), -1, left * self.size + right)
-        at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs.take(at, mode="clip") == pair, self.merged[at], NONE)
+        """The rank of each pair's merge, or ``size``."""
+        pairs = self._pair(left, right)
+        at = self._places(pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], np.int32(self.size))
 
     def written(self, pieces: list[int], chars: list[int]) -> bytes:
         """Ids as 32-bit numbers; a character without a piece becomes its bytes."""
@@ -93,62 +136,69 @@ def merged_alone(merges: Merges, word: str, key: np.uint64, dropout: float) -> b
     one = lambda x: np.array([x], np.int64)
 
     def offer(i: int, j: int) -> None:
-        if i >= 0 and j < n and (m := int(merges.merge(one(pieces[i]), one(pieces[j]))[0])) != NONE:
-            heapq.heappush(agenda, (int(merges.rank[m]), i, j, m, pieces[i], pieces[j]))
+        if i >= 0 and j < n and (rank := int(merges.merge(one(pieces[i]), one(pieces[j]))[0])) < merges.size:
+            heapq.heappush(agenda, (rank, i, j, pieces[i], pieces[j]))
 
     for i in range(n - 1):
         offer(i, i + 1)
     while agenda:
-        _, i, j, m, left, right = heapq.heappop(agenda)
+        rank, i, j, left, right = heapq.heappop(agenda)
         if pieces[i] != left or after[i] != j or pieces[j] != right:
             continue  # one of the two has changed
-        end = after[j]
+        end, m = after[j], int(merges.ranked[rank])
         if skipped(np.array([key]), one(i), one(end), one(m), dropout)[0]:
             continue
-        pieces[i], pieces[j], after[i] = m, -2, end
+        pieces[i], pieces[j], after[i] = m, GONE, end
         if end < n:
             before[end] = i
         offer(before[i], i)
         offer(i, end)
-    left = [i for i in range(n) if pieces[i] != -2]
+    left = [i for i in range(n) if pieces[i] != GONE]
     return merges.written([pieces[i] for i in left], [chars[i] for i in left])
 
 
 def merged_together(merges: Merges, words: list[str], keys: np.ndarray, dropout: float) -> list[bytes]:
-    """Ids of words of similar length: all agendas advance together, in the order that each would have alone."""
+    """Ids of words of similar length: all agendas advance together, in the order that each would have alone.
+
+    Each word is a column, so that the best candidates of all words are found at once. A candidate stands at its left
+    piece as rank and place in one number. The last row belongs to no word: it ends the longest one and also stands before each first piece.
+    """
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    n, width = len(words), int(sizes.max()) + 1  # the last column ends the longest word
+    n, width = len(words), int(sizes.max()) + 1
+    inside = np.arange(width) < sizes[:, None]
     chars = np.zeros((n, width), np.uint32)
-    chars[np.arange(width) < sizes[:, None]] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
-    pieces = np.where(np.arange(width) < sizes[:, None], merges.of_char[chars], -2).astype(np.int64)
-    made = np.full((n, width), NONE, np.int64)
-    made[:, :-1] = merges.merge(pieces[:, :-1], pieces[:, 1:])
-    rank = merges.rank[made]
-    after, before = np.tile(np.arange(1, width + 1), (n, 1)), np.tile(np.arange(-1, width - 1), (n, 1))
-    rows = np.arange(n)
-    while len(rows):
-        i = rank[rows].argmin(axis=1)
-        busy = rank[rows, i] < DONE
-        rows, i = rows[busy], i[busy]
-        j, m = after[rows, i], made[rows, i]
-        end = after[rows, j]
-        rank[rows, i] = DONE
-        taken = ~skipped(keys[rows], i, end, m, dropout)
-        r, i, j, m, end = rows[taken], i[taken], j[taken], m[taken], end[taken]
-        pieces[r, i], pieces[r, j], rank[r, j], after[r, i] = m, -2, DONE, end
-        inner = end < width
-        before[r[inner], end[inner]] = i[inner]
-        made[r, i] = merges.merge(m, np.where(inner, pieces[r, np.minimum(end, width - 1)], NONE))
-        rank[r, i] = merges.rank[made[r, i]]
-        p = before[r, i]
-        r, i, p, m = r[p >= 0], i[p >= 0], p[p >= 0], m[p >= 0]
-        made[r, p] = merges.merge(pieces[r, p], m)
-        rank[r, p] = merges.rank[made[r, p]]
-    left = pieces != -2
-    ids, ends = pieces[left].astype(np.int32).tobytes(), 4 * np.cumsum(left.sum(axis=1))
+    chars[inside] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    pieces = np.where(inside, merges.of_char[chars], GONE).T.ravel()
+    place = np.repeat(np.arange(width, dtype=np.int32), n)
+    after, before = place + 1, (place - 1) % width
+    none = merges.size * width
+    agenda = np.full(n * width, none, np.int32)
+    agenda[:-n] = merges.merge(pieces[:-n], pieces[n:]) * width + place[:-n]
+    while True:
+        best = agenda.reshape(width, n).min(axis=0)
+        word = np.flatnonzero(best < none)
+        if not len(word):
+            break
+        rank, i = np.divmod(best[word], width)
+        m, left = merges.ranked[rank], i * n + word
+        right = after[left] * n + word
+        end = after[right]
+        agenda[left] = none
+        taken = np.flatnonzero(~skipped(keys[word], i, end, m, dropout))
+        word, i, m, left, right, end = word[taken], i[taken], m[taken], left[taken], right[taken], end[taken]
+        pieces[left], pieces[right], agenda[right], after[left] = m, GONE, none, end
+        following = end * n + word
+        before[following] = i
+        agenda[left] = merges.merge(m, pieces[following]) * width + i
+        i = before[left]
+        left = i * n + word
+        agenda[left] = merges.merge(pieces[left], m) * width + i
+    pieces = pieces.reshape(width, n).T.copy()
+    kept = pieces != GONE
+    ids, ends = pieces[kept].astype(np.int32).tobytes(), 4 * np.cumsum(kept.sum(axis=1))
     out = [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
     for k in np.flatnonzero((pieces == NONE).any(axis=1)).tolist():
-        out[k] = merges.written(pieces[k, left[k]].tolist(), chars[k, left[k]].tolist())
+        out[k] = merges.written(pieces[k, kept[k]].tolist(), chars[k, kept[k]].tolist())
     return out
 
 
@@ -158,6 +208,7 @@ class Encoder:
     def __init__(self, model: bytes, seed: int, dropout: float):
         self.merges, self.seed, self.dropout = Merges(model), seed, dropout
         self.known: dict[int, dict[str, bytes]] = {}
+        self.last: tuple[pa.Array, pa.Array, pa.Array] | None = None
 
     def learn(self, new: dict[int, list[str]]) -> None:
         """Encode the new words of each variant and remember them."""
@@ -181,7 +232,7 @@ class Encoder:
 
     def encode(self, texts: list[str], variants: list[int]) -> list[np.ndarray]:
         """Piece ids of each text; encoding puts a blank before a text, which decoding takes away."""
-        cut = [WORD.findall(" " + text) if text else [] for text in texts]
+        cut = [cut_words(" " + text) if text else [] for text in texts]
         if sum(map(len, self.known.values())) > REMEMBERED:
             self.known.clear()
         used: dict[int, set[str]] = {}
@@ -192,15 +243,53 @@ class Encoder:
             self.learn(new)
         return [np.frombuffer(b"".join(map(self.known[v].__getitem__, words)) if words else b"", np.int32) for v, words in zip(variants, cut)]
 
+    def encode_batch(self, texts: pa.Array, variants: pa.Array) -> pa.Array:
+        """Piece ids of a batch of texts; null stays null.
+
+        A query that uses the ids twice, such as to return and to decode them, asks for each batch twice in a row: the
+        second time gets the ids of the first.
+        """
+        if self.last and self.last[0].equals(texts) and self.last[1].equals(variants):
+            return self.last[2]
+        self.last, found, at = None, [], 0
+        # A few texts at a time, as their words take many times the texts' size.
+        sizes = np.cumsum([len(x.as_buffer() or b"") for x in texts]) // (1 << 21) if len(texts) else np.zeros(0)
+        while at < len(texts):
+            end = int(np.searchsorted(sizes, sizes[at], "right"))
+            part = texts.slice(at, end - at).to_pylist()
+            ids = self.encode([x or "" for x in part], variants.slice(at, end - at).to_pylist())
+            found += [None if x is None else y for x, y in zip(part, ids)]
+            at = end
+        self.last = texts, variants, pa.array(found, pa.list_(pa.int32()))
+        return self.last[2]
+
 
 @functools.lru_cache(maxsize=4)
 def _encoder(model: bytes, seed: int, dropout: float) -> Encoder:
     return Encoder(model, seed, dropout)
 
 
+class Decoder:
+    """Joins what the pieces stand for; the stock decoder takes arrays with control ids or broken characters."""
+
+    def __init__(self, model: bytes):
+        self.own = own = sentencepiece.SentencePieceProcessor(model_proto=model)
+        kept = [i for i in range(own.get_piece_size()) if not (own.is_control(i) or own.is_unknown(i) or own.is_unused(i))]
+        self.written = {i: bytes([int(p[3:5], 16)]) if own.is_byte(i) else p.replace(BLANK, " ").encode() for i in kept for p in [own.id_to_piece(i)]}
+        self.written.pop(own.piece_to_id("<0x20>"), None)  # at the start of a text, this blank stays
+        self.drops_blank = own.decode([own.piece_to_id(BLANK)]) == ""
+
+    def decode(self, ids: list[int]) -> str:
+        try:
+            text = b"".join(map(self.written.__getitem__, ids)).decode()
+        except (KeyError, UnicodeDecodeError):
+            return self.own.decode(ids)
+        return text[1:] if self.drops_blank and text.startswith(" ") else text
+
+
 @functools.lru_cache(maxsize=2)
-def _decoder(model: bytes) -> sentencepiece.SentencePieceProcessor:
-    return sentencepiece.SentencePieceProcessor(model_proto=model)
+def _decoder(model: bytes) -> Decoder:
+    return Decoder(model)
 
 
 def read_model(path: str) -> bytes:
@@ -218,16 +307,7 @@ def encode(text: Column, key: Column, model: bytes, seed: int = 0, dropout: floa
 
     @arrow_udf("array<int>")
     def pieces(texts: pa.Array, chosen: pa.Array) -> pa.Array:
-        encoder, found, at = _encoder(model, seed, dropout), [], 0
-        # A few texts at a time, as their words take many times the texts' size.
-        sizes = np.cumsum([len(x.as_buffer() or b"") for x in texts]) // (1 << 21) if len(texts) else np.zeros(0)
-        while at < len(texts):
-            end = int(np.searchsorted(sizes, sizes[at], "right"))
-            part = texts.slice(at, end - at).to_pylist()
-            ids = encoder.encode([x or "" for x in part], chosen.slice(at, end - at).to_pylist())
-            found += [None if x is None else y for x, y in zip(part, ids)]
-            at = end
-        return pa.array(found, pa.list_(pa.int32()))
+        return _encoder(model, seed, dropout).encode_batch(texts, chosen)
 
     return pieces(text, F.pmod(F.xxhash64(key), F.lit(variants)).cast("int"))
 
