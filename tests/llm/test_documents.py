@@ -139,6 +139,15 @@ def test_every_match_of_a_license_rule_holds_its_keyword():
             assert re.search(rule["pattern"], text) and rule["keyword"] in text, (rule, text)
 
 
+def test_license_rules_share_few_keywords_and_hold_what_they_need():
+    rules = signature_rules()
+    # Every text is searched for each keyword.
+    assert len({rule["keyword"] for rule in rules}) <= 22
+    for rule in rules:
+        parsed = re._parser.parse(rule["pattern"])
+        assert all(re.search(rule["needs"], examples(parsed, random.Random(seed).choice)) for seed in range(30)), rule
+
+
 def test_license_notices_are_found_anywhere_in_the_text(spark):
     # Made-up notices.
     texts = {
